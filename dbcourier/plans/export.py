@@ -348,3 +348,10 @@ def weekly_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = read_table(spark, tables_dir, "sales_contract")
     weekly_export(source, f"{run_dir}/out", "sales_contract", "created_at")
     return weekly_rows(source, "created_at")
+
+
+def narrow_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opt-in type narrowing applied to the type-coverage table."""
+    from dbcourier.operators.types import narrow_types
+
+    return narrow_types(read_table(spark, tables_dir, "all_types"))
