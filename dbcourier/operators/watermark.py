@@ -31,6 +31,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.columns = spark.createDataFrame([], schema).columns
 
     def _complete_versions(self) -> list[int]:
         out = []
@@ -50,15 +51,16 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{version:06d}")
 
-    def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        version = max([self.current_version()] + [
-            int(n[1:]) for n in fs.list_dirs(self.spark, self.root)
-            if n.startswith("v") and n[1:].isdigit()]) + 1
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the next version (or as ``version``) and return its number."""
+        if version is None:
+            version = max([self.current_version()] + [
+                int(n[1:]) for n in fs.list_dirs(self.spark, self.root)
+                if n.startswith("v") and n[1:].isdigit()]) + 1
         # Control data is small by construction (one row per table or per day); one
         # partition keeps each version a single file.
-        df.select(*[F.col(c.split()[0]) for c in self.schema.split(",")]) \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/v{version:06d}")
+        df.select(*self.columns) \
+            .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/v{version:06d}")
         return version
 
 

@@ -132,24 +132,107 @@ def stream_lock_wait_gauge(lock_waits: DataFrame, status: DataFrame,
                       F.lit(LOCK_WAITS_METRIC).alias("metric"), "value")
 
 
-def stream_digest_summary(statements: DataFrame) -> DataFrame:
-    """Per-digest totals kept current as statement events land (update mode).
-
-    Completed events count once: the state store remembers each ``(server, thread_id,
-    event_id)`` already counted. A completed event's timer and row counts are final, so
-    the copy counted first equals the latest one. Late-landed rows are counted whenever
-    they arrive (no watermark drops them).
+EVENT_KEY = ["server", "thread_id", "event_id"]
+CHANGE_SCHEMA = ("server string, digest string, digest_text string, sign int, "
+                 "timer_wait decimal(38,0), rows_examined bigint")
+EVENT_STATE_SCHEMA = ("captured_us long, digest string, digest_text string, timer_wait string, "
+                      "rows_examined long")
+TOTALS_SCHEMA = ("server string, digest string, digest_text string, events bigint, "
+                 "sum_timer_wait decimal(38,0), sum_rows_examined bigint")
+
+
+def _latest_copy_changes(key, batches, state):
+    """Per event: keep its latest captured copy in state; when a later copy arrives, emit
+    the retraction of the copy counted so far and the new copy."""
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        row = pdf.loc[pdf["captured_us"].idxmax()]
+        if best is None or row["captured_us"] > best["captured_us"]:
+            best = row
+    if best is None:
+        return
+    server = key[0]
+    out = []
+    if state.exists:
+        old_us, old_digest, old_text, old_timer, old_rows = state.get
+        if best["captured_us"] <= old_us:
+            return
+        out.append((server, old_digest, old_text, -1,
+                    None if old_timer is None else -int(old_timer),
+                    None if old_rows is None else -int(old_rows)))
+    timer = None if pd.isna(best["timer_wait"]) else int(best["timer_wait"])
+    rows = None if pd.isna(best["rows_examined"]) else int(best["rows_examined"])
+    digest = None if pd.isna(best["digest"]) else best["digest"]
+    text = None if pd.isna(best["digest_text"]) else best["digest_text"]
+    out.append((server, digest, text, 1, timer, rows))
+    state.update((int(best["captured_us"]), digest, text,
+                  None if timer is None else str(timer), rows))
+    from decimal import Decimal
+
+    yield pd.DataFrame(
+        [(a, b, c, d, None if e is None else Decimal(e), f) for a, b, c, d, e, f in out],
+        columns=["server", "digest", "digest_text", "sign", "timer_wait", "rows_examined"])
+
+
+def stream_digest_changes(statements: DataFrame) -> DataFrame:
+    """Signed per-event changes of the digest totals as completed events land.
+
+    Each event ``(server, thread_id, event_id)`` keeps its latest captured copy in the
+    state store. The first copy emits ``+1``; a later copy emits ``-1`` for the copy
+    counted before and ``+1`` for itself, so totals always reflect each event's latest
+    copy, however late it lands, and a replayed batch changes nothing.
+    """
+    done = statements.filter(F.col("end_event_id").isNotNull()).select(
+        *EVENT_KEY, F.unix_micros(ntz_to_instant(F.col("captured_at"))).alias("captured_us"),
+        "digest", "digest_text", "timer_wait", "rows_examined")
+    return done.groupBy(*EVENT_KEY).applyInPandasWithState(
+        _latest_copy_changes, CHANGE_SCHEMA, EVENT_STATE_SCHEMA, "append",
+        "NoTimeout")
+
+
+def merge_digest_changes(totals: VersionedTable, changes: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch of signed changes to the totals table, as version
+    ``batch_id + 1``; a batch already merged (a replay) is skipped."""
+    if totals.current_version() >= batch_id + 1:
+        return
+    keys = ["server", "digest", "digest_text"]
+    delta = changes.select(*keys, F.col("sign").cast("bigint").alias("events"),
+                           F.col("timer_wait").cast("decimal(38,0)").alias("sum_timer_wait"),
+                           F.col("rows_examined").cast("bigint").alias("sum_rows_examined"))
+    merged = (totals.read().unionByName(delta).groupBy(*keys)
+              .agg(F.sum("events").cast("bigint").alias("events"),
+                   F.sum("sum_timer_wait").cast("decimal(38,0)").alias("sum_timer_wait"),
+                   F.sum("sum_rows_examined").cast("bigint").alias("sum_rows_examined"))
+              .filter(F.col("events") != 0))
+    totals.publish(merged, version=batch_id + 1)
+
+
+def digest_summary_from_totals(totals: DataFrame) -> DataFrame:
+    """Per server and digest: calls, total and mean time, rows examined, and the smallest
+    text among the digest's counted events."""
+    agg = totals.groupBy("server", "digest").agg(
+        F.min(F.when(F.col("events") > 0, F.col("digest_text"))).alias("digest_text"),
+        F.sum("events").cast("bigint").alias("calls"),
+        F.sum("sum_timer_wait").cast("decimal(38,0)").alias("sum_timer_wait"),
+        F.sum("sum_rows_examined").cast("bigint").alias("sum_rows_examined"))
+    return digest_totals(agg.filter(F.col("calls") > 0))
+
+
+def stream_digest_summary(statements: DataFrame, totals_path: str, checkpoint: str):
+    """Keep per-digest totals up to date in ``totals_path`` while statement events land.
+
+    Progress and per-event state live in ``checkpoint``; totals are versioned by batch,
+    so a restart counts no event twice. Read the result with
+    :func:`digest_summary_from_totals`.
     """
-    done = (statements.filter(F.col("end_event_id").isNotNull())
-            .select("server", "thread_id", "event_id", "digest", "digest_text", "timer_wait",
-                    "rows_examined")
-            .dropDuplicates(["server", "thread_id", "event_id"]))
-    return done.groupBy("server", "digest").agg(
-        F.min("digest_text").alias("digest_text"),
-        F.count(F.lit(1)).cast("bigint").alias("calls"),
-        F.sum(F.col("timer_wait").cast("decimal(38,0)")).cast("decimal(38,0)")
-        .alias("sum_timer_wait"),
-        F.sum("rows_examined").cast("bigint").alias("sum_rows_examined"))
+    totals = VersionedTable(statements.sparkSession, totals_path, TOTALS_SCHEMA)
+    q = (stream_digest_changes(statements).writeStream
+         .foreachBatch(lambda df, batch_id: merge_digest_changes(totals, df, batch_id))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return totals
 
 
 # ---------------------------------------------------------------------------------------
@@ -185,7 +268,6 @@ def stream_lock_wait_gauge_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_digest_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-digests")
-    result = stream_digest_summary(read_stream_table(spark, tables_dir, "statements"))
-    run_to_folder(result, f"{run}/out", f"{run}/checkpoint", output_mode="update")
-    totals = latest_per_key(spark, f"{run}/out", ["server", "digest"], result.schema)
-    return digest_totals(totals)
+    totals = stream_digest_summary(read_stream_table(spark, tables_dir, "statements"),
+                                   f"{run}/totals", f"{run}/checkpoint")
+    return digest_summary_from_totals(totals.read())
