@@ -1,0 +1,80 @@
+"""State function for the streaming digest totals.
+
+State is kept per ``(server, thread_id, event_id div span)``: a bounded range of one
+thread's event ids, so each call handles many events at once with pandas, a busy thread
+spreads over many groups, and a group's state never holds more than ``span`` events.
+The module is pickled by value, so executors run it without this package installed; it
+uses only pandas and the standard library.
+"""
+
+from __future__ import annotations
+
+import pickle
+import sys
+from decimal import Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+
+OUT_COLUMNS = ["server", "digest", "digest_text", "sign", "timer_wait", "rows_examined"]
+KEPT = ["event_id", "captured_us", "digest", "digest_text", "timer_wait", "rows_examined"]
+
+
+def _latest(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    """Each event's copy with the latest capture."""
+    df = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    df = df.sort_values("captured_us", kind="stable").drop_duplicates("event_id", keep="last")
+    return df[KEPT].reset_index(drop=True)
+
+
+def _signed(server, df: pd.DataFrame, sign: int) -> pd.DataFrame:
+    def dec(v):
+        return None if v is None or (not isinstance(v, (str, Decimal)) and pd.isna(v)) \
+            else Decimal(int(v)) * sign
+
+    def num(v):
+        return None if v is None or pd.isna(v) else int(v) * sign
+
+    return pd.DataFrame({
+        "server": server,
+        "digest": df["digest"].astype(object).where(df["digest"].notna(), None),
+        "digest_text": df["digest_text"].astype(object).where(df["digest_text"].notna(), None),
+        "sign": sign,
+        "timer_wait": [dec(v) for v in df["timer_wait"]],
+        "rows_examined": pd.array([num(v) for v in df["rows_examined"]], dtype="Int64"),
+    }, columns=OUT_COLUMNS)
+
+
+def latest_copy_changes(key, batches, state):
+    """Signed changes of the totals for one range of a thread's events.
+
+    A new event yields ``+1`` for its copy; a later copy of a counted event yields ``-1``
+    for the copy counted before and ``+1`` for itself. Older or equal copies change
+    nothing, so replaying a batch is harmless.
+    """
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
+        return
+    new = _latest(frames)
+    old = pickle.loads(state.get[0]) if state.exists else new.iloc[0:0]
+    joined = new.merge(old[["event_id", "captured_us"]], on="event_id", how="left",
+                       suffixes=("", "_old"))
+    fresh = joined["captured_us_old"].isna()
+    later = ~fresh & (joined["captured_us"] > joined["captured_us_old"])
+    add = new[(fresh | later).to_numpy()]
+    if add.empty:
+        return
+    replaced_ids = set(new.loc[later.to_numpy(), "event_id"])
+    retract = old[old["event_id"].isin(replaced_ids)]
+    kept_old = old[~old["event_id"].isin(set(add["event_id"]))]
+    merged = pd.concat([kept_old, add], ignore_index=True)
+    merged["timer_wait"] = merged["timer_wait"].map(lambda v: None if v is None or (
+        not isinstance(v, (str, Decimal)) and pd.isna(v)) else str(v))
+    state.update((pickle.dumps(merged, protocol=pickle.HIGHEST_PROTOCOL),))
+    parts = [_signed(key[0], add, 1)]
+    if len(retract):
+        parts.append(_signed(key[0], retract, -1))
+    yield pd.concat(parts, ignore_index=True)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,6 +23,7 @@ from dbcourier.operators.watermark import ControlStore, VersionedTable, numeric_
 from dbcourier.plans.monitoring import LOCK_WAITS_METRIC
 from dbcourier.plans.workload import digest_totals
 from dbcourier.session import new_run_dir
+from dbcourier.streaming.event_state import latest_copy_changes
 from dbcourier.sources.tables import read_stream_table, read_table
 
 BATCH_COL = "batch"
@@ -135,61 +136,28 @@ def stream_lock_wait_gauge(lock_waits: DataFrame, status: DataFrame,
 EVENT_KEY = ["server", "thread_id", "event_id"]
 CHANGE_SCHEMA = ("server string, digest string, digest_text string, sign int, "
                  "timer_wait decimal(38,0), rows_examined bigint")
-EVENT_STATE_SCHEMA = ("captured_us long, digest string, digest_text string, timer_wait string, "
-                      "rows_examined long")
+EVENT_STATE_SCHEMA = "events binary"
+# Event ids per state group: bounds a group's state and splits busy threads.
+EVENT_SPAN = 65536
 TOTALS_SCHEMA = ("server string, digest string, digest_text string, events bigint, "
                  "sum_timer_wait decimal(38,0), sum_rows_examined bigint")
 
 
-def _latest_copy_changes(key, batches, state):
-    """Per event: keep its latest captured copy in state; when a later copy arrives, emit
-    the retraction of the copy counted so far and the new copy."""
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["captured_us"].idxmax()]
-        if best is None or row["captured_us"] > best["captured_us"]:
-            best = row
-    if best is None:
-        return
-    server = key[0]
-    out = []
-    if state.exists:
-        old_us, old_digest, old_text, old_timer, old_rows = state.get
-        if best["captured_us"] <= old_us:
-            return
-        out.append((server, old_digest, old_text, -1,
-                    None if old_timer is None else -int(old_timer),
-                    None if old_rows is None else -int(old_rows)))
-    timer = None if pd.isna(best["timer_wait"]) else int(best["timer_wait"])
-    rows = None if pd.isna(best["rows_examined"]) else int(best["rows_examined"])
-    digest = None if pd.isna(best["digest"]) else best["digest"]
-    text = None if pd.isna(best["digest_text"]) else best["digest_text"]
-    out.append((server, digest, text, 1, timer, rows))
-    state.update((int(best["captured_us"]), digest, text,
-                  None if timer is None else str(timer), rows))
-    from decimal import Decimal
-
-    yield pd.DataFrame(
-        [(a, b, c, d, None if e is None else Decimal(e), f) for a, b, c, d, e, f in out],
-        columns=["server", "digest", "digest_text", "sign", "timer_wait", "rows_examined"])
-
-
-def stream_digest_changes(statements: DataFrame) -> DataFrame:
+def stream_digest_changes(statements: DataFrame, span: int = EVENT_SPAN) -> DataFrame:
     """Signed per-event changes of the digest totals as completed events land.
 
     Each event ``(server, thread_id, event_id)`` keeps its latest captured copy in the
-    state store. The first copy emits ``+1``; a later copy emits ``-1`` for the copy
-    counted before and ``+1`` for itself, so totals always reflect each event's latest
-    copy, however late it lands, and a replayed batch changes nothing.
+    state store, grouped by ranges of ``span`` event ids of one thread. The first copy of
+    an event emits ``+1``; a later copy emits ``-1`` for the copy counted before and
+    ``+1`` for itself, so totals always reflect each event's latest copy, however late it
+    lands, and a replayed batch changes nothing.
     """
     done = statements.filter(F.col("end_event_id").isNotNull()).select(
-        *EVENT_KEY, F.unix_micros(ntz_to_instant(F.col("captured_at"))).alias("captured_us"),
+        "server", "thread_id", F.floor(F.col("event_id") / span).cast("bigint").alias("event_range"),
+        "event_id", F.unix_micros(ntz_to_instant(F.col("captured_at"))).alias("captured_us"),
         "digest", "digest_text", "timer_wait", "rows_examined")
-    return done.groupBy(*EVENT_KEY).applyInPandasWithState(
-        _latest_copy_changes, CHANGE_SCHEMA, EVENT_STATE_SCHEMA, "append",
-        "NoTimeout")
+    return done.groupBy("server", "thread_id", "event_range").applyInPandasWithState(
+        latest_copy_changes, CHANGE_SCHEMA, EVENT_STATE_SCHEMA, "append", "NoTimeout")
 
 
 def merge_digest_changes(totals: VersionedTable, changes: DataFrame, batch_id: int) -> None:
