@@ -72,14 +72,31 @@ def log_like(name: Column) -> Column:
     return cond
 
 
-def latest_measurement(stats: DataFrame) -> DataFrame:
-    """Rows of each server's latest ``measured_at``, each measured table once."""
+STAT_COLUMNS = MEASURE_KEYS + ["table_type", "engine", "data_length", "index_length", "data_free"]
+
+
+def latest_measurement(rows: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """``rows`` of each server's latest ``measured_at`` in ``stats`` (default ``rows``),
+    each measured table once.
+
+    Filters written on ``rows`` before this call reach the Parquet scan. Rows equal on
+    the measurement key are copies, so a hash ``distinct`` of the projected columns
+    removes them (with a map-side partial step).
+    """
+    stats = rows if stats is None else stats
     latest = stats.groupBy("server").agg(F.max("measured_at").alias("measured_at"))
-    return stats.join(latest, ["server", "measured_at"], "left_semi")
+    return rows.select(*STAT_COLUMNS).join(latest, ["server", "measured_at"], "left_semi").distinct()
+
+
+def scope(schema: str = "app", base_only: bool = True) -> Column:
+    cond = F.col("table_schema") == schema
+    if base_only:
+        cond = cond & (F.col("table_type") == "BASE TABLE")
+    return cond
 
 
 def base_tables(stats: DataFrame, schema: str = "app") -> DataFrame:
-    return stats.filter((F.col("table_schema") == schema) & (F.col("table_type") == "BASE TABLE"))
+    return stats.filter(scope(schema))
 
 
 def _metrics(df: DataFrame) -> DataFrame:
@@ -94,7 +111,7 @@ def _metrics(df: DataFrame) -> DataFrame:
 def fragmentation(stats: DataFrame, schema: str = "app") -> DataFrame:
     """``total_mb``, ``free_mb``, ``free_pct`` and engine per base table of each server's
     latest measurement, largest free space first."""
-    latest = base_tables(_latest_deduped(stats), schema)
+    latest = latest_measurement(stats.filter(scope(schema)), stats)
     return (_metrics(latest)
             .select("server", "table_schema", "table_name", "total_mb", "free_mb", "free_pct",
                     "engine")
@@ -102,16 +119,12 @@ def fragmentation(stats: DataFrame, schema: str = "app") -> DataFrame:
                      "table_name"))
 
 
-def _latest_deduped(stats: DataFrame) -> DataFrame:
-    return latest_measurement(stats).dropDuplicates(MEASURE_KEYS)
-
-
 def optimize_candidates(stats: DataFrame, schema: str = "app") -> DataFrame:
     """Large fragmented InnoDB tables worth rebuilding, each with its statement."""
     size, free = size_bytes(), F.col("data_free")
-    cand = base_tables(_latest_deduped(stats), schema).filter(
-        (F.col("engine") == CANDIDATE_ENGINE) & (size >= CANDIDATE_MIN_SIZE)
-        & (free >= CANDIDATE_MIN_FREE) & ratio_at_least(free, size, CANDIDATE_MIN_RATIO_PCT))
+    wanted = scope(schema) & (F.col("engine") == CANDIDATE_ENGINE) & (size >= CANDIDATE_MIN_SIZE) \
+        & (free >= CANDIDATE_MIN_FREE) & ratio_at_least(free, size, CANDIDATE_MIN_RATIO_PCT)
+    cand = latest_measurement(stats.filter(wanted), stats)
     sql = F.concat(F.lit("OPTIMIZE TABLE `"), F.col("table_schema"), F.lit("`.`"),
                    F.col("table_name"), F.lit("`;"))
     return (_metrics(cand)
@@ -123,8 +136,8 @@ def optimize_candidates(stats: DataFrame, schema: str = "app") -> DataFrame:
 
 def churn_tables(stats: DataFrame, schema: str = "app") -> DataFrame:
     """Size and free space of log-like tables of any type (views have null metrics)."""
-    latest = _latest_deduped(stats).filter(
-        (F.col("table_schema") == schema) & log_like(F.col("table_name")))
+    latest = latest_measurement(
+        stats.filter(scope(schema, base_only=False) & log_like(F.col("table_name"))), stats)
     return (_metrics(latest)
             .select("server", "table_name", "total_mb", "free_mb", "free_pct")
             .orderBy(F.desc_nulls_last("free_mb"), F.desc_nulls_last("free_pct"), "server",
@@ -148,7 +161,7 @@ def classify(stats: DataFrame, schema: str = "app", tiers: tuple[Tier, ...] = TI
 
     With ``hold_churn``, log-like tables that would need maintenance are put on hold.
     """
-    latest = base_tables(_latest_deduped(stats), schema)
+    latest = latest_measurement(stats.filter(scope(schema)), stats)
     size, free = size_bytes(), F.col("data_free")
     v = verdict(size, free, tiers)
     churn = log_like(F.col("table_name"))
@@ -184,7 +197,7 @@ def fragmentation_trend(stats: DataFrame, schema: str = "app") -> DataFrame:
     scoped = base_tables(stats, schema).select(
         "server", "table_schema", "table_name", "measured_at", "data_length", "index_length",
         "data_free")
-    deduped = scoped.repartition("server", "table_name").dropDuplicates(MEASURE_KEYS)
+    deduped = scoped.repartition("server", "table_name").distinct()
     w = Window.partitionBy("server", "table_name").orderBy("measured_at")
     size = size_bytes().cast("decimal(38,0)")
     free = F.col("data_free").cast("decimal(38,0)")

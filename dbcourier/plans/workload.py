@@ -2,8 +2,9 @@
 
 Every capture is a ``(server, captured_at)`` pair and thread and event ids are only unique
 within a server, so every join and window keys on server and capture as well. Duplicate
-landings are removed on the table's key columns (rows equal there are copies) with a
-map-side partial aggregate, before any join or window, so hot copies never reach one task.
+landings are removed with a hash ``distinct`` of the projected columns (rows equal on the
+key columns are copies) that has a map-side partial step, before any join or window, so
+hot copies never reach one task.
 Top-n windows use ``row_number() <= n``, which Spark limits per group on the map side too.
 """
 
@@ -35,7 +36,7 @@ def running_statements(statements: DataFrame, threads: DataFrame) -> DataFrame:
     age, seconds so far and the first 500 characters; per capture oldest session first."""
     running = (statements.filter(F.col("end_event_id").isNull())
                .select(*EVENT_KEY, "timer_wait", "sql_text")
-               .dropDuplicates(EVENT_KEY))
+               .distinct())
     joined = running.join(_sessions(threads, "processlist_time"), THREAD_KEY, "inner")
     return (joined.select(*EVENT_KEY, "processlist_id", "processlist_user", "processlist_time",
                           picos_to_seconds(F.col("timer_wait"), 6, 26).alias("wait_sec"),
@@ -67,8 +68,7 @@ def lock_owners(locks: DataFrame, threads: DataFrame) -> DataFrame:
 def recent_statements(statements: DataFrame, n: int = 10) -> DataFrame:
     """Each thread's last ``n`` statements per capture, newest first (rank 1 is the
     current or latest one)."""
-    distinct = statements.select(*EVENT_KEY, "end_event_id", "digest", "timer_wait") \
-        .dropDuplicates(EVENT_KEY)
+    distinct = statements.select(*EVENT_KEY, "end_event_id", "digest", "timer_wait").distinct()
     w = Window.partitionBy(*THREAD_KEY).orderBy(F.desc("event_id"))
     ranked = distinct.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select(*EVENT_KEY, F.col("rank").cast("int"), "end_event_id", "digest",
