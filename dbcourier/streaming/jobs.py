@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from dbcourier import fs
 from dbcourier.functions.calendar import instant_to_ntz, ntz_to_instant
 from dbcourier.functions.cleanse import normalize_nulls
-from dbcourier.operators.extract import dedup
 from dbcourier.operators.watermark import ControlStore, VersionedTable, numeric_key
 from dbcourier.plans.monitoring import LOCK_WAITS_METRIC
 from dbcourier.plans.workload import digest_totals
@@ -65,9 +64,9 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema) -> D
 
 def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint: str,
                   store: ControlStore, fmt: str = "parquet"):
-    """Export newly landed rows of ``table``: each micro-batch keeps rows above the start
-    watermark, removes whole-row duplicates, cleanses text and writes to its own folder;
-    only then is the watermark advanced to the largest key exported so far.
+    """Export newly landed rows of ``table``: rows above the start watermark, each distinct
+    raw row once across all micro-batches, cleansed and written batch by batch to its own
+    folder; only then is the watermark advanced to the largest key exported so far.
 
     The start watermark is recorded beside the checkpoint on the first run, so a restart
     filters exactly as the first run did while the source's checkpointed offsets make it
@@ -78,9 +77,16 @@ def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint
     if start.current_version() == 0:
         start.publish(spark.createDataFrame([(store.last_id(table),)], "last_id bigint"))
     low = int(start.read().collect()[0][0])
+    columns = stream.columns
+    # Copies of a row may land in different micro-batches. The state store remembers each
+    # exported row by its key and two independent 64- and 32-bit hashes of the whole row,
+    # so state stays small however wide the rows are.
+    fresh = (stream.filter(F.col(key) > F.lit(low))
+             .withColumn("_h1", F.xxhash64(*columns)).withColumn("_h2", F.hash(*columns))
+             .dropDuplicates([key, "_h1", "_h2"]).drop("_h1", "_h2"))
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = normalize_nulls(dedup(batch.filter(F.col(key) > F.lit(low))))
+        rows = normalize_nulls(batch)
         obs = Observation()
         out = rows.observe(obs, F.count(F.lit(1)).alias("rows"),
                            F.max(numeric_key(F.col(key))).alias("max_key"))
@@ -91,7 +97,7 @@ def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint
             if int(m["max_key"]) > current:
                 store.set_last_id(table, int(m["max_key"]))
 
-    q = (stream.writeStream.foreachBatch(export_batch)
+    q = (fresh.writeStream.foreachBatch(export_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
