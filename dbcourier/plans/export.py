@@ -257,7 +257,7 @@ def weekly_export(df: DataFrame, base: str, name: str, ts_col: str) -> str:
 # session's shared folder and return the rows they exported.
 
 LOGICAL_DATE = datetime(2026, 6, 30, 20, 0, tzinfo=timezone.utc)  # 2026-07-01 05:00 in Seoul
-RECENT_AS_OF = datetime(2027, 1, 4, 5, 0)  # on the contracts' wall clock
+RECENT_AS_OF = datetime(2027, 1, 4, 5, 0)  # on created_at's wall clock
 BACKFILL_FIRST, BACKFILL_LAST = date(2026, 12, 2), date(2027, 1, 5)
 
 SALES_KEY = ex.TableSpec("sales_contract", key="id")

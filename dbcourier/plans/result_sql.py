@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a report returns, one ``.sql`` file per query.
+"""Result SQL (DuckDB dialect) stating what a job returns, one ``.sql`` file per query.
 
 The statements read the source tables as views named after the tables. They are kept
 beside the jobs as an executable statement of each result, and the test suite compares

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over a folder of Parquet tables and
+"""Comparison helpers: run result SQL in DuckDB over a folder of Parquet tables and
 compare result multisets with a Spark DataFrame."""
 
 from __future__ import annotations

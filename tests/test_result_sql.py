@@ -1,10 +1,10 @@
-"""Every job with a reference statement returns exactly the statement's rows at sf0.01."""
+"""Every job with a result statement returns exactly the statement's rows at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
-from dbcourier.plans import export, migrate, monitoring, reference_sql, storage_health, workload
+from dbcourier.plans import export, migrate, monitoring, result_sql, storage_health, workload
 from dbcourier.streaming import jobs as streaming
 
 from helpers import assert_same_rows
@@ -23,13 +23,13 @@ for _module in (export, migrate, monitoring, workload, streaming):
             JOBS.setdefault(_name[:-4], getattr(_module, _name))
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_job_matches_reference_sql(spark, sf001, name):
-    assert name in JOBS, f"no job for reference statement {name}"
-    assert_same_rows(JOBS[name](spark, sf001), sf001, reference_sql.statement(name))
+@pytest.mark.parametrize("name", result_sql.names())
+def test_job_matches_result_sql(spark, sf001, name):
+    assert name in JOBS, f"no job for result statement {name}"
+    assert_same_rows(JOBS[name](spark, sf001), sf001, result_sql.statement(name))
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+@pytest.mark.parametrize("name", result_sql.names())
+def test_job_matches_result_sql_on_odd_rows(spark, odd, name):
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
-    assert_same_rows(JOBS[name](spark, odd), odd, reference_sql.statement(name))
+    assert_same_rows(JOBS[name](spark, odd), odd, result_sql.statement(name))
