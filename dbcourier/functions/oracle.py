@@ -21,9 +21,10 @@ DATETIME_TYPES = ("datetime", "timestamp")
 # MySQL data types rendered as raw bytes.
 BLOB_TYPES = ("blob", "tinyblob", "mediumblob", "longblob", "binary", "varbinary")
 
-# Numeric and temporal classes; every other data type is treated as text.
-NON_TEXT_TYPES = INTEGER_TYPES + DECIMAL_TYPES + FLOAT_TYPES + BIT_TYPES + DATE_TYPES \
-    + DATETIME_TYPES + BLOB_TYPES
+# Data types whose values are not text (numbers, bits, dates, timestamps, blobs); every
+# other data type holds text, sanitised and quoted in a load script.
+NON_TEXT_TYPES = ("tinyint", "smallint", "mediumint", "int", "bigint", "decimal", "numeric",
+                  "float", "double", "bit", "date", "datetime", "timestamp", "blob")
 
 NULL_TEXT = "NULL"
 
