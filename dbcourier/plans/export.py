@@ -355,3 +355,56 @@ def narrow_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dbcourier.operators.types import narrow_types
 
     return narrow_types(read_table(spark, tables_dir, "all_types"))
+
+
+KEY_TABLES = ("sales_contract", "all_types")
+
+
+def dedup_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw rows of the contract table."""
+    return ex.dedup(read_table(spark, tables_dir, "sales_contract"))
+
+
+def normalize_nulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract row with its text cleansed (no filter, no duplicate removal)."""
+    return normalize_nulls(read_table(spark, tables_dir, "sales_contract"))
+
+
+def watermark_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved watermark of each key-exported table, 0 when missing or null."""
+    control = read_table(spark, tables_dir, "export_control")
+    names = spark.createDataFrame([(t,) for t in KEY_TABLES], "table_name string")
+    return last_ids(control, names)
+
+
+def watermark_advance(control: DataFrame, tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per key-exported table: its watermark and the one an export would commit next, the
+    largest numeric key above it (or the same watermark when there is none)."""
+    names = control.sparkSession.createDataFrame([(n,) for n in tables], "table_name string")
+    marks = {r["table_name"]: int(r["last_id"]) for r in last_ids(control, names).collect()}
+    parts = []
+    for name, (df, key) in tables.items():
+        w = marks[name]
+        parts.append(df.filter(F.col(key) > F.lit(w)).agg(
+            F.coalesce(F.max(numeric_key(F.col(key))), F.lit(w)).alias("new_last_id"))
+            .select(F.lit(name).alias("table_name"), F.lit(w).cast("bigint").alias("last_id"),
+                    F.col("new_last_id").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def watermark_advance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    control = read_table(spark, tables_dir, "export_control")
+    return watermark_advance(control, {t: (read_table(spark, tables_dir, t), "id") for t in KEY_TABLES})
+
+
+def watermark_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The control table after both key tables' watermarks advance (insert or replace)."""
+    from dbcourier.operators.watermark import upsert_watermarks
+
+    control = read_table(spark, tables_dir, "export_control")
+    advanced = watermark_advance_job(spark, tables_dir).select(
+        "table_name", F.col("new_last_id").alias("last_id"))
+    return upsert_watermarks(control, advanced)

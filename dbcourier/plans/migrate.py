@@ -241,3 +241,21 @@ def migrate_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def oversize_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = read_table(spark, tables_dir, "catalog_columns")
     return oversize_values(catalog, _reader(spark, tables_dir), SCHEMA)
+
+
+def value_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source row of the application schema's base tables as its load-script line:
+    ``(table_name, row_key, line)``, the row key being the first column as text."""
+    catalog = read_table(spark, tables_dir, "catalog_columns")
+    read = _reader(spark, tables_dir)
+    parts = []
+    for t, cols in schema_tables(catalog, SCHEMA).items():
+        df = read(t)
+        key_type = df.schema[cols[0][0]].dataType
+        lines = value_lines(df, t, cols)
+        parts.append(lines.select(F.lit(t).alias("table_name"),
+                                  as_text(F.col("_key"), key_type).alias("row_key"), "line"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -104,3 +104,24 @@ def lock_wait_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = lock_wait_counts(read_table(spark, tables_dir, "lock_waits"),
                               read_table(spark, tables_dir, "global_status"))
     return spikes(counts)
+
+
+FRAGMENTATION_METRICS = {
+    "tables": "dbcourier_fragmentation_tables",
+    "total_mb": "dbcourier_fragmentation_total_mib",
+    "free_mb": "dbcourier_fragmentation_free_mib",
+    "optimize_now": "dbcourier_fragmentation_optimize_now_tables",
+    "review": "dbcourier_fragmentation_review_tables",
+    "monitor": "dbcourier_fragmentation_monitor_tables",
+    "hold": "dbcourier_fragmentation_hold_tables",
+    "keep": "dbcourier_fragmentation_keep_tables",
+}
+
+
+def metric_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-server fragmentation summary exposed as named gauge rows."""
+    from dbcourier.operators.metrics import to_metrics
+    from dbcourier.plans.storage_health import classify, fragmentation_summary
+
+    summary = fragmentation_summary(classify(read_table(spark, tables_dir, "table_stats")))
+    return to_metrics(summary, ["server"], FRAGMENTATION_METRICS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dbcourier.plans import export, migrate, monitoring, result_sql, storage_health, workload
+from dbcourier.plans import catalog, export, migrate, monitoring, result_sql, storage_health, workload
 from dbcourier.streaming import jobs as streaming
 
 from helpers import assert_same_rows
@@ -17,7 +17,7 @@ JOBS = {
     "frag_summary": storage_health.frag_summary_job,
     "frag_trend": storage_health.frag_trend_job,
 }
-for _module in (export, migrate, monitoring, workload, streaming):
+for _module in (catalog, export, migrate, monitoring, workload, streaming):
     for _name in dir(_module):
         if _name.endswith("_job"):
             JOBS.setdefault(_name[:-4], getattr(_module, _name))
