@@ -9,11 +9,11 @@ scrapes: its rows enter the same aggregate as heartbeats with no wait id, and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dbcourier.functions.numeric import parse_integer
 from dbcourier.operators.metrics import status_metric
+from dbcourier.operators.series import preceding_stats, previous_row, series_positions
 from dbcourier.sources.tables import read_table
 
 SCRAPE = ["server", "scraped_at"]
@@ -47,8 +47,9 @@ def counter_deltas(status: DataFrame, counters: tuple[str, ...] = COUNTERS) -> D
     """Per server and counter, increments between successive samples and their rate.
 
     A value below its predecessor means the server restarted, so the increment is the
-    value itself. Non-integer values are skipped. Rows are partitioned once by
-    ``(server, variable_name)``; the per-scrape merge and the ``lag`` window reuse it.
+    value itself. Non-integer values are skipped; a scrape holding a counter twice keeps
+    its smallest value. Predecessors are found by position in the series (see
+    :mod:`dbcourier.operators.series`), so a busy server's series is never one task.
     """
     canonical = None
     for name in counters:
@@ -58,30 +59,32 @@ def counter_deltas(status: DataFrame, counters: tuple[str, ...] = COUNTERS) -> D
                .select(*SCRAPE, canonical.alias("variable_name"),
                        parse_integer(F.col("variable_value")).alias("value"))
                .filter(F.col("value").isNotNull())
-               .repartition("server", "variable_name")
                .groupBy("server", "variable_name", "scraped_at")
                .agg(F.min("value").alias("value")))
-    w = Window.partitionBy("server", "variable_name").orderBy("scraped_at")
-    prev_v, prev_t = F.lag("value").over(w), F.lag("scraped_at").over(w)
-    lagged = samples.select("*", prev_v.alias("prev_value"), prev_t.alias("prev_at")) \
-        .filter(F.col("prev_at").isNotNull())
+    keys = ["server", "variable_name"]
+    paired = previous_row(series_positions(samples, keys, "scraped_at"), keys,
+                          ["value", "scraped_at"])
     delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")) \
         .otherwise(F.col("value") - F.col("prev_value"))
-    seconds = F.timestamp_diff("SECOND", F.col("prev_at"), F.col("scraped_at"))
-    return lagged.select(*SCRAPE, "variable_name", delta.cast("bigint").alias("delta"),
+    seconds = F.timestamp_diff("SECOND", F.col("prev_scraped_at"), F.col("scraped_at"))
+    return paired.select(*SCRAPE, "variable_name", delta.cast("bigint").alias("delta"),
                          seconds.cast("bigint").alias("seconds"),
                          F.try_divide(delta.cast("double"), seconds.cast("double")).alias("rate"))
 
 
 def spikes(gauge: DataFrame, min_value: int = 5, factor: float = 3.0, n: int = 12) -> DataFrame:
     """Scrapes whose value is at least ``min_value`` and ``factor`` times the mean of the
-    server's up to ``n`` preceding scrapes (and that have a preceding scrape)."""
-    w = Window.partitionBy("server").orderBy("scraped_at").rowsBetween(-n, -1)
-    base = gauge.select(*SCRAPE, "value", F.avg(F.col("value").cast("double")).over(w).alias("baseline"),
-                        F.count(F.lit(1)).over(w).alias("_prior"))
-    return base.filter((F.col("_prior") >= 1) & (F.col("value") >= min_value)
-                       & (F.col("value") >= F.lit(factor) * F.col("baseline"))) \
-        .select(*SCRAPE, "value", "baseline")
+    server's up to ``n`` preceding scrapes (and that have a preceding scrape).
+
+    The look-back mean is computed by position in each server's series, not by a window
+    over the whole series, so one busy server spreads over all tasks.
+    """
+    positioned = series_positions(gauge.select(*SCRAPE, "value"), ["server"], "scraped_at")
+    base = preceding_stats(positioned, ["server"], "value", n)
+    joined = positioned.join(base, ["server", "pos"], "inner")
+    return joined.filter((F.col("value") >= min_value)
+                         & (F.col("value") >= F.lit(factor) * F.col("mean"))) \
+        .select(*SCRAPE, "value", F.col("mean").alias("baseline"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -92,3 +92,25 @@ def test_gauge_is_one_aggregate_over_scrapes_and_waits(spark, sf0001):
 def test_trend_shuffles_once(spark, sf0001):
     plan = _plan(storage_health.frag_trend_job(spark, sf0001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_series_positions_span_buckets(spark):
+    from dbcourier.operators.series import preceding_stats, previous_row, series_positions
+
+    rows = [("a", datetime(2026, 12, d, h), d * 100 + h) for d in (1, 2, 5) for h in (0, 7, 23)]
+    rows += [("b", datetime(2026, 12, 3, 1), 1)]
+    df = spark.createDataFrame(rows, "s string, ts timestamp_ntz, v long")
+    pos = series_positions(df, ["s"], "ts")
+    assert sorted((r.s, r.pos, r.v) for r in pos.collect()) == \
+        [("a", i + 1, v) for i, (_, _, v) in enumerate(rows[:-1])] + [("b", 1, 1)]
+    prev = {(r.s, r.v): r.prev_v for r in previous_row(pos, ["s"], ["v"]).collect()}
+    assert prev[("a", 200)] == 123 and ("b", 1) not in prev
+    stats = {(r.s, r.pos): (r.mean, r["count"]) for r in preceding_stats(pos, ["s"], "v", 2).collect()}
+    assert stats[("a", 4)] == ((107 + 123) / 2, 2) and stats[("a", 2)] == (100.0, 1)
+
+
+def test_counter_deltas_join_predecessors_by_position(spark, sf0001):
+    """Rows are numbered inside day buckets and meet their predecessor through a join on
+    the position, so no window holds a whole series."""
+    plan = _plan(monitoring.status_counter_deltas_job(spark, sf0001))
+    assert "_bucket" in plan and "pos#" in plan
