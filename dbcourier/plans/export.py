@@ -204,7 +204,7 @@ def export_day(source: DataFrame, table: str, col: str, day: date, base: str,
 
 
 def export_backfill(source: DataFrame, table: str, col: str, first_day: date, last_day: date,
-                    base: str, cutoff_hour: int = 5, max_parallel: int = 4) -> dict[date, str]:
+                    base: str, cutoff_hour: int = 5, max_parallel: int = 8) -> dict[date, str]:
     """Re-export every day from ``first_day`` to ``last_day``, each as an independent job.
 
     Each day's filter is a literal range on ``col``, pushed to the scan. Days run

@@ -10,6 +10,7 @@ global order without a single-partition window and packed into statements of at
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,10 +81,13 @@ def insert_statements(df: DataFrame, table: str, columns: list[tuple[str, str]],
 
 
 def migrate_schema(catalog: DataFrame, read: TableReader, schema: str,
-                   batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Statements of every base table of ``schema``. A failed read fails the job."""
-    parts = [insert_statements(read(t), t, cols, batch_size)
-             for t, cols in schema_tables(catalog, schema).items()]
+                   batch_size: int = BATCH_SIZE, max_parallel: int = 4) -> DataFrame:
+    """Statements of every base table of ``schema``. Tables are numbered as concurrent
+    Spark jobs; a failed read fails the job."""
+    tables = schema_tables(catalog, schema)
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        parts = list(pool.map(lambda item: insert_statements(read(item[0]), item[0], item[1],
+                                                             batch_size), tables.items()))
     if not parts:
         return catalog.sparkSession.createDataFrame(
             [], "table_name string, batch_no int, statement string")

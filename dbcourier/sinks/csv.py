@@ -84,12 +84,14 @@ def write_daily(df: DataFrame, base: str, table: str, run_at: datetime,
 def write_weekly(df: DataFrame, base: str, name: str, ts_col: str) -> str:
     """Write one CSV export per ISO week of ``ts_col``, in folders ``export=<name>_<YYYY_WW>``.
 
-    A single pass partitions the rows by week. Dynamic partition overwrite makes a rerun
-    replace only the weeks it writes.
+    A single pass partitions the rows by week. Rows are range-partitioned on week and
+    time first, so each week is written by few tasks (few files) while a busy week still
+    splits over several. Dynamic partition overwrite makes a rerun replace only the weeks
+    it writes.
     """
     path = f"{base.rstrip('/')}/{name}"
     labelled = df.withColumn("export", F.concat(F.lit(f"{name}_"), iso_week_label(F.col(ts_col))))
-    (csv_ready(labelled).write.mode("overwrite")
+    (csv_ready(labelled.repartitionByRange("export", ts_col)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("export").options(**CSV_OPTIONS).csv(path))
     return path
