@@ -39,14 +39,16 @@ def build_session(app_name: str = "dbcourier", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a fresh local folder is created and
-    registered for the rest of the session.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
+    local-mode session with neither set gets a fresh local folder, registered for the rest
+    of the session; on a cluster the setting is required.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="dbcourier-")
         spark.conf.set(CHECKPOINT_CONF, current)
     if not spark.sparkContext.getCheckpointDir():
