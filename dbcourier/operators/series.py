@@ -14,23 +14,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbcourier.session import shared_dir
+
 
 def series_positions(df: DataFrame, keys: list[str], ts: str, bucket: Column | None = None,
-                     name: str = "pos") -> DataFrame:
+                     name: str = "pos", checkpoint: bool = True) -> DataFrame:
     """Add ``name``: each row's 1-based position within its series ``keys`` ordered by
-    ``ts`` (values of ``ts`` are unique within a series)."""
+    ``ts`` (values of ``ts`` are unique within a series).
+
+    With ``checkpoint`` the numbered rows are written once to the shared checkpoint
+    folder, so the joins that follow read them instead of recomputing the input."""
     b = bucket if bucket is not None else F.date_trunc("day", F.col(ts))
-    with_bucket = df.withColumn("_bucket", b)
-    within = with_bucket.withColumn(
+    within = df.withColumn("_bucket", b).withColumn(
         "_within", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(ts)))
-    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # Counted from the numbered rows, so both branches share one shuffle of the input.
+    counts = within.groupBy(*keys, "_bucket").agg(F.max("_within").alias("_n"))
     # One row per series and bucket: small, so a running sum per series is cheap.
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(*keys).orderBy("_bucket")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    return (within.join(offsets, [*keys, "_bucket"], "inner")
-            .withColumn(name, (F.col("_offset") + F.col("_within")).cast("bigint"))
-            .drop("_bucket", "_within", "_offset"))
+    out = (within.join(offsets, [*keys, "_bucket"], "inner")
+           .withColumn(name, (F.col("_offset") + F.col("_within")).cast("bigint"))
+           .drop("_bucket", "_within", "_offset"))
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def previous_row(positioned: DataFrame, keys: list[str], cols: list[str],

@@ -110,7 +110,7 @@ def test_series_positions_span_buckets(spark):
 
 
 def test_counter_deltas_join_predecessors_by_position(spark, sf0001):
-    """Rows are numbered inside day buckets and meet their predecessor through a join on
-    the position, so no window holds a whole series."""
+    """Rows are numbered inside day buckets (checkpointed) and meet their predecessor
+    through a join on the position, so no window holds a whole series."""
     plan = _plan(monitoring.status_counter_deltas_job(spark, sf0001))
-    assert "_bucket" in plan and "pos#" in plan
+    assert "pos#" in plan and "Window" not in plan
