@@ -204,16 +204,32 @@ def export_day(source: DataFrame, table: str, col: str, day: date, base: str,
 
 
 def export_backfill(source: DataFrame, table: str, col: str, first_day: date, last_day: date,
-                    base: str, cutoff_hour: int = 5, max_parallel: int = 8) -> dict[date, str]:
-    """Re-export every day from ``first_day`` to ``last_day``, each as an independent job.
-
-    Each day's filter is a literal range on ``col``, pushed to the scan. Days run
-    concurrently; a failed day raises after the others have finished.
+                    base: str, cutoff_hour: int = 5, max_parallel: int = 8,
+                    staging: str | None = None) -> dict[date, str]:
+    """Re-export every day from ``first_day`` to ``last_day``, one CSV folder per day.
+
+    One pass reads the source once (the whole range is a literal filter pushed to the
+    scan), removes duplicates and cleanses, and stages the rows as Parquet partitioned by
+    day in ``staging`` (a new folder below the shared folder by default). Each day's CSV is
+    then written from its own staged partition, days running concurrently; a day that
+    fails can be rerun alone with :func:`export_day`. Failures raise after the other days
+    have finished.
     """
+    if staging is None:
+        staging = new_run_dir(source.sparkSession, f"backfill-{table}")
+    backfill_rows(source, col, first_day, last_day, cutoff_hour) \
+        .write.mode("overwrite").partitionBy("day").parquet(staging)
+    staged = source.sparkSession.read.parquet(staging)
     days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    columns = source.columns
+
+    def write_day(day: date) -> str:
+        path = f"{base.rstrip('/')}/{day:%Y/%m/%d}/{table}"
+        write_csv(staged.filter(F.col("day") == F.lit(day)).select(*columns), path)
+        return path
+
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        futures = {d: pool.submit(export_day, source, table, col, d, base, cutoff_hour)
-                   for d in days}
+        futures = {d: pool.submit(write_day, d) for d in days}
     return {d: f.result() for d, f in futures.items()}
 
 
