@@ -27,6 +27,7 @@ COLUMNS = [("id", "int"), ("name", "varchar"), ("d", "date")]
 
 
 def _t(spark):
+    # Made-up rows: a quote in a name, a tab, an empty string and nulls.
     return spark.createDataFrame([(3, "a\tb", None), (1, "O'Brien", date(2026, 2, 1)), (2, "", None)],
                                  "id int, name string, d date")
 
