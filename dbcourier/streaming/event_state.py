@@ -20,11 +20,17 @@ OUT_COLUMNS = ["server", "digest", "digest_text", "sign", "timer_wait", "rows_ex
 KEPT = ["event_id", "captured_us", "digest", "digest_text", "timer_wait", "rows_examined"]
 
 
-def _latest(frames: list[pd.DataFrame]) -> pd.DataFrame:
-    """Each event's copy with the latest capture."""
-    df = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    df = df.sort_values("captured_us", kind="stable").drop_duplicates("event_id", keep="last")
-    return df[KEPT].reset_index(drop=True)
+def _latest(frames) -> pd.DataFrame | None:
+    """Each event's copy with the latest capture, reduced chunk by chunk so a group with
+    many copies never sits in memory whole."""
+    best = None
+    for pdf in frames:
+        if not len(pdf):
+            continue
+        df = pdf[KEPT] if best is None else pd.concat([best, pdf[KEPT]], ignore_index=True)
+        best = (df.sort_values("captured_us", kind="stable")
+                .drop_duplicates("event_id", keep="last").reset_index(drop=True))
+    return best
 
 
 def _signed(server, df: pd.DataFrame, sign: int) -> pd.DataFrame:
@@ -52,10 +58,9 @@ def latest_copy_changes(key, batches, state):
     for the copy counted before and ``+1`` for itself. Older or equal copies change
     nothing, so replaying a batch is harmless.
     """
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
+    new = _latest(batches)
+    if new is None:
         return
-    new = _latest(frames)
     old = pickle.loads(state.get[0]) if state.exists else new.iloc[0:0]
     joined = new.merge(old[["event_id", "captured_us"]], on="event_id", how="left",
                        suffixes=("", "_old"))
