@@ -128,3 +128,19 @@ def metric_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     summary = fragmentation_summary(classify(read_table(spark, tables_dir, "table_stats")))
     return to_metrics(summary, ["server"], FRAGMENTATION_METRICS)
+
+
+def lock_wait_hotspots(lock_waits: DataFrame) -> DataFrame:
+    """Per server, locked table and UTC hour: lock waits, distinct blocking and requesting
+    threads, and the longest wait seen (seconds from ``wait_started`` to the scrape)."""
+    hour = F.date_trunc("hour", F.col("scraped_at")).cast("timestamp_ntz")
+    waited = F.timestamp_diff("SECOND", F.col("wait_started"), F.col("scraped_at"))
+    return (lock_waits.groupBy("server", "lock_table", hour.alias("hour"))
+            .agg(F.count("wait_id").cast("bigint").alias("waits"),
+                 F.count_distinct("blocking_thread_id").cast("bigint").alias("blockers"),
+                 F.count_distinct("requesting_thread_id").cast("bigint").alias("requesters"),
+                 F.max(waited).cast("bigint").alias("longest_wait_sec")))
+
+
+def lock_wait_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lock_wait_hotspots(read_table(spark, tables_dir, "lock_waits"))

@@ -388,3 +388,37 @@ def incident_triage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            _t(spark, tables_dir, "wait_events"),
                            _t(spark, tables_dir, "metadata_locks"),
                            _t(spark, tables_dir, "digest_snapshots"), server, captured_at)
+
+
+def digest_regressions(snapshots: DataFrame, min_calls: int = 10, factor: int = 2) -> DataFrame:
+    """Per server and ISO week (Monday 00:00), digests whose mean time per call is at least
+    ``factor`` times the previous week's, both weeks having at least ``min_calls`` calls.
+
+    Weekly totals are sums of snapshot increments (a partial aggregate); each week meets
+    the week before through an equi-join on (server, digest, week), not a window, and the
+    comparison is exact integer arithmetic.
+    """
+    inc = digest_increments(snapshots)
+    week = F.date_trunc("week", F.col("scraped_at")).cast("timestamp_ntz")
+    weekly = inc.groupBy("server", "digest", week.alias("week")).agg(
+        F.sum("calls").cast("bigint").alias("calls"),
+        F.sum(F.col("sum_timer_wait").cast("decimal(38,0)")).cast("decimal(38,0)").alias("time"))
+    busy = weekly.filter(F.col("calls") >= min_calls)
+    prev = busy.select(F.col("server").alias("p_server"), F.col("digest").alias("p_digest"),
+                       (F.col("week") + F.expr("INTERVAL 7 DAYS")).alias("p_week"),
+                       F.col("calls").alias("prev_calls"), F.col("time").alias("prev_time"))
+    cond = ((busy["server"] == prev["p_server"]) & busy["digest"].eqNullSafe(prev["p_digest"])
+            & (busy["week"] == prev["p_week"]))
+    j = busy.join(prev, cond, "inner")
+    grew = (F.col("time") * F.col("prev_calls").cast("decimal(38,0)")
+            >= F.col("prev_time") * F.col("calls").cast("decimal(38,0)") * factor)
+    picos = F.lit(PICOS_PER_SECOND)
+    return j.filter(grew).select(
+        "server", "digest", "week", "calls", "prev_calls",
+        round_ratio(F.col("time"), F.col("calls").cast("decimal(38,0)") * picos, 6, 38).alias("mean_sec"),
+        round_ratio(F.col("prev_time"), F.col("prev_calls").cast("decimal(38,0)") * picos, 6, 38)
+        .alias("prev_mean_sec"))
+
+
+def digest_regressions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return digest_regressions(_t(spark, tables_dir, "digest_snapshots"))
