@@ -424,3 +424,50 @@ def watermark_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     advanced = watermark_advance_job(spark, tables_dir).select(
         "table_name", F.col("new_last_id").alias("last_id"))
     return upsert_watermarks(control, advanced)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """An export folder read back as text columns (header, quoted multi-line values)."""
+    return (spark.read.option("header", "true").option("multiLine", "true")
+            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
+
+
+def export_reconcile(spark: SparkSession, sources: dict[str, DataFrame], specs: list[ex.TableSpec],
+                     run_at: datetime, base: str, store: ControlStore, tz: str = SEOUL) -> DataFrame:
+    """Run the daily export and check it: per table, the rows its strategy selects from
+    the source (counted independently, before the run moves any watermark), the rows in
+    its manifest entry and the rows read back from its CSV files, and whether all agree.
+    """
+    year = logical_year(run_at, tz)
+    as_of = local_time(run_at, tz).replace(tzinfo=None)
+    marks = {s.name: store.last_id(s.name) if s.strategy == ex.KEY else 0 for s in specs}
+    expected = [_unsorted(sources[s.name], s, year, as_of, marks[s.name])
+                .agg(F.count(F.lit(1)).alias("expected_rows"))
+                .select(F.lit(s.name).alias("table"), "expected_rows") for s in specs]
+    results = export_tables(sources, specs, run_at, base, store, tz=tz)
+    files = [read_export(spark, r.location).agg(F.count(F.lit(1)).alias("file_rows"))
+             .select(F.lit(r.table).alias("table"), "file_rows") for r in results if r.location]
+    out = manifest(spark, results).select("table", "mode", F.col("rows").alias("manifest_rows"))
+
+    def union(parts):
+        acc = parts[0]
+        for p in parts[1:]:
+            acc = acc.unionByName(p)
+        return acc
+
+    out = out.join(union(expected), "table", "left")
+    if files:
+        out = out.join(union(files), "table", "left")
+    else:
+        out = out.withColumn("file_rows", F.lit(None).cast("bigint"))
+    ok = (F.col("expected_rows") == F.col("manifest_rows")) & (F.col("manifest_rows") == F.col("file_rows"))
+    return out.select("table", "mode", F.col("expected_rows").cast("bigint"),
+                      F.col("manifest_rows").cast("bigint"), F.col("file_rows").cast("bigint"),
+                      F.coalesce(ok, F.lit(False)).alias("ok"))
+
+
+def export_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "export-reconcile")
+    store = _store(spark, tables_dir, run_dir)
+    sources = {s.name: read_table(spark, tables_dir, s.name) for s in DAILY_SPECS}
+    return export_reconcile(spark, sources, DAILY_SPECS, LOGICAL_DATE, f"{run_dir}/out", store)

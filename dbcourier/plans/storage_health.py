@@ -214,6 +214,38 @@ def fragmentation_trend(stats: DataFrame, schema: str = "app") -> DataFrame:
         round_ratio(F.col("_free") - F.col("_pfree"), BYTES_PER_MIB, 2, 20).alias("free_change_mb"))
 
 
+def table_growth(stats: DataFrame, schema: str = "app",
+                 limit_bytes: int = TIERS[0].min_size) -> DataFrame:
+    """Per base table and measurement after its first: growth in MiB per day since the
+    previous measurement, and whole days until it reaches ``limit_bytes`` (by default the
+    size of the optimize-now tier) at that pace; null when it is not growing or already
+    there. Exact integer arithmetic; one shuffle by ``(server, table_name)``.
+    """
+    scoped = base_tables(stats, schema).select(
+        "server", "table_schema", "table_name", "measured_at", "data_length", "index_length",
+        "data_free")
+    deduped = scoped.repartition("server", "table_name").distinct()
+    w = Window.partitionBy("server", "table_name").orderBy("measured_at")
+    size = size_bytes().cast("decimal(38,0)")
+    steps = deduped.select(
+        "server", "table_name", "measured_at",
+        F.lag("measured_at").over(w).alias("prev_measured_at"),
+        size.alias("_size"), F.lag(size).over(w).alias("_psize")) \
+        .filter(F.col("prev_measured_at").isNotNull())
+    seconds = F.timestamp_diff("SECOND", F.col("prev_measured_at"), F.col("measured_at")) \
+        .cast("decimal(38,0)")
+    grown = F.col("_size") - F.col("_psize")
+    per_day = round_ratio(grown * 86400, F.lit(BYTES_PER_MIB).cast("decimal(38,0)") * seconds, 2, 20)
+    remaining = F.lit(limit_bytes).cast("decimal(38,0)") - F.col("_size")
+    # ceil(remaining * seconds / (grown * 86400)) for a growing table below the limit.
+    num, den = remaining * seconds, grown * 86400
+    days = F.when((grown > 0) & (remaining > 0) & (seconds > 0),
+                  ((num + den - 1 - (num + den - 1) % den) / den).cast("bigint"))
+    return steps.select("server", "table_name", "measured_at", "prev_measured_at",
+                        bytes_to_mib(F.col("_size")).alias("total_mb"),
+                        per_day.alias("growth_mb_per_day"), days.alias("days_to_limit"))
+
+
 # ---------------------------------------------------------------------------------------
 # Registered jobs over a folder of tables.
 
@@ -243,3 +275,7 @@ def frag_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frag_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fragmentation_trend(_stats(spark, tables_dir))
+
+
+def table_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_growth(_stats(spark, tables_dir))

@@ -178,3 +178,10 @@ def test_empty_export_writes_header_only(spark):
     result, _ = export.export_table(df, ex.TableSpec("t", full=True), RUN, _dir())
     assert result.rows == 0
     assert b"".join(_csv_bytes(result.location)).startswith("﻿id,v\n".encode())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_export_reconcile_finds_every_row_in_the_files(spark, request, folder):
+    out = export.export_reconcile_job(spark, request.getfixturevalue(folder)).collect()
+    assert {r.table for r in out} == {"sales_contract", "all_types"}
+    assert all(r.ok and r.expected_rows == r.file_rows for r in out), out

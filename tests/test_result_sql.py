@@ -17,7 +17,7 @@ JOBS = {
     "frag_summary": storage_health.frag_summary_job,
     "frag_trend": storage_health.frag_trend_job,
 }
-for _module in (catalog, export, migrate, monitoring, workload, streaming):
+for _module in (catalog, export, migrate, monitoring, storage_health, workload, streaming):
     for _name in dir(_module):
         if _name.endswith("_job"):
             JOBS.setdefault(_name[:-4], getattr(_module, _name))
