@@ -17,11 +17,13 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dbcourier.functions.calendar import SEOUL, day_prefix, day_window, logical_year, local_time
+from dbcourier.functions.calendar import (SEOUL, day_prefix, day_window, iso_week_label,
+                                          local_time, logical_year)
 from dbcourier.functions.cleanse import normalize_nulls
 from dbcourier.operators import extract as ex
+from dbcourier.operators.types import narrow_types
 from dbcourier.operators.watermark import (COMMITTED, PENDING, ControlStore, last_ids,
-                                           numeric_key)
+                                           numeric_key, upsert_watermarks)
 from dbcourier.sinks.csv import daily_path, write_csv, write_daily, write_weekly
 from dbcourier.sources.tables import read_table
 from dbcourier.session import new_run_dir
@@ -258,8 +260,6 @@ def export_lag(control: DataFrame, tables: dict[str, tuple[DataFrame, str]]) ->
 
 def weekly_rows(df: DataFrame, ts_col: str) -> DataFrame:
     """Rows as exported weekly: every row unchanged, with its ISO week label first."""
-    from dbcourier.functions.calendar import iso_week_label
-
     return df.select(iso_week_label(F.col(ts_col)).alias("iso_week"), *df.columns)
 
 
@@ -368,8 +368,6 @@ def weekly_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def narrow_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opt-in type narrowing applied to the type-coverage table."""
-    from dbcourier.operators.types import narrow_types
-
     return narrow_types(read_table(spark, tables_dir, "all_types"))
 
 
@@ -418,8 +416,6 @@ def watermark_advance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watermark_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The control table after both key tables' watermarks advance (insert or replace)."""
-    from dbcourier.operators.watermark import upsert_watermarks
-
     control = read_table(spark, tables_dir, "export_control")
     advanced = watermark_advance_job(spark, tables_dir).select(
         "table_name", F.col("new_last_id").alias("last_id"))

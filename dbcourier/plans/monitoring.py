@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbcourier.functions.numeric import parse_integer
-from dbcourier.operators.metrics import status_metric
+from dbcourier.operators.metrics import status_metric, to_metrics
 from dbcourier.operators.series import preceding_stats, previous_row, series_positions
 from dbcourier.sources.tables import read_table
 
@@ -123,7 +123,6 @@ FRAGMENTATION_METRICS = {
 
 def metric_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-server fragmentation summary exposed as named gauge rows."""
-    from dbcourier.operators.metrics import to_metrics
     from dbcourier.plans.storage_health import classify, fragmentation_summary
 
     summary = fragmentation_summary(classify(read_table(spark, tables_dir, "table_stats")))

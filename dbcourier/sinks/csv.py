@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,8 +73,7 @@ def daily_path(base: str, table: str, run_at: datetime, tz: str = SEOUL) -> str:
     return f"{base.rstrip('/')}/{day_prefix(run_at, tz)}/{table}"
 
 
-def write_daily(df: DataFrame, base: str, table: str, run_at: datetime,
-                observation: Observation | None = None, tz: str = SEOUL) -> str:
+def write_daily(df: DataFrame, base: str, table: str, run_at: datetime, tz: str = SEOUL) -> str:
     """Write one day's export; a rerun of the day replaces that day's folder only."""
     path = daily_path(base, table, run_at, tz)
     write_csv(df, path)
