@@ -25,6 +25,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings for a large cluster reading about ``input_bytes`` per job.
+
+    The initial shuffle width is sized so each partition holds about ``partition_bytes``;
+    adaptive execution then coalesces small partitions and splits skewed ones at run time.
+    Streaming state lives in RocksDB, off the JVM heap, so large dedup and per-event state
+    does not pressure executor memory.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(app_name: str = "dbcourier", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings plus ``conf``."""
