@@ -28,12 +28,14 @@ RECOMMENDED_CONF = {
 def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Settings for a large cluster reading about ``input_bytes`` per job.
 
-    The initial shuffle width is sized so each partition holds about ``partition_bytes``;
-    adaptive execution then coalesces small partitions and splits skewed ones at run time.
+    The initial shuffle width is sized so each partition holds about ``partition_bytes``
+    of input (at most 100,000 partitions; shuffles carry projected, partly aggregated
+    rows, usually far less than the input); adaptive execution then coalesces small
+    partitions and splits skewed ones at run time.
     Streaming state lives in RocksDB, off the JVM heap, so large dedup and per-event state
     does not pressure executor memory.
     """
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    partitions = min(100_000, max(200, -(-input_bytes // partition_bytes)))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),
