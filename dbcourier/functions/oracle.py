@@ -6,7 +6,7 @@ so the literals of a row can be joined without shifting columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,3 +117,24 @@ def into_row(table: str, columns: list[str], literals: list[Column]) -> Column:
     """``  INTO t (a,b) VALUES (x,y)``: one value line of an ``INSERT ALL`` statement."""
     head = f"  INTO {table} ({','.join(columns)}) VALUES ("
     return F.concat(F.lit(head), F.concat_ws(",", *literals), F.lit(")"))
+
+
+def render_text(df: DataFrame, source_types: dict[str, str] | None = None) -> DataFrame:
+    """Every column as its canonical text by type (``NULL`` stays null): dates
+    ``yyyy-MM-dd``, timestamps ``yyyy-MM-dd HH:mm:ss``, bit columns (``source_types`` maps a
+    column to its source data type) as base-10 numbers, binary as UTF-8 text."""
+    types = source_types or {}
+    out = []
+    for f in df.schema.fields:
+        c = df[f.name]
+        if types.get(f.name, "").lower() == "bit" and isinstance(f.dataType, T.BinaryType):
+            out.append(F.conv(F.hex(c), 16, 10).alias(f.name))
+        else:
+            out.append(as_text(c, f.dataType).alias(f.name))
+    return df.select(*out)
+
+
+def oracle_literals(df: DataFrame, source_types: dict[str, str]) -> DataFrame:
+    """Every column as its Oracle literal text, by the column's source data type."""
+    return df.select(*[literal(df[f.name], source_types.get(f.name, "text"), f.dataType)
+                       .alias(f.name) for f in df.schema.fields])

@@ -49,13 +49,15 @@ def csv_ready(df: DataFrame, bom: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite",
+              single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder at ``path``; an empty frame gives a header-only file.
 
-    A one-column frame is written as text, because the CSV writer drops rows whose only
-    field is null.
+    ``single_file`` writes one part file through one task: only for outputs known to be
+    small. A one-column frame is written as text, because the CSV writer drops rows whose
+    only field is null.
     """
-    ready = csv_ready(df, bom)
+    ready = csv_ready(df.coalesce(1) if single_file else df, bom)
     if len(ready.columns) == 1:
         name = ready.columns[0]
         c = F.col(name)

@@ -185,3 +185,12 @@ def test_export_reconcile_finds_every_row_in_the_files(spark, request, folder):
     out = export.export_reconcile_job(spark, request.getfixturevalue(folder)).collect()
     assert {r.table for r in out} == {"sales_contract", "all_types"}
     assert all(r.ok and r.expected_rows == r.file_rows for r in out), out
+
+
+def test_single_file_csv(spark):
+    from dbcourier.sinks.csv import write_csv
+
+    folder = os.path.join(_dir(), "one")
+    write_csv(spark.range(0, 100, numPartitions=5).withColumn("v", F.lit("x")), folder, single_file=True)
+    files = _csv_bytes(folder)
+    assert len(files) == 1 and files[0].count(b"\n") == 101

@@ -137,3 +137,11 @@ def test_float_literals_read_back_equal(spark):
     for f_text, d_text, f, d in rows:
         assert struct.unpack("f", struct.pack("f", float(f_text)))[0] == f
         assert float(d_text) == d
+
+
+def test_render_text_and_literal_frames(spark):
+    df = spark.createDataFrame([(bytearray(b"\x05"), date(2026, 2, 1), "x'y", None)],
+                               "b binary, d date, s string, n int")
+    assert tuple(oracle.render_text(df, {"b": "bit"}).collect()[0]) == ("5", "2026-02-01", "x'y", None)
+    lits = oracle.oracle_literals(df, {"b": "bit", "d": "date", "s": "varchar", "n": "int"})
+    assert tuple(lits.collect()[0]) == ("5", "TO_DATE('2026-02-01', 'YYYY-MM-DD')", "'x''y'", "NULL")
