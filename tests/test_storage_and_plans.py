@@ -114,3 +114,19 @@ def test_counter_deltas_join_predecessors_by_position(spark, sf0001):
     through a join on the position, so no window holds a whole series."""
     plan = _plan(monitoring.status_counter_deltas_job(spark, sf0001))
     assert "pos#" in plan and "Window" not in plan
+
+
+def test_export_filters_reach_the_scan(spark, sf0001):
+    from dbcourier.functions.cleanse import normalize_nulls
+    from dbcourier.operators import extract as ex
+
+    src = spark.read.parquet(f"{sf0001}/sales_contract.parquet")
+    cases = [(ex.id_increment(src, "id", 10), "GreaterThan(id,10)"),
+             (ex.year_snapshot(src, "issue_date", 2026, ex.YYYYMMDD_YEAR_RANGE),
+              "LessThan(issue_date,20270101)"),
+             (ex.recent_rows(src, "created_at", datetime(2027, 1, 4, 5)),
+              "GreaterThanOrEqual(created_at,2027-01-03T05:00)")]
+    for df, pushed in cases:
+        out = normalize_nulls(df)
+        plan = out._sc._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
+        assert any(pushed in line for line in plan.split("\n") if "PushedFilters" in line), pushed
