@@ -161,24 +161,21 @@ def export_increment_rerunnable(source: DataFrame, table: str, key: str, run_at:
         store.record(table, day, low, high, PENDING)
         entry = {"low": low, "high": high, "state": PENDING}
     low, high = int(entry["low"]), entry["high"]
-    if high is None:
-        raw = ex.dedup(source.filter(F.lit(False)))
-        write_csv(normalize_nulls(raw), daily_path(base, table, run_at, tz))
+    path = daily_path(base, table, run_at, tz)
+    if high is None:  # nothing above the watermark: a header-only file
+        write_csv(normalize_nulls(source.limit(0)), path)
     else:
-        raw = ex.id_increment(source, key, low, int(high))
-        write_csv(normalize_nulls(raw), daily_path(base, table, run_at, tz))
+        write_csv(normalize_nulls(ex.id_increment(source, key, low, int(high))), path)
     if stop_before_commit:
         return entry, None
     if entry["state"] != COMMITTED:
         if high is not None:
             store.set_last_id(table, int(high))
         store.record(table, day, low, high, COMMITTED)
-    cond = F.col(key) > F.lit(low)
-    if high is not None:
-        cond = cond & (F.col(key) <= F.lit(int(high)))
-    else:
-        cond = F.lit(False)
-    return {**entry, "state": COMMITTED}, normalize_nulls(ex.dedup(source.filter(cond)))
+    if high is None:
+        return {**entry, "state": COMMITTED}, normalize_nulls(source.limit(0))
+    in_range = (F.col(key) > F.lit(low)) & (F.col(key) <= F.lit(int(high)))
+    return {**entry, "state": COMMITTED}, normalize_nulls(ex.dedup(source.filter(in_range)))
 
 
 def backfill_rows(source: DataFrame, col: str, first_day: date, last_day: date,
