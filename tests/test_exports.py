@@ -194,3 +194,15 @@ def test_single_file_csv(spark):
     write_csv(spark.range(0, 100, numPartitions=5).withColumn("v", F.lit("x")), folder, single_file=True)
     files = _csv_bytes(folder)
     assert len(files) == 1 and files[0].count(b"\n") == 101
+
+
+def test_rerun_with_nothing_new(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    store = _store(spark, [("t", 5)])
+    base = _dir()
+    entry, rows = export.export_increment_rerunnable(df, "t", "id", RUN, base, store)
+    assert entry["high"] is None and rows.count() == 0 and store.last_id("t") == 5
+    files = _csv_bytes(export.daily_path(base, "t", RUN))
+    assert files and all(f == "﻿id,v\n".encode() for f in files)
+    entry, rows = export.export_increment_rerunnable(df, "t", "id", RUN, base, store)
+    assert entry["state"] == "committed" and store.last_id("t") == 5
