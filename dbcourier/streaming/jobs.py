@@ -3,8 +3,9 @@
 Each micro-batch result is written to its own folder ``<sink>/batch=<id>`` with overwrite,
 so a batch that Spark replays after a failure rewrites the same folder: together with the
 checkpointed source offsets this gives exactly-once output. ``latest_per_key`` reads such
-a sink back as the newest row per key, which is the final result in update mode and the
-only row per key in append mode.
+a sink back as the newest row per key (the final result in update mode). In append mode
+each group is emitted once, when the watermark closes it; the groups still open when the
+input ends are read from the query's state store (``open_state``).
 
 Telemetry timestamps are UTC wall clocks (TIMESTAMP_NTZ); event-time watermarks need
 TIMESTAMP, so they are converted at the edges with ``ntz_to_instant`` / ``instant_to_ntz``.
@@ -59,6 +60,19 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema) -> D
     return latest.select(*keys, "_r.*").select(*schema.fieldNames())
 
 
+def emitted(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """Every row an append-mode query wrote to ``sink`` (each key once)."""
+    if not fs.exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(sink).select(*schema.fieldNames())
+
+
+def open_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The keys an aggregation still holds in its state store (groups not yet emitted in
+    append mode), as ``key`` and ``value`` structs, read with Spark's state data source."""
+    return spark.read.format("statestore").load(checkpoint)
+
+
 # ---------------------------------------------------------------------------------------
 # Key-incremental export of newly landed rows.
 
@@ -226,18 +240,29 @@ def stream_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_lock_waits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append mode emits each window once, when the watermark closes it; the windows still
+    open when the input ends are read from the state store, so the result has them all."""
     run = new_run_dir(spark, "stream-lock-waits")
     result = stream_lock_waits(read_stream_table(spark, tables_dir, "lock_waits"))
-    run_to_folder(result, f"{run}/out", f"{run}/checkpoint", output_mode="update")
-    return latest_per_key(spark, f"{run}/out", ["server", "window_start"], result.schema)
+    run_to_folder(result, f"{run}/out", f"{run}/checkpoint", output_mode="append")
+    still_open = open_state(spark, f"{run}/checkpoint").select(
+        F.col("key.server").alias("server"),
+        instant_to_ntz(F.col("key.window.start")).alias("window_start"),
+        instant_to_ntz(F.col("key.window.end")).alias("window_end"),
+        F.col("value.count").cast("bigint").alias("waits"))
+    return emitted(spark, f"{run}/out", result.schema).unionByName(still_open)
 
 
 def stream_lock_wait_gauge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append mode emits each scrape once; scrapes still open at the end come from state."""
     run = new_run_dir(spark, "stream-lock-gauge")
     result = stream_lock_wait_gauge(read_stream_table(spark, tables_dir, "lock_waits"),
                                     read_stream_table(spark, tables_dir, "global_status"))
-    run_to_folder(result, f"{run}/out", f"{run}/checkpoint", output_mode="update")
-    return latest_per_key(spark, f"{run}/out", ["server", "scraped_at"], result.schema)
+    run_to_folder(result, f"{run}/out", f"{run}/checkpoint", output_mode="append")
+    still_open = open_state(spark, f"{run}/checkpoint").select(
+        F.col("key.server").alias("server"), instant_to_ntz(F.col("key.ts")).alias("scraped_at"),
+        F.lit(LOCK_WAITS_METRIC).alias("metric"), F.col("value.count").cast("bigint").alias("value"))
+    return emitted(spark, f"{run}/out", result.schema).unionByName(still_open)
 
 
 def stream_digest_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
