@@ -93,3 +93,23 @@ def test_stream_digest_summary_counts_latest_copies_across_restarts(spark, odd):
                                             f"{run}/totals", f"{run}/cp")
     got = jobs.digest_summary_from_totals(totals.read())
     assert _rows(got) == _rows(workload.summarize_digests(statements))
+
+
+def test_append_mode_plus_open_state_equals_batch_after_restart(spark, sf0001):
+    waits = read_table(spark, sf0001, "lock_waits")
+    land, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    cut = waits.agg(F.percentile_approx("scraped_at", 0.5)).collect()[0][0]
+    for part in (F.col("scraped_at") < F.lit(cut), F.col("scraped_at") >= F.lit(cut)):
+        _land(waits.filter(part), land, "lock_waits", 1)
+        result = jobs.stream_lock_waits(read_stream_table(spark, land, "lock_waits", 1), delay="2 hours")
+        jobs.run_to_folder(result, f"{run}/out", f"{run}/cp", output_mode="append")
+    out = jobs.emitted(spark, f"{run}/out", result.schema)
+    assert out.groupBy("server", "window_start").count().filter("count > 1").count() == 0
+    still_open = jobs.open_state(spark, f"{run}/cp").select(
+        F.col("key.server").alias("server"),
+        F.col("key.window.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("value.count").alias("waits"))
+    got = _rows(out.select("server", "window_start", "waits").unionByName(still_open))
+    want = _rows(waits.groupBy("server", F.date_trunc("hour", "scraped_at").cast("timestamp_ntz")
+                               .alias("window_start")).agg(F.count("wait_id").alias("waits")))
+    assert got == want
