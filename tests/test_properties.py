@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -55,3 +55,57 @@ STREAMED = {"stream_export", "stream_lock_waits", "stream_lock_wait_gauge", "str
 @pytest.mark.parametrize("name", [n for n in result_sql.names() if n not in STREAMED])
 def test_results_ignore_input_partitioning(spark, sf0001, resplit, name):
     assert_same_rows(JOBS[name](spark, resplit), sf0001, result_sql.statement(name))
+
+
+MIB = 1024 * 1024
+TIER_TABLE = [("optimize_now", 1024 * MIB, 128 * MIB, 10), ("review", 256 * MIB, 32 * MIB, 10),
+              ("monitor", 40 * MIB, 4 * MIB, 10), ("hold", 1, 4 * MIB, 20)]
+
+
+def _python_verdict(size, free):
+    if size is None or free is None:
+        return "keep"
+    for name, min_size, min_free, pct in TIER_TABLE:
+        if size >= min_size and free >= min_free and free * 100 >= size * pct:
+            return name
+    return "keep"
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.sampled_from([0, 1, 20 * MIB, 40 * MIB, 256 * MIB, 1024 * MIB, 1280 * MIB]),
+              st.integers(0, 3000 * MIB)),
+    st.one_of(st.sampled_from([0, 4 * MIB, 32 * MIB, 128 * MIB]), st.integers(0, 400 * MIB))),
+    min_size=1, max_size=40))
+def test_verdicts_match_first_matching_tier(spark, cases):
+    from dbcourier.plans import storage_health
+
+    df = spark.createDataFrame([(size, free) for size, free in cases], "size long, free long")
+    got = [r[0] for r in df.select(storage_health.verdict(F.col("size"), F.col("free"))).collect()]
+    assert got == [_python_verdict(size, free) for size, free in cases]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.dates(min_value=date(1000, 1, 1), max_value=date(9999, 12, 31)),
+                min_size=1, max_size=40))
+def test_iso_week_labels_match_python(spark, days):
+    from dbcourier.functions.calendar import iso_week_label
+
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r[0] for r in df.select(iso_week_label(F.col("d"))).collect()]
+    assert got == [f"{d.isocalendar()[0]}_{d.isocalendar()[1]:02d}" for d in days]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.datetimes(min_value=datetime(2026, 11, 30), max_value=datetime(2027, 1, 7)),
+                min_size=1, max_size=40))
+def test_backfill_days_follow_the_cutoff(spark, stamps):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "id bigint, created_at timestamp_ntz")
+    first, last = date(2026, 12, 2), date(2027, 1, 5)
+    got = {r.id: r.day for r in export.backfill_rows(df, "created_at", first, last).collect()}
+    want = {}
+    for i, t in enumerate(stamps):
+        day = (t - timedelta(hours=5)).date() + timedelta(days=1)
+        if first <= day <= last:
+            want[i] = day
+    assert got == want
