@@ -145,3 +145,17 @@ def test_render_text_and_literal_frames(spark):
     assert tuple(oracle.render_text(df, {"b": "bit"}).collect()[0]) == ("5", "2026-02-01", "x'y", None)
     lits = oracle.oracle_literals(df, {"b": "bit", "d": "date", "s": "varchar", "n": "int"})
     assert tuple(lits.collect()[0]) == ("5", "TO_DATE('2026-02-01', 'YYYY-MM-DD')", "'x''y'", "NULL")
+
+
+def test_narrow_types(spark):
+    from dbcourier.operators.types import narrow_types
+
+    df = spark.createDataFrame(
+        [(1.0, 1.5, 2.0 ** 63, None, 3.0, "x"), (None, 2.0, 1.0, None, float("nan"), "y"),
+         (-(2.0 ** 63), 3.0, 2.0, None, 4.0, "z")],
+        "whole double, frac double, big double, empty double, with_nan float, s string")
+    out = narrow_types(df)
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types == {"whole": "bigint", "frac": "double", "big": "double", "empty": "double",
+                     "with_nan": "float", "s": "string"}
+    assert [r.whole for r in out.collect()] == [1, None, -(2 ** 63)]

@@ -98,3 +98,24 @@ def test_pending_locks_group_null_objects_and_count_holders(spark):
     threads = _threads(spark, [(T0, 1, "a", 40), (T0, 3, "c", 2)])
     got = [tuple(r) for r in workload.pending_metadata_locks(locks, threads).collect()]
     assert got == [("s", T0, "GLOBAL", None, None, 1, 3, 2, 40)]
+
+
+def test_incident_triage_collects_the_five_steps_of_one_capture(spark, sf001):
+    from dbcourier.sources.tables import read_table
+
+    t = {n: read_table(spark, sf001, n) for n in
+         ("statements", "threads", "wait_events", "metadata_locks", "digest_snapshots")}
+    server, at = workload.busiest_capture(t["statements"])
+    report = workload.incident_triage(t["statements"], t["threads"], t["wait_events"],
+                                      t["metadata_locks"], t["digest_snapshots"], server, at)
+    counts = {r.step: r["count"] for r in report.groupBy("step").count().collect()}
+
+    def at_capture(df):
+        return df.filter((df.server == server) & (df.captured_at == at)).count()
+
+    assert counts.get(1, 0) == at_capture(workload.running_statements(t["statements"], t["threads"])) > 0
+    assert counts.get(2, 0) == at_capture(workload.current_waits(t["wait_events"], t["threads"]))
+    assert counts.get(3, 0) == at_capture(workload.lock_owners(t["metadata_locks"], t["threads"]))
+    assert counts.get(4, 0) == at_capture(workload.recent_statements(t["statements"]))
+    assert 0 < counts.get(5, 0) <= 20
+    assert report.filter(report.server != server).count() == 0
