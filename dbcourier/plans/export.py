@@ -260,9 +260,12 @@ def weekly_rows(df: DataFrame, ts_col: str) -> DataFrame:
     return df.select(iso_week_label(F.col(ts_col)).alias("iso_week"), *df.columns)
 
 
-def weekly_export(df: DataFrame, base: str, name: str, ts_col: str) -> str:
-    """Write ``df`` as one CSV export per ISO week of ``ts_col``."""
-    return write_weekly(df, base, name, ts_col)
+def weekly_export(df: DataFrame, base: str, name: str, ts_col: str,
+                  staging: str | None = None) -> dict[str, str]:
+    """Write ``df`` as one CSV export per ISO week of ``ts_col``, named ``<name>_<YYYY_WW>``."""
+    if staging is None:
+        staging = new_run_dir(df.sparkSession, f"weekly-{name}")
+    return write_weekly(df, base, name, ts_col, staging)
 
 
 # ---------------------------------------------------------------------------------------

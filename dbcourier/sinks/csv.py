@@ -82,17 +82,36 @@ def write_daily(df: DataFrame, base: str, table: str, run_at: datetime, tz: str
     return path
 
 
-def write_weekly(df: DataFrame, base: str, name: str, ts_col: str) -> str:
-    """Write one CSV export per ISO week of ``ts_col``, in folders ``export=<name>_<YYYY_WW>``.
-
-    A single pass partitions the rows by week. Rows are range-partitioned on week and
-    time first, so each week is written by few tasks (few files) while a busy week still
-    splits over several. Dynamic partition overwrite makes a rerun replace only the weeks
-    it writes.
+def write_weekly(df: DataFrame, base: str, name: str, ts_col: str, staging: str,
+                 max_parallel: int = 8) -> dict[str, str]:
+    """Write one CSV export per ISO week of ``ts_col``, each in ``<base>/<name>_<YYYY_WW>``.
+
+    One pass writes every week at once, partitioned by week, into ``staging`` (a new
+    folder this run creates in the shared area); rows are range-partitioned on week and
+    time first, so each week has few files while a busy week still splits. Each week's
+    folder is then moved to its final name. A week whose export already exists (a rerun)
+    is rewritten in place with an overwrite instead. Returns each week's folder.
     """
-    path = f"{base.rstrip('/')}/{name}"
-    labelled = df.withColumn("export", F.concat(F.lit(f"{name}_"), iso_week_label(F.col(ts_col))))
-    (csv_ready(labelled.repartitionByRange("export", ts_col)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export").options(**CSV_OPTIONS).csv(path))
-    return path
+    from concurrent.futures import ThreadPoolExecutor
+
+    from dbcourier import fs
+
+    spark = df.sparkSession
+    labelled = df.withColumn("_week", iso_week_label(F.col(ts_col)))
+    # A fixed partition count keeps adaptive execution from merging the week ranges into a
+    # few tasks that would then write hundreds of week folders one after another.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (csv_ready(labelled.repartitionByRange(parts, "_week", ts_col)).write.mode("errorifexists")
+     .partitionBy("_week").options(**CSV_OPTIONS).csv(staging))
+    weeks = [f[len("_week="):] for f in fs.list_dirs(spark, staging) if f.startswith("_week=")]
+    out = {w: f"{base.rstrip('/')}/{name}_{w}" for w in weeks}
+    fs.mkdirs(spark, base)
+
+    def place(week: str) -> None:
+        if not fs.move_new(spark, f"{staging}/_week={week}", out[week]):
+            # An export of this week exists already: rewrite it in place.
+            write_csv(labelled.filter(F.col("_week") == F.lit(week)).drop("_week"), out[week])
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        list(pool.map(place, weeks))
+    return out

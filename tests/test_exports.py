@@ -158,9 +158,14 @@ def test_weekly_export_folders(spark):
     df = spark.createDataFrame([(1, datetime(2024, 12, 30, 1)), (2, datetime(2027, 1, 1, 1))],
                                "id bigint, created_at timestamp_ntz")
     base = _dir()
-    path = export.weekly_export(df, base, "sales_contract", "created_at")
-    assert sorted(os.listdir(path))[-2:] == ["export=sales_contract_2025_01",
-                                             "export=sales_contract_2026_53"]
+    paths = export.weekly_export(df, base, "sales_contract", "created_at")
+    assert sorted(os.listdir(base)) == ["sales_contract_2025_01", "sales_contract_2026_53"]
+    assert sorted(paths) == ["2025_01", "2026_53"]
+    assert b"".join(_csv_bytes(paths["2025_01"])).startswith("﻿id,created_at\n1,".encode())
+    # A rerun replaces the week's export.
+    export.weekly_export(df.filter("id = 2").unionByName(df.filter("id = 2")), base,
+                         "sales_contract", "created_at")
+    assert b"".join(_csv_bytes(paths["2026_53"])).count(b"\n2,") == 2
     assert [r.iso_week for r in export.weekly_rows(df, "created_at").orderBy("id").collect()] == \
         ["2025_01", "2026_53"]
 
