@@ -32,6 +32,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.columns = spark.createDataFrame([], schema).columns
+        self._rows: dict[int, list] = {}
 
     def _complete_versions(self) -> list[int]:
         out = []
@@ -51,6 +52,16 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{version:06d}")
 
+    def rows(self) -> list:
+        """The current version's rows. Versions never change once complete, so each is
+        fetched once; the tables are small by construction (one row per table or day)."""
+        version = self.current_version()
+        if version == 0:
+            return []
+        if version not in self._rows:
+            self._rows[version] = self.read().collect()
+        return self._rows[version]
+
     def publish(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version (or as ``version``) and return its number."""
         if version is None:
@@ -118,21 +129,28 @@ class ControlStore:
         return self.control.read()
 
     def last_id(self, table: str, initial: int = 0) -> int:
-        return last_id(self.read(), table, initial)
+        for r in self.control.rows():
+            if r["table_name"] == table:
+                return initial if r["last_id"] is None else int(r["last_id"])
+        return initial
 
     def set_last_id(self, table: str, value: int) -> None:
-        updates = self.spark.createDataFrame([(table, int(value))], CONTROL_SCHEMA)
-        self.control.publish(upsert_watermarks(self.read(), updates))
+        """Insert or replace one table's watermark as a new control version. The control
+        rows are few (one per table), so the next version is built from the current one's
+        rows without a shuffle."""
+        rows = [(r["table_name"], r["last_id"]) for r in self.control.rows()
+                if r["table_name"] != table] + [(table, int(value))]
+        self.control.publish(self.spark.createDataFrame(rows, CONTROL_SCHEMA))
 
     def ledger_entry(self, table: str, day: str) -> dict | None:
-        rows = (self.ledger.read()
-                .filter((F.col("table_name") == table) & (F.col("day") == day))
-                .limit(1).collect())
-        return rows[0].asDict() if rows else None
+        for r in self.ledger.rows():
+            if r["table_name"] == table and r["day"] == day:
+                return r.asDict()
+        return None
 
     def record(self, table: str, day: str, low: int, high: int | None, state: str) -> None:
-        """Insert or replace the ledger row of ``(table, day)``."""
-        current = self.ledger.read().filter(
-            ~((F.col("table_name") == table) & (F.col("day") == day)))
-        row = self.spark.createDataFrame([(table, day, low, high, state)], LEDGER_SCHEMA)
-        self.ledger.publish(current.unionByName(row))
+        """Insert or replace the ledger row of ``(table, day)`` (one row per table and day)."""
+        rows = [tuple(r) for r in self.ledger.rows()
+                if not (r["table_name"] == table and r["day"] == day)]
+        rows.append((table, day, low, high, state))
+        self.ledger.publish(self.spark.createDataFrame(rows, LEDGER_SCHEMA))
