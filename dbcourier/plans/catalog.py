@@ -10,12 +10,12 @@ SCHEMA = "app"
 
 
 def scan_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The contract table exactly as read from the source."""
+    """The sales contract table exactly as read from the source."""
     return read_table(spark, tables_dir, "sales_contract")
 
 
 def scan_schema_only_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The contract table's columns with no rows, as a header-only export needs."""
+    """The sales contract table's columns with no rows, as a header-only export needs."""
     return empty_like(read_table(spark, tables_dir, "sales_contract"))
 
 

@@ -375,12 +375,12 @@ KEY_TABLES = ("sales_contract", "all_types")
 
 
 def dedup_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raw rows of the contract table."""
+    """Distinct raw rows of the sales contract table."""
     return ex.dedup(read_table(spark, tables_dir, "sales_contract"))
 
 
 def normalize_nulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every contract row with its text cleansed (no filter, no duplicate removal)."""
+    """Every sales contract row with its text cleansed (no filter, no duplicate removal)."""
     return normalize_nulls(read_table(spark, tables_dir, "sales_contract"))
 
 
