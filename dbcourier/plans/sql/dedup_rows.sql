@@ -1,2 +1,2 @@
--- Distinct raw rows of the contract table.
+-- Distinct raw rows of the sales contract table.
 SELECT DISTINCT * FROM sales_contract

@@ -1,2 +1,2 @@
--- The contract table's columns, no rows.
+-- The sales contract table's columns, no rows.
 SELECT * FROM sales_contract LIMIT 0

@@ -1,2 +1,2 @@
--- The contract table as read.
+-- The sales contract table as read.
 SELECT * FROM sales_contract
