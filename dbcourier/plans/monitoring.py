@@ -143,3 +143,27 @@ def lock_wait_hotspots(lock_waits: DataFrame) -> DataFrame:
 
 def lock_wait_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lock_wait_hotspots(read_table(spark, tables_dir, "lock_waits"))
+
+
+def slow_query_alerts(status: DataFrame, per_minute: float = 0.03, consecutive: int = 3) -> DataFrame:
+    """Scrapes where the Slow_queries rate has exceeded ``per_minute`` for ``consecutive``
+    increments in a row (this one included), to page on sustained slowness.
+
+    Built on the counter increments; each exceeding increment is counted at its own
+    position and the ``consecutive - 1`` positions after it, so the run length needs no
+    window over a whole series.
+    """
+    deltas = counter_deltas(status, ("Slow_queries",)).select(
+        "server", "scraped_at", (F.col("rate") * 60).alias("slow_per_minute"))
+    positioned = series_positions(deltas, ["server"], "scraped_at")
+    hot = positioned.filter(F.col("slow_per_minute") > per_minute)
+    runs = (hot.select("server", F.explode(F.sequence(F.col("pos"), F.col("pos") + consecutive - 1))
+                       .alias("pos"))
+            .groupBy("server", "pos").agg(F.count(F.lit(1)).alias("_run")))
+    return (positioned.join(runs, ["server", "pos"], "inner")
+            .filter(F.col("_run") == consecutive)
+            .select("server", "scraped_at", "slow_per_minute"))
+
+
+def slow_query_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slow_query_alerts(read_table(spark, tables_dir, "global_status"))

@@ -119,3 +119,14 @@ def test_incident_triage_collects_the_five_steps_of_one_capture(spark, sf001):
     assert counts.get(4, 0) == at_capture(workload.recent_statements(t["statements"]))
     assert 0 < counts.get(5, 0) <= 20
     assert report.filter(report.server != server).count() == 0
+
+
+def test_slow_query_alerts_need_consecutive_fast_increments(spark):
+    # Made-up counter readings one minute apart: increments 5, 5, 0, 5, 5, 5 slow queries.
+    readings = [0, 5, 10, 10, 15, 20, 25]
+    rows = [("s", datetime(2026, 12, 1, 0, i), "Slow_queries", str(v)) for i, v in enumerate(readings)]
+    status = spark.createDataFrame(rows, "server string, scraped_at timestamp_ntz, "
+                                         "variable_name string, variable_value string")
+    got = [r.scraped_at.minute for r in
+           monitoring.slow_query_alerts(status, per_minute=1.0, consecutive=3).orderBy("scraped_at").collect()]
+    assert got == [6]
