@@ -346,11 +346,15 @@ def export_rerun_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the configured days and return the exported rows as staged (exact types,
+    nulls kept), read back from the day-partitioned staging table."""
     run_dir = new_run_dir(spark, "export-backfill")
     source = read_table(spark, tables_dir, "sales_contract")
+    staging = f"{run_dir}/staging"
     export_backfill(source, "sales_contract", "created_at", BACKFILL_FIRST, BACKFILL_LAST,
-                    f"{run_dir}/out")
-    return backfill_rows(source, "created_at", BACKFILL_FIRST, BACKFILL_LAST)
+                    f"{run_dir}/out", staging=staging)
+    staged = spark.read.parquet(staging)
+    return staged.select(F.col("day").cast("date"), *source.columns)
 
 
 def export_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
