@@ -211,3 +211,21 @@ def test_rerun_with_nothing_new(spark):
     assert files and all(f == "﻿id,v\n".encode() for f in files)
     entry, rows = export.export_increment_rerunnable(df, "t", "id", RUN, base, store)
     assert entry["state"] == "committed" and store.last_id("t") == 5
+
+
+def test_one_backfill_day_reruns_alone(spark):
+    rows = [(i, datetime(2026, 12, 1 + i % 3, 6 + i % 10)) for i in range(30)]
+    df = spark.createDataFrame(rows, "id bigint, created_at timestamp_ntz")
+    base = _dir()
+    paths = export.export_backfill(df, "t", "created_at", date(2026, 12, 2), date(2026, 12, 4), base)
+    before = {d: (_csv_bytes(p), sorted(os.path.getmtime(f) for f in glob.glob(f"{p}/part-*")))
+              for d, p in paths.items()}
+    again = export.export_day(df, "t", "created_at", date(2026, 12, 3), base)
+    assert again == paths[date(2026, 12, 3)]
+    def data_lines(files):
+        return sorted(line for f in files for line in f.split(b"\n")[1:] if line)
+
+    for d, p in paths.items():
+        assert data_lines(_csv_bytes(p)) == data_lines(before[d][0])  # same rows
+        if d != date(2026, 12, 3):  # other days untouched
+            assert sorted(os.path.getmtime(f) for f in glob.glob(f"{p}/part-*")) == before[d][1]
