@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbcourier.llm import shingles as sh
@@ -32,6 +32,7 @@ PERCENT = 80
 BANDS, ROWS = 40, 4
 BITS = 2048
 TILE = 256
+BROADCAST_ROWS = 1_000_000  # of 24 bytes
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -100,38 +101,42 @@ def _compare_tile(table: pa.Table, percent: int) -> pa.Table:
                      "b": pa.array([f[1] for f in found], pa.binary())})
 
 
-def _tile_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links found among ``members`` (key, root, n, hashes), tile by tile."""
+def _tile_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components among ``members`` (key, class, root, n), found tile by tile."""
+    # Keys that bring the same classes together would only repeat each other's comparisons.
+    same = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("class")), F.bit_xor(F.xxhash64(F.lit(1), "class"))]
+    keys = members.groupBy("key").agg(*[c.alias(f"c{i}") for i, c in enumerate(same)]) \
+        .groupBy("c0", "c1", "c2").agg(F.min("key").alias("key")).select("key")
     # Two sets can only be similar if their sizes are within the ratio, so they are in the
     # same or in neighbouring bands. The slightly wider band absorbs rounding.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent * 1.001))
-    members = members.withColumn("band", band).withColumn("salt", F.xxhash64("class"))
-    sizes = members.groupBy("key", "band").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
-    # The number of parts of a tile is that of its own band or of the smaller one below it.
-    members = members.join(sizes, ["key", "band"])
-    below = sizes.select("key", (F.col("band") + 1).alias("band"), F.col("parts").alias("parts_below"))
-    above = sizes.select("key", (F.col("band") - 1).alias("band"), F.col("parts").alias("parts_above"))
-    mine = F.pmod("salt", F.col("parts"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    base = members.withColumn("mine", mine)
-    columns = ["key", "tile_band", "kind", "low", "high", "part", "inner", "root", "hashes"]
-    own = base.withColumn("other", every("parts")).select(
-        "key", F.col("band").alias("tile_band"), F.lit("own").alias("kind"),
-        F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
-        F.when(F.col("mine") <= F.col("other"), 0).otherwise(1).alias("part"),
-        (F.col("mine") == F.col("other")).alias("inner"), "root", "hashes")
-    upper = base.join(below, ["key", "band"]).withColumn("other", every("parts_below")).select(
-        "key", F.col("band").alias("tile_band"), F.lit("next").alias("kind"), F.col("mine").alias("low"),
-        F.col("other").alias("high"), F.lit(0).alias("part"), F.lit(False).alias("inner"), "root", "hashes")
-    lower = base.join(above, ["key", "band"]).withColumn("other", every("parts_above")).select(
-        "key", (F.col("band") + 1).alias("tile_band"), F.lit("next").alias("kind"), F.col("other").alias("low"),
-        F.col("mine").alias("high"), F.lit(1).alias("part"), F.lit(False).alias("inner"), "root", "hashes")
-    tiles = own.select(columns).union(upper.select(columns)).union(lower.select(columns))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, percent)
-
-    return tiles.groupBy("key", "tile_band", "kind", "low", "high").applyInArrow(compare, "a binary, b binary")
+    members = stored(members.join(keys, "key", "left_semi").select("key", "class", "root", band.alias("band")), "tiled")
+    parts = members.groupBy("key", "band").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
+    salted = members.join(parts, ["key", "band"]).withColumn("mine", F.pmod(F.xxhash64("class"), F.col("parts")))
+
+    def rows(frame: DataFrame, others: str, tile_band: Column, kind: str, low: Column, high: Column,
+             part: Column, inner: Column) -> DataFrame:
+        # A member meets every part of its own band, or of the neighbouring one.
+        return frame.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(others) - 1))).select(
+            "key", tile_band.alias("tile_band"), F.lit(kind).alias("kind"), low.alias("low"), high.alias("high"),
+            part.alias("part"), inner.alias("inner"), "class", "root")
+
+    mine, other, own = F.col("mine"), F.col("other"), F.col("band")
+    neighbour = lambda step, name: parts.select("key", (F.col("band") + step).alias("band"), F.col("parts").alias(name))
+    tiles = rows(salted, "parts", own, "own", F.least(mine, other), F.greatest(mine, other),
+                 F.when(mine <= other, 0).otherwise(1), mine == other)
+    tiles = tiles.union(rows(salted.join(neighbour(1, "below"), ["key", "band"]), "below", own, "next", mine, other,
+                             F.lit(0), F.lit(False)))
+    tiles = tiles.union(rows(salted.join(neighbour(-1, "above"), ["key", "band"]), "above", own + 1, "next", other, mine,
+                             F.lit(1), F.lit(False)))
+    tile = ["key", "tile_band", "kind", "low", "high"]
+    # Only tiles that hold more than one component are worth fetching the sets for.
+    mixed = tiles.groupBy(tile).agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select(tile)
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare_tile(table, percent)
+
+    return tiles.join(mixed, tile, "left_semi").join(sets, "class").groupBy(tile).applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = sh.WIDTH,
@@ -152,7 +157,9 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
     keyed = classes.select(F.explode("keys").alias("key"), "class")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
     members = stored(keyed.join(shared, "key", "left_semi"), "members")
-    wanted = members.select("class").distinct().join(classes.select("class", "id"), "class")
+    wanted = stored(members.select("class").distinct().join(classes.select("class", "id"), "class"), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:  # then the texts need not be shuffled
+        wanted = F.broadcast(wanted)
     texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["id"])).select("class", "text")
     sets = stored(texts.mapInArrow(functools.partial(_sets, width=width), "class binary, hashes binary")
                   .dropDuplicates(["class"]), "shingle-sets")
@@ -167,9 +174,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
         .select("key", "class", F.coalesce("root", "class").alias("root"))
     split = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
         .where("low != high").select("key")
-    open_members = labelled.join(split, "key", "left_semi").join(sets, "class") \
-        .withColumn("n", (F.octet_length("hashes") / 8).cast("long"))
-    more = stored(_tile_links(open_members, percent).distinct(), "tile-links")
+    open_members = labelled.join(split, "key", "left_semi").join(classes.select("class", "n"), "class")
+    more = stored(_tile_links(open_members, sets, percent).distinct(), "tile-links")
     final = connected_components(links.union(more))
 
     named = classes.join(final, classes["class"] == final["node"], "left") \
