@@ -3,8 +3,9 @@
 1. Texts with the same shingle set become one class, so copies cost one row each.
 2. MinHash band keys bring similar classes together. Two classes at exactly the threshold
    share none of the 40 keys with probability 7e-10, more similar ones with less.
-3. Every class is first compared with the least class it shares a key with. In most groups
-   of copies these few comparisons already connect everything.
+3. Every class is first compared with the least class it shares a key with, then, if still
+   needed, with the first and last class of each of its keys. In most groups of copies these few
+   comparisons already connect everything.
 4. Keys whose classes are still in several components are compared in tiles. A tile holds
    classes of neighbouring size bands, as sets of very different sizes cannot be similar. Bit
    counts of hashed bitmaps bound the overlap from above; only pairs that pass are intersected
@@ -15,7 +16,6 @@
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +31,7 @@ from dbcourier.sources.tables import read_table
 PERCENT = 80
 BANDS, ROWS = 40, 4
 BITS = 2048
-TILE = 256
+TILE_SHINGLES, TILE_SETS = 2_000_000, 4096  # bounds on one side of a tile
 BROADCAST_ROWS = 1_000_000  # of 24 bytes
 
 
@@ -107,11 +107,12 @@ def _tile_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     same = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("class")), F.bit_xor(F.xxhash64(F.lit(1), "class"))]
     keys = members.groupBy("key").agg(*[c.alias(f"c{i}") for i, c in enumerate(same)]) \
         .groupBy("c0", "c1", "c2").agg(F.min("key").alias("key")).select("key")
-    # Two sets can only be similar if their sizes are within the ratio, so they are in the
-    # same or in neighbouring bands. The slightly wider band absorbs rounding.
-    band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent * 1.001))
-    members = stored(members.join(keys, "key", "left_semi").select("key", "class", "root", band.alias("band")), "tiled")
-    parts = members.groupBy("key", "band").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
+    # A size band ends where sizes double. Beyond its own band, a set can only be similar to one
+    # in the next band, and only if both sizes are close enough to the edge between them.
+    band = F.length(F.bin("n")) - 1
+    members = stored(members.join(keys, "key", "left_semi").select("key", "class", "root", "n", band.alias("band")), "tiled")
+    need = F.greatest(F.sum("n") / TILE_SHINGLES, F.count(F.lit(1)) / TILE_SETS)
+    parts = members.groupBy("key", "band").agg(F.ceil(need).alias("parts"))
     salted = members.join(parts, ["key", "band"]).withColumn("mine", F.pmod(F.xxhash64("class"), F.col("parts")))
 
     def rows(frame: DataFrame, others: str, tile_band: Column, kind: str, low: Column, high: Column,
@@ -123,12 +124,14 @@ def _tile_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     mine, other, own = F.col("mine"), F.col("other"), F.col("band")
     neighbour = lambda step, name: parts.select("key", (F.col("band") + step).alias("band"), F.col("parts").alias(name))
+    near_floor = F.col("n") * percent <= 100 * F.pow(F.lit(2), own)
+    near_top = F.col("n") * 100 >= percent * F.pow(F.lit(2), own + 1)
     tiles = rows(salted, "parts", own, "own", F.least(mine, other), F.greatest(mine, other),
                  F.when(mine <= other, 0).otherwise(1), mine == other)
-    tiles = tiles.union(rows(salted.join(neighbour(1, "below"), ["key", "band"]), "below", own, "next", mine, other,
-                             F.lit(0), F.lit(False)))
-    tiles = tiles.union(rows(salted.join(neighbour(-1, "above"), ["key", "band"]), "above", own + 1, "next", other, mine,
-                             F.lit(1), F.lit(False)))
+    tiles = tiles.union(rows(salted.where(near_floor).join(neighbour(1, "below"), ["key", "band"]), "below", own, "next",
+                             mine, other, F.lit(0), F.lit(False)))
+    tiles = tiles.union(rows(salted.where(near_top).join(neighbour(-1, "above"), ["key", "band"]), "above", own + 1, "next",
+                             other, mine, F.lit(1), F.lit(False)))
     tile = ["key", "tile_band", "kind", "low", "high"]
     # Only tiles that hold more than one component are worth fetching the sets for.
     mixed = tiles.groupBy(tile).agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select(tile)
@@ -144,7 +147,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
     """(doc_id, n_shingles, component_id) for every row of ``documents``.
 
     ``component_id`` is the least id reachable over links of at least ``percent`` similarity.
-    A document without words (null, empty or white space) is linked with nothing. Repeated
+    It must be 50 or more. A document without words (null, empty or white space) is linked with nothing. Repeated
     rows are copies; null ids are kept and name a component only if it has no other id.
     """
     docs = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -164,17 +167,19 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
     sets = stored(texts.mapInArrow(functools.partial(_sets, width=width), "class binary, hashes binary")
                   .dropDuplicates(["class"]), "shingle-sets")
 
-    leaders = members.groupBy("key").agg(F.min("class").alias("leader"))
+    leaders = members.groupBy("key").agg(F.min("class").alias("leader"), F.max("class").alias("last"))
     pairs = members.join(leaders, "key").groupBy("class").agg(F.min("leader").alias("leader")) \
         .where("class != leader")
     links = _verified(pairs.toDF("a", "b"), sets, percent)
-    roots = connected_components(links)
 
-    labelled = members.join(roots, members["class"] == roots["node"], "left") \
-        .select("key", "class", F.coalesce("root", "class").alias("root"))
-    split = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low != high").select("key")
-    open_members = labelled.join(split, "key", "left_semi").join(classes.select("class", "n"), "class")
+    # Classes that their least neighbour did not connect try the first and last class of each key.
+    labelled = _open_members(members, connected_components(links))
+    ends = leaders.select("key", F.explode(F.array("leader", "last")).alias("end"))
+    ends = ends.join(labelled.select("key", F.col("class").alias("end"), F.col("root").alias("end_root")), ["key", "end"])
+    pairs = labelled.join(ends, "key").where("root != end_root").select(F.col("class").alias("a"), F.col("end").alias("b"))
+    links = links.union(_verified(pairs.distinct(), sets, percent))
+
+    open_members = _open_members(members, connected_components(links)).join(classes.select("class", "n"), "class")
     more = stored(_tile_links(open_members, sets, percent).distinct(), "tile-links")
     final = connected_components(links.union(more))
 
@@ -187,6 +192,15 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
                       F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, class, root) of the keys whose classes are in several components."""
+    labelled = members.join(roots, members["class"] == roots["node"], "left") \
+        .select("key", "class", F.coalesce("root", "class").alias("root"))
+    split = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low != high").select("key")
+    return stored(labelled.join(split, "key", "left_semi"), "open-members")
+
+
 def sketch_schema(docs: DataFrame) -> str:
     return f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, class binary, keys array<long>"
 
