@@ -13,9 +13,10 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dbcourier.llm.staging import sample_by
 from dbcourier.sources.tables import read_table
 
 SAMPLE = 1000  # labelled texts per language that the trees are built from
@@ -108,18 +109,14 @@ class ContextTrees:
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str = "lang") -> ContextTrees:
-    """Context trees from at most ``sample`` texts per language, chosen by a hash of the text.
+    """Context trees from about ``sample`` texts per language, chosen by a hash of the text.
 
     Null labels and null texts teach nothing. What reaches the driver are counts of the sample.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()) \
         .select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    # The rank needs a hash only, so whole texts are read again just for the chosen rows.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = known.select("lang", F.xxhash64("text").alias("h")).distinct() \
-        .withColumn("rank", rank).where(F.col("rank") <= sample).select("lang", "h")
-    texts = known.withColumn("h", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "h"]).select("lang", "text")
-    languages = sorted(row[0] for row in chosen.select("lang").distinct().toLocalIterator())
+    texts = sample_by(known, F.col("lang"), F.col("text"), sample)
+    languages = sorted(row[0] for row in texts.select("lang").distinct().toLocalIterator())
     counts = texts.mapInArrow(functools.partial(_grams, languages=languages), "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     place = {name: i for i, name in enumerate(languages)}

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dbcourier.llm.staging import sample_by
 from dbcourier.sources.tables import read_table
 
 SAMPLE = 10_000  # labelled and as many unlabelled documents that the classifiers learn from
@@ -123,15 +124,13 @@ def _featured(batches):
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CoTrained:
-    """Co-train on at most ``sample`` labelled and ``sample`` unlabelled documents.
+    """Co-train on about ``sample`` labelled and ``sample`` unlabelled documents.
 
     They are chosen by a hash of the id; the driver receives their features, not their texts.
     """
     ids = documents.select("doc_id").where("doc_id is not null").join(
         labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    chosen = functools.reduce(DataFrame.union, [ids.where(side).orderBy(order, "doc_id").limit(sample)
-                           for side in ("label is not null", "label is null")])
+    chosen = sample_by(ids, F.col("label").isNull(), F.col("doc_id"), sample)
     rows = documents.join(F.broadcast(chosen), "doc_id").select("label", "text", *METADATA) \
         .mapInArrow(_featured, "label double, texts array<double>, metadata array<double>").toArrow()
     if not rows.num_rows:

@@ -1,8 +1,9 @@
-"""Intermediate tables in the shared work folder, and column names that cannot clash."""
+"""Intermediate tables in the shared work folder, bounded samples, and free column names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dbcourier.session import new_run_dir
 
@@ -24,3 +25,16 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def sample_by(rows: DataFrame, group: Column, key: Column, size: int) -> DataFrame:
+    """About ``size`` rows of each group (all, if fewer), chosen by a hash of ``key``.
+
+    The groups are counted first and a share of the hash range is kept, so no task ever
+    gathers or sorts a group. There must be few groups.
+    """
+    counts = rows.groupBy(group.alias("g")).count().where("g is not null").collect()
+    share = F.lit(0.0)
+    for row in counts:
+        share = F.when(group == F.lit(row["g"]), min(1.0, size / row["count"])).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(2 ** 30)) < share * 2 ** 30)

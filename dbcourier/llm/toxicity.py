@@ -16,10 +16,11 @@ from collections import defaultdict
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbcourier.llm.language import held_out
+from dbcourier.llm.staging import sample_by
 from dbcourier.sources.tables import read_table
 
 SAMPLE = 3000  # labelled texts of either class that the lexicon is learned from
@@ -161,13 +162,12 @@ def _fit(toxic: list[tuple[float, float]], clean: list[tuple[float, float]]) ->
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
-    """A lexicon from at most ``sample`` labelled documents of either class.
+    """A lexicon from about ``sample`` labelled documents of either class.
 
     The sample is chosen by a hash of the id. Null labels, ids and texts teach nothing.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic") \
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample).select("doc_id", "toxic")
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    chosen = sample_by(known, F.col("toxic"), F.col("doc_id"), sample)
     texts: dict[int, list[str]] = {0: [], 1: []}
     rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     for toxic, text in rows.select("toxic", "text").distinct().toLocalIterator():
