@@ -26,6 +26,7 @@ from dbcourier.sources.tables import read_table
 SAMPLE = 3000  # labelled texts of either class that the lexicon is learned from
 PLACES = 5  # different preceding words that a term must follow in toxic texts
 STEMS = range(4, 9)  # lengths of the word beginnings that can become terms
+COUNTERS = 1 << 22
 MIN_SHARE = 0.01  # share of the toxic texts that hold a term, at least
 MAX_CLEAN = 0.05  # clean texts with a term for each toxic text with it, at most
 
@@ -100,23 +101,27 @@ def build_lexicon(toxic: list[str], clean: list[str]) -> Lexicon:
     A term counts by the different words it follows, so copies of one text do not make its
     words toxic. Without texts of either class no term is learned.
     """
-    toxic_words, clean_words = ([fold(t).split() for t in texts] for texts in (toxic, clean))
+    toxic_folded, clean_folded = ([fold(t) for t in texts] for texts in (toxic, clean))
+    # A table of counters by hash finds the few terms that are frequent enough to look at.
+    often = max(PLACES, MIN_SHARE * len(toxic))
+    counters = np.zeros(COUNTERS, np.uint32)
+    for text in toxic_folded:
+        counters[list({hash(term) % COUNTERS for term, _ in _terms(text.split())})] += 1
     places: dict[str, set[str]] = defaultdict(set)
-    for words in toxic_words:
-        for term, before in _terms(words):
-            if len(places[term]) < 50:
+    for text in toxic_folded:
+        for term, before in _terms(text.split()):
+            if counters[hash(term) % COUNTERS] >= often and len(places[term]) < PLACES:
                 places[term].add(before)
     candidates = {t for t, p in places.items() if len(p) >= PLACES}
-    del places
 
-    def document_counts(texts: list[list[str]]) -> dict[str, int]:
+    def document_counts(texts: list[str]) -> dict[str, int]:
         counts: dict[str, int] = defaultdict(int)
-        for words in texts:
-            for term in {t for t, _ in _terms(words)} & candidates:
+        for text in texts:
+            for term in {t for t, _ in _terms(text.split())} & candidates:
                 counts[term] += 1
         return counts
 
-    bad, good = document_counts(toxic_words), document_counts(clean_words)
+    bad, good = document_counts(toxic_folded), document_counts(clean_folded)
     scale = max(1, len(toxic)) / max(1, len(clean))
     terms = {t for t in candidates if good[t] * scale <= MAX_CLEAN * bad[t] and bad[t] >= MIN_SHARE * len(toxic)} if clean else set()
     # Of a beginning and its continuations, the longest that covers nearly the same texts is kept.
@@ -131,8 +136,8 @@ def build_lexicon(toxic: list[str], clean: list[str]) -> Lexicon:
 
     # A phrase that only clean texts use, and more than once, excuses the term in it.
     phrases: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for side, texts in enumerate((toxic_words, clean_words)):
-        for words in texts:
+    for side, texts in enumerate((toxic_folded, clean_folded)):
+        for words in map(str.split, texts):
             for i, word in enumerate(words):
                 term = next((t for t in (f" {word} ", *(f" {word[:n]}" for n in STEMS)) if t in weights), None)
                 if term and i + 1 < len(words):
