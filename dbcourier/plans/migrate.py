@@ -142,8 +142,9 @@ def reconcile(catalog: DataFrame, read: TableReader, schema: str,
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows")).select(
             F.lit(t).alias("table_name"), "source_rows", F.lit(len(cols)).cast("int").alias("columns"),
             F.ceil(F.col("source_rows") / F.lit(batch_size)).cast("bigint").alias("statements")))
-    out = parts[0]
-    for p in parts[1:]:
+    out = catalog.sparkSession.createDataFrame(
+        [], "table_name string, source_rows bigint, columns int, statements bigint")
+    for p in parts:
         out = out.unionByName(p)
     if script is None:
         return out
@@ -259,7 +260,7 @@ def value_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = value_lines(df, t, cols)
         parts.append(lines.select(F.lit(t).alias("table_name"),
                                   as_text(F.col("_key"), key_type).alias("row_key"), "line"))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "table_name string, row_key string, line string")
+    for p in parts:
         out = out.unionByName(p)
     return out

@@ -167,3 +167,24 @@ def slow_query_alerts(status: DataFrame, per_minute: float = 0.03, consecutive:
 
 def slow_query_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slow_query_alerts(read_table(spark, tables_dir, "global_status"))
+
+
+def replication_lag(status: DataFrame) -> DataFrame:
+    """Per replica, source and scrape: seconds behind the source and the change since the
+    series' previous scrape. Unknown lag stays null and makes the change null.
+
+    Series are numbered by position, so a long series is never one task.
+    """
+    series = ["server", "source_server"]
+    rows = series_positions(status.distinct(), series, "scraped_at")
+    earlier = rows.select(*series, (F.col("pos") + 1).alias("pos"), F.col("scraped_at").alias("prev_scraped_at"),
+                          F.col("seconds_behind_source").alias("_before"))
+    return rows.join(earlier, [*series, "pos"], "left").select(
+        *series, "scraped_at", "prev_scraped_at", F.col("seconds_behind_source").cast("bigint").alias("seconds_behind"),
+        (F.col("seconds_behind_source") - F.col("_before")).cast("bigint").alias("change_seconds"),
+        "io_state", "sql_state")
+
+
+def replication_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replication lag and its trend at every scrape, for both directions of each pair."""
+    return replication_lag(read_table(spark, tables_dir, "replica_status"))

@@ -21,4 +21,4 @@ SELECT b.server, b.digest, CAST(b.week AS TIMESTAMP) AS week, CAST(b.calls AS BI
        CAST(CAST(sign(b.t) * ((abs(b.t) * 2 + b.calls * 1000000) // (2 * b.calls * 1000000)) AS DECIMAL(38,0)) * 0.000001::DECIMAL(7,6) AS DECIMAL(38,6)) AS mean_sec,
        CAST(CAST(sign(p.t) * ((abs(p.t) * 2 + p.calls * 1000000) // (2 * p.calls * 1000000)) AS DECIMAL(38,0)) * 0.000001::DECIMAL(7,6) AS DECIMAL(38,6)) AS prev_mean_sec
 FROM b JOIN b p ON p.server = b.server AND p.digest IS NOT DISTINCT FROM b.digest AND p.week + INTERVAL 7 DAY = b.week
-WHERE b.t * p.calls >= 2 * p.t * b.calls
+WHERE b.t * p.calls >= 2 * p.t * b.calls AND p.t > 0

@@ -273,6 +273,27 @@ def frag_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fragmentation_summary(classify(_stats(spark, tables_dir)))
 
 
+def verdict_changes(stats: DataFrame, schema: str = "app") -> DataFrame:
+    """Measurements at which a base table's verdict differs from its previous one.
+
+    Each measurement is compared with the latest earlier one of the same server and table,
+    even if the table was missing in between. A first measurement gives no row.
+    """
+    seen = base_tables(stats, schema).select(
+        "server", "table_name", "measured_at",
+        verdict(size_bytes(), F.col("data_free")).alias("verdict")).distinct()
+    w = Window.partitionBy("server", "table_name").orderBy("measured_at")
+    return seen.withColumn("prev_measured_at", F.lag("measured_at").over(w)) \
+        .withColumn("prev_verdict", F.lag("verdict").over(w)) \
+        .filter(F.col("prev_verdict") != F.col("verdict")) \
+        .select("server", "table_name", "measured_at", "prev_measured_at", "prev_verdict", "verdict")
+
+
+def frag_verdict_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables whose maintenance verdict changed between measurements."""
+    return verdict_changes(read_table(spark, tables_dir, "table_stats"))
+
+
 def frag_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fragmentation_trend(_stats(spark, tables_dir))
 

@@ -272,7 +272,7 @@ def incident_triage(statements: DataFrame, threads: DataFrame, waits: DataFrame,
     st, th = statements.filter(at), threads.filter(at)
     run = running_statements(st, th)
     steps = [_triage_rows(
-        run, 1, "running_statements", [F.desc_nulls_last("processlist_time"), "thread_id"],
+        run, 1, "running_statements", [F.desc_nulls_last("processlist_time"), "thread_id", "event_id"],
         thread_id=F.col("thread_id"), event_id=F.col("event_id"),
         processlist_id=F.col("processlist_id"), processlist_user=F.col("processlist_user"),
         seconds=F.col("wait_sec").cast("decimal(38,6)"), detail=F.col("sql_text"))]
@@ -287,7 +287,7 @@ def incident_triage(statements: DataFrame, threads: DataFrame, waits: DataFrame,
     steps.append(_triage_rows(
         lo, 3, "metadata_locks", [F.asc_nulls_first("object_schema"),
                                   F.asc_nulls_first("object_name"), "lock_status",
-                                  "owner_thread_id"],
+                                  "owner_thread_id", "lock_type", "lock_duration"],
         thread_id=F.col("owner_thread_id"), processlist_id=F.col("processlist_id"),
         processlist_user=F.col("processlist_user"),
         object=F.concat_ws(".", "object_schema", "object_name"),
@@ -413,7 +413,8 @@ def digest_regressions(snapshots: DataFrame, min_calls: int = 10, factor: int =
     grew = (F.col("time") * F.col("prev_calls").cast("decimal(38,0)")
             >= F.col("prev_time") * F.col("calls").cast("decimal(38,0)") * factor)
     picos = F.lit(PICOS_PER_SECOND)
-    return j.filter(grew).select(
+    # A week without any measured time has no mean to compare with.
+    return j.filter(grew & (F.col("prev_time") > 0)).select(
         "server", "digest", "week", "calls", "prev_calls",
         round_ratio(F.col("time"), F.col("calls").cast("decimal(38,0)") * picos, 6, 38).alias("mean_sec"),
         round_ratio(F.col("prev_time"), F.col("prev_calls").cast("decimal(38,0)") * picos, 6, 38)

@@ -94,9 +94,11 @@ def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint
     columns = stream.columns
     # Copies of a row may land in different micro-batches. The state store remembers each
     # exported row by its key and two independent 64- and 32-bit hashes of the whole row,
-    # so state stays small however wide the rows are.
+    # so state stays small however wide the rows are. The hashes skip nulls, so they also
+    # cover which columns are null.
+    parts = [*columns, *[F.col(c).isNull() for c in columns]]
     fresh = (stream.filter(F.col(key) > F.lit(low))
-             .withColumn("_h1", F.xxhash64(*columns)).withColumn("_h2", F.hash(*columns))
+             .withColumn("_h1", F.xxhash64(*parts)).withColumn("_h2", F.hash(*parts))
              .dropDuplicates([key, "_h1", "_h2"]).drop("_h1", "_h2"))
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
