@@ -287,7 +287,7 @@ def incident_triage(statements: DataFrame, threads: DataFrame, waits: DataFrame,
     steps.append(_triage_rows(
         lo, 3, "metadata_locks", [F.asc_nulls_first("object_schema"),
                                   F.asc_nulls_first("object_name"), "lock_status",
-                                  "owner_thread_id", "lock_type", "lock_duration"],
+                                  "owner_thread_id", "lock_type"],
         thread_id=F.col("owner_thread_id"), processlist_id=F.col("processlist_id"),
         processlist_user=F.col("processlist_user"),
         object=F.concat_ws(".", "object_schema", "object_name"),
