@@ -19,25 +19,29 @@ from dbcourier.session import shared_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no") -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no",
+                range_by: list[Column | str] | None = None) -> DataFrame:
     """Add ``name``: 1-based position of each row in the global ``order``.
 
     ``order`` should be a total order (add tie breakers), or equal rows are numbered in
-    an arbitrary but fixed order.
+    an arbitrary but fixed order. ``range_by`` splits the rows into partitions; it defaults
+    to ``order`` and must never decrease along it, such as a prefix of a long text. Spark
+    samples its values for the partition bounds, so it should be narrow.
     """
-    shared_dir(df.sparkSession)
-    staged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    spark = df.sparkSession
+    shared_dir(spark)
+    staged = (df.repartitionByRange(*(range_by or order)).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    counts = {int(r[0]): int(r[1]) for r in
-              staged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect()}
-    n_parts = (max(counts) + 1) if counts else 1
-    offsets = [0] + list(accumulate(counts.get(p, 0) for p in range(n_parts)))[:-1]
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                          (part + 1).cast("int"))
+              .checkpoint(eager=True)
+              .withColumn("_part", F.shiftright("_mid", _ROW_BITS)))
+    counts = sorted(staged.groupBy("_part").count().collect())
+    before = [0, *accumulate(n for _, n in counts)]
+    offsets = spark.createDataFrame([(p, n) for (p, _), n in zip(counts, before)],
+                                    "_part bigint, _offset bigint")
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return staged.withColumn(name, offset + local + 1).drop("_mid")
+    # One small row for each partition, so the broadcast does not grow with the rows.
+    return (staged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + local + 1).drop("_mid", "_part", "_offset"))
 
 
 def batch_of(row_no: Column, batch_size: int) -> Column:

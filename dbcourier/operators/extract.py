@@ -1,13 +1,14 @@
 """Extraction strategies: which rows of a source table one export run takes.
 
-Every strategy is filter, whole-row ``DISTINCT`` on raw values, then (except the full
-snapshot) a sort on the strategy's column. Cleansing comes last, so rows that only become
+Every strategy is a filter and a whole-row ``DISTINCT`` on raw values. Files are sorted on
+the strategy's column (``in_file_order``). Cleansing comes last, so rows that only become
 equal after cleansing are all kept, and filters see raw values.
 
 Scale notes: the filter is a literal comparison, so it reaches the Parquet or JDBC scan.
 ``DISTINCT`` is a hash aggregate with a map-side partial step, so copies of one row are
-merged before the shuffle. The sort range-partitions on the strategy column followed by
-every other orderable column, so a single hot key value still spreads over partitions.
+merged before the shuffle. The sort range-partitions on the strategy column and a 64-bit
+hash of the row: a hot key value still spreads over partitions, and the bounds that Spark
+samples stay small however wide the rows are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dbcourier.functions.cleanse import normalize_nulls
+from dbcourier.operators.watermark import numeric_key
 
 FULL = "full"
 YEAR = "year"
@@ -71,15 +72,21 @@ def dedup(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _orderable(df: DataFrame, first: str) -> list[Column]:
-    rest = [df[f.name] for f in df.schema.fields if f.name != first
-            and not isinstance(f.dataType, (T.MapType, T.VariantType))]
-    return [df[first]] + rest
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of a row, to spread and order rows that tie on a sort key."""
+    return F.xxhash64(*[df[f.name] for f in df.schema.fields
+                        if not isinstance(f.dataType, (T.MapType, T.VariantType))])
 
 
-def sorted_by(df: DataFrame, col: str) -> DataFrame:
-    """Globally ascending on ``col``; remaining columns break ties so hot values split."""
-    return df.orderBy(*_orderable(df, col))
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row. Each value goes in with its length and each null with a mark of its
+    own, so rows that differ only in which column is null differ in their digest."""
+    def part(field: T.StructField) -> Column:
+        value = df[field.name]
+        text = F.hex(value) if isinstance(field.dataType, T.BinaryType) else value.cast("string")
+        return F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-"))
+
+    return F.sha2(F.concat_ws(",", *[part(f) for f in df.schema.fields]), 256)
 
 
 def year_filter(col: Column, year: int, rule: str) -> Column:
@@ -91,53 +98,52 @@ def year_filter(col: Column, year: int, rule: str) -> Column:
     raise ValueError(f"unknown year rule: {rule}")
 
 
-def full_snapshot(df: DataFrame) -> DataFrame:
-    """Every distinct row."""
-    return dedup(df)
-
-
 def year_snapshot(df: DataFrame, col: str, year: int, rule: str) -> DataFrame:
-    """Distinct rows of one year, ascending on the year column."""
-    return sorted_by(dedup(df.filter(year_filter(F.col(col), year, rule))), col)
+    """Distinct rows of one year."""
+    return dedup(df.filter(year_filter(F.col(col), year, rule)))
 
 
 def recent_rows(df: DataFrame, col: str, as_of: datetime,
-                lookback: timedelta = timedelta(days=1), bounded: bool = False) -> DataFrame:
-    """Distinct rows with ``col >= as_of - lookback`` (and ``< as_of`` when bounded),
-    ascending on ``col``. ``as_of`` is on the same wall clock as ``col``."""
-    cond = F.col(col) >= F.lit(as_of - lookback)
-    if bounded:
-        cond = cond & (F.col(col) < F.lit(as_of))
-    return sorted_by(dedup(df.filter(cond)), col)
+                lookback: timedelta = timedelta(days=1)) -> DataFrame:
+    """Distinct rows with ``col >= as_of - lookback``. ``as_of`` is on the same wall clock
+    as ``col``; there is no upper bound."""
+    return dedup(df.filter(F.col(col) >= F.lit(as_of - lookback)))
 
 
 def window_rows(df: DataFrame, col: str, start: datetime, end: datetime) -> DataFrame:
-    """Distinct rows with ``start <= col < end``, unsorted."""
+    """Distinct rows with ``start <= col < end``."""
     return dedup(df.filter((F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))))
 
 
 def id_increment(df: DataFrame, key: str, last_id: int, high: int | None = None) -> DataFrame:
-    """Distinct rows whose key is strictly above ``last_id`` (and at most ``high``),
-    ascending on the key."""
+    """Distinct rows whose key is strictly above ``last_id`` (and at most ``high``)."""
     cond = F.col(key) > F.lit(last_id)
     if high is not None:
-        cond = cond & (F.col(key) <= F.lit(high))
-    return sorted_by(dedup(df.filter(cond)), key)
+        whole = isinstance(df.schema[key].dataType, T.IntegralType)
+        cond = cond & ((F.col(key) if whole else numeric_key(F.col(key))) <= F.lit(high))
+    return dedup(df.filter(cond))
 
 
 def extract(df: DataFrame, spec: TableSpec, run_year: int | None = None,
-            as_of: datetime | None = None, last_id: int = 0) -> DataFrame:
-    """The raw rows ``spec`` exports (before cleansing)."""
+            as_of: datetime | None = None, last_id: int = 0,
+            high: int | None = None) -> DataFrame:
+    """The distinct raw rows ``spec`` exports (before cleansing), in no order."""
     s = spec.strategy
     if s == FULL:
-        return full_snapshot(df)
+        return dedup(df)
     if s == YEAR:
         rule, col = spec.year_rule
         return year_snapshot(df, col, run_year, rule)
     if s == RECENT:
         return recent_rows(df, spec.recent_col, as_of)
-    return id_increment(df, spec.key, last_id)
+    return id_increment(df, spec.key, last_id, high)
 
 
-def cleansed(df: DataFrame) -> DataFrame:
-    return normalize_nulls(df)
+def in_file_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` ascending on the strategy's column. A full snapshot has no order, and the
+    rows of an integer year are all equal in it."""
+    s = spec.strategy
+    if s == FULL or (s == YEAR and spec.year_rule[0] == YEAR_EQ):
+        return rows
+    col = {YEAR: spec.year_rule and spec.year_rule[1], RECENT: spec.recent_col, KEY: spec.key}[s]
+    return rows.orderBy(F.col(col), row_hash(rows))

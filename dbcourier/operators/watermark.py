@@ -9,6 +9,8 @@ crashed publish is invisible. One writer per store is assumed.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,26 +86,12 @@ def last_ids(control: DataFrame, tables: DataFrame, initial: int = 0) -> DataFra
                     .alias("last_id")))
 
 
-def last_id(control: DataFrame, table: str, initial: int = 0) -> int:
-    """The watermark of one table as a Python value, for use as a pushed-down literal.
-
-    At most one control row is fetched to the driver.
-    """
-    rows = control.filter(F.col("table_name") == table).select("last_id").limit(1).collect()
-    return int(rows[0][0]) if rows and rows[0][0] is not None else initial
-
-
 def numeric_key(c: Column) -> Column:
     """A key as a 64-bit number: integers as they are, text through a decimal (so
     ``12.7`` counts as 12) and unparsable text as null."""
     return c.try_cast("decimal(38,6)").try_cast("bigint")
 
 
-def next_watermark(df: DataFrame, key: str, current: int) -> Column:
-    """Aggregate: the largest numeric key of ``df``, or ``current`` when there is none."""
-    return F.coalesce(F.max(numeric_key(F.col(key))), F.lit(current))
-
-
 def upsert_watermarks(control: DataFrame, updates: DataFrame) -> DataFrame:
     """Insert or replace each updated table's watermark (replace, not the larger)."""
     new = updates.select("table_name", F.col("last_id").alias("_new"))
@@ -114,12 +102,17 @@ def upsert_watermarks(control: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class ControlStore:
-    """Watermarks of key-incremental exports, with the run ledger beside them."""
+    """Watermarks of key-incremental exports, with the run ledger beside them.
+
+    Tables may be exported by several threads of one process: each update reads and
+    publishes a version under one lock.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.control = VersionedTable(spark, f"{root.rstrip('/')}/control", CONTROL_SCHEMA)
         self.ledger = VersionedTable(spark, f"{root.rstrip('/')}/ledger", LEDGER_SCHEMA)
+        self._lock = threading.Lock()
 
     def seed(self, control: DataFrame) -> None:
         """Publish ``control`` as the first version (for example copied from a database)."""
@@ -138,9 +131,15 @@ class ControlStore:
         """Insert or replace one table's watermark as a new control version. The control
         rows are few (one per table), so the next version is built from the current one's
         rows without a shuffle."""
-        rows = [(r["table_name"], r["last_id"]) for r in self.control.rows()
-                if r["table_name"] != table] + [(table, int(value))]
-        self.control.publish(self.spark.createDataFrame(rows, CONTROL_SCHEMA))
+        with self._lock:
+            rows = [(r["table_name"], r["last_id"]) for r in self.control.rows()
+                    if r["table_name"] != table] + [(table, int(value))]
+            self.control.publish(self.spark.createDataFrame(rows, CONTROL_SCHEMA))
+
+    def raise_last_id(self, table: str, value: int) -> None:
+        """Move one table's watermark up to ``value``; never down."""
+        if value > self.last_id(table):
+            self.set_last_id(table, value)
 
     def ledger_entry(self, table: str, day: str) -> dict | None:
         for r in self.ledger.rows():
@@ -148,9 +147,16 @@ class ControlStore:
                 return r.asDict()
         return None
 
+    def pending_days(self, table: str) -> list[dict]:
+        """Days of ``table`` whose range is recorded but not committed, lowest keys first."""
+        return sorted((r.asDict() for r in self.ledger.rows()
+                       if r["table_name"] == table and r["state"] == PENDING),
+                      key=lambda entry: (entry["low"], entry["day"]))
+
     def record(self, table: str, day: str, low: int, high: int | None, state: str) -> None:
         """Insert or replace the ledger row of ``(table, day)`` (one row per table and day)."""
-        rows = [tuple(r) for r in self.ledger.rows()
-                if not (r["table_name"] == table and r["day"] == day)]
-        rows.append((table, day, low, high, state))
-        self.ledger.publish(self.spark.createDataFrame(rows, LEDGER_SCHEMA))
+        with self._lock:
+            rows = [tuple(r) for r in self.ledger.rows()
+                    if not (r["table_name"] == table and r["day"] == day)]
+            rows.append((table, day, low, high, state))
+            self.ledger.publish(self.spark.createDataFrame(rows, LEDGER_SCHEMA))

@@ -1,20 +1,21 @@
 """Daily table exports: strategies, cleansing, dated CSV folders, watermarks and a manifest.
 
-One export is: spec -> scan -> filter -> distinct -> sort -> cleanse -> observe -> write
--> watermark commit. Only the observed row count and largest key return to the driver.
-The watermark of a key-incremental table moves only after its write has succeeded, and
-never when nothing was exported.
+One export scans its source once: the selected distinct rows are staged with their exact
+types below the shared folder, and both the CSV files and the returned rows come from that
+copy. Only row counts and largest keys return to the driver. Key-incremental tables keep a
+ledger of each day's key range, so a stopped or repeated run yields the files and the
+watermark of one clean run.
 """
 
 from __future__ import annotations
 
 import logging
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbcourier.functions.calendar import (SEOUL, day_prefix, day_window, iso_week_label,
@@ -24,7 +25,7 @@ from dbcourier.operators import extract as ex
 from dbcourier.operators.types import narrow_types
 from dbcourier.operators.watermark import (COMMITTED, PENDING, ControlStore, last_ids,
                                            numeric_key, upsert_watermarks)
-from dbcourier.sinks.csv import daily_path, write_csv, write_daily, write_weekly
+from dbcourier.sinks.csv import daily_path, write_csv, write_weekly
 from dbcourier.sources.tables import read_table
 from dbcourier.session import new_run_dir
 
@@ -46,14 +47,14 @@ class ExportResult:
         return (self.table, self.mode, self.rows, self.location, self.new_last_id)
 
 
-def _observed(df: DataFrame, key: str | None) -> tuple[DataFrame, Observation]:
-    # Observation is the last step before the write: a sort before it would run the
-    # input twice (range sampling) and double the counts.
-    obs = Observation()
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if key:
-        metrics.append(F.max(numeric_key(F.col(key))).alias("max_key"))
-    return df.observe(obs, *metrics), obs
+def _write_rows(raw: DataFrame, spec: ex.TableSpec, path: str) -> DataFrame:
+    """Stage ``raw`` once, write its cleansed CSV to ``path`` and return the cleansed rows
+    as read back from the staged copy."""
+    folder = new_run_dir(raw.sparkSession, f"export-{spec.name}")
+    raw.write.parquet(folder)
+    staged = raw.sparkSession.read.schema(raw.schema).parquet(folder)
+    write_csv(normalize_nulls(ex.in_file_order(staged, spec)), path)
+    return normalize_nulls(staged)
 
 
 def export_table(source: DataFrame, spec: ex.TableSpec, run_at: datetime, base: str,
@@ -63,40 +64,22 @@ def export_table(source: DataFrame, spec: ex.TableSpec, run_at: datetime, base:
     exported (cleansed) rows, unsorted.
 
     ``as_of`` (recent strategy) is a wall-clock time on the table's own clock; it
-    defaults to ``run_at`` in ``tz``.
+    defaults to ``run_at`` in ``tz``. A key-incremental table with a ``store`` may be
+    exported again for the same day (see :func:`export_increment_rerunnable`).
     """
-    strategy = spec.strategy
-    last = store.last_id(spec.name) if (store and strategy == ex.KEY) else 0
-    year = logical_year(run_at, tz)
-    if as_of is None:
-        as_of = local_time(run_at, tz).replace(tzinfo=None)
-    raw = ex.extract(source, spec, run_year=year, as_of=as_of, last_id=last)
-    observed, obs = _observed(normalize_nulls(raw), spec.key if strategy == ex.KEY else None)
-    path = write_daily(observed, base, spec.name, run_at, tz=tz)
-    metrics = obs.get
-    rows = int(metrics["rows"])
+    path = daily_path(base, spec.name, run_at, tz)
     new_last = None
-    if strategy == ex.KEY:
-        new_last = metrics.get("max_key") if rows else last
-        new_last = last if new_last is None else int(new_last)
-        if store is not None and rows > 0:
-            store.set_last_id(spec.name, new_last)
-    exported = normalize_nulls(_unsorted(source, spec, year, as_of, last))
-    return ExportResult(spec.name, spec.mode, rows, path, new_last), exported
-
-
-def _unsorted(source: DataFrame, spec: ex.TableSpec, year: int, as_of: datetime,
-              last: int) -> DataFrame:
-    """The raw rows of an export without its file order (same rows, one shuffle less)."""
-    s = spec.strategy
-    if s == ex.FULL:
-        return ex.dedup(source)
-    if s == ex.YEAR:
-        rule, col = spec.year_rule
-        return ex.dedup(source.filter(ex.year_filter(F.col(col), year, rule)))
-    if s == ex.RECENT:
-        return ex.dedup(source.filter(F.col(spec.recent_col) >= F.lit(as_of - timedelta(days=1))))
-    return ex.dedup(source.filter(F.col(spec.key) > F.lit(last)))
+    if spec.strategy == ex.KEY and store is not None:
+        entry, rows = export_increment_rerunnable(source, spec.name, spec.key, run_at, base,
+                                                  store, tz)
+        new_last = entry["low"] if entry["high"] is None else entry["high"]
+    else:
+        if as_of is None:
+            as_of = local_time(run_at, tz).replace(tzinfo=None)
+        rows = _write_rows(ex.extract(source, spec, logical_year(run_at, tz), as_of), spec, path)
+        if spec.strategy == ex.KEY:
+            new_last = rows.agg(F.max(numeric_key(F.col(spec.key)))).collect()[0][0] or 0
+    return ExportResult(spec.name, spec.mode, rows.count(), path, new_last), rows
 
 
 def export_tables(sources: dict[str, DataFrame], specs: list[ex.TableSpec], run_at: datetime,
@@ -105,28 +88,12 @@ def export_tables(sources: dict[str, DataFrame], specs: list[ex.TableSpec], run_
     """Export every configured table by its own strategy.
 
     Tables run as concurrent Spark jobs; a failing table is reported in its manifest
-    entry (rows and location null) and does not stop the others. Watermark commits are
-    serialised, as the control store has one writer.
+    entry (rows and location null) and does not stop the others. Running the day again
+    exports the failed tables and rewrites the others with the same rows.
     """
-    lock = threading.Lock()
-
-    class _SerialStore:
-        def __init__(self, inner):
-            self.inner = inner
-
-        def last_id(self, table, initial=0):
-            with lock:
-                return self.inner.last_id(table, initial)
-
-        def set_last_id(self, table, value):
-            with lock:
-                self.inner.set_last_id(table, value)
-
-    guarded = _SerialStore(store) if store is not None else None
-
     def run(spec: ex.TableSpec) -> ExportResult:
         try:
-            result, _ = export_table(sources[spec.name], spec, run_at, base, guarded, tz=tz)
+            result, _ = export_table(sources[spec.name], spec, run_at, base, store, tz=tz)
             return result
         except Exception as exc:  # one table's failure is reported, not propagated
             log.exception("export of %s failed", spec.name)
@@ -141,41 +108,54 @@ def manifest(spark: SparkSession, results: list[ExportResult]) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in results], MANIFEST_SCHEMA)
 
 
+def _open_day(source: DataFrame, table: str, key: str, day: str, store: ControlStore) -> dict:
+    """Fix the key range ``(low, high]`` of a new day and record it as pending."""
+    low = store.last_id(table)
+    high = (source.filter(F.col(key) > F.lit(low)).agg(F.max(numeric_key(F.col(key))))
+            .collect()[0][0])
+    store.record(table, day, low, high, PENDING)
+    return store.ledger_entry(table, day)
+
+
 def export_increment_rerunnable(source: DataFrame, table: str, key: str, run_at: datetime,
                                 base: str, store: ControlStore, tz: str = SEOUL,
-                                stop_before_commit: bool = False) -> tuple[dict, DataFrame]:
+                                stop_before_commit: bool = False
+                                ) -> tuple[dict, DataFrame | None]:
     """Key-incremental export that a stopped or repeated run of the day cannot corrupt.
 
     The day's key range ``(low, high]`` is fixed and recorded as pending before any file
     is written. A rerun of a pending day reuses that range; a rerun of a committed day
-    rewrites the files from the same range and leaves the watermark alone. The fixed
-    upper bound also stops parallel reads from chasing rows that land during the run.
-    ``stop_before_commit`` ends the run after the write, as a crash there would.
+    rewrites the files from the same range and leaves the watermark alone. Other days left
+    pending are exported and committed first, so no two days overlap and the watermark
+    never falls. The fixed upper bound also stops parallel reads from chasing rows that
+    land during the run. ``stop_before_commit`` ends the run after the write, as a crash
+    there would.
     """
+    spec = ex.TableSpec(table, key=key)
+
+    def write(entry: dict) -> DataFrame:
+        low, high = entry["low"], entry["high"]
+        # Without a high mark nothing is above the watermark: a header-only file.
+        raw = source.limit(0) if high is None else ex.id_increment(source, key, low, high)
+        return _write_rows(raw, spec, f"{base.rstrip('/')}/{entry['day']}/{table}")
+
+    def commit(entry: dict) -> None:
+        if entry["high"] is not None:
+            store.raise_last_id(table, entry["high"])
+        store.record(table, entry["day"], entry["low"], entry["high"], COMMITTED)
+
     day = day_prefix(run_at, tz)
-    entry = store.ledger_entry(table, day)
-    if entry is None:
-        low = store.last_id(table)
-        high_row = source.filter(F.col(key) > F.lit(low)).agg(F.max(key)).collect()[0][0]
-        high = None if high_row is None else int(high_row)
-        store.record(table, day, low, high, PENDING)
-        entry = {"low": low, "high": high, "state": PENDING}
-    low, high = int(entry["low"]), entry["high"]
-    path = daily_path(base, table, run_at, tz)
-    if high is None:  # nothing above the watermark: a header-only file
-        write_csv(normalize_nulls(source.limit(0)), path)
-    else:
-        write_csv(normalize_nulls(ex.id_increment(source, key, low, int(high))), path)
+    for other in store.pending_days(table):
+        if other["day"] != day:
+            write(other)
+            commit(other)
+    entry = store.ledger_entry(table, day) or _open_day(source, table, key, day, store)
+    rows = write(entry)
     if stop_before_commit:
         return entry, None
     if entry["state"] != COMMITTED:
-        if high is not None:
-            store.set_last_id(table, int(high))
-        store.record(table, day, low, high, COMMITTED)
-    if high is None:
-        return {**entry, "state": COMMITTED}, normalize_nulls(source.limit(0))
-    in_range = (F.col(key) > F.lit(low)) & (F.col(key) <= F.lit(int(high)))
-    return {**entry, "state": COMMITTED}, normalize_nulls(ex.dedup(source.filter(in_range)))
+        commit(entry)
+    return {**entry, "state": COMMITTED}, rows
 
 
 def backfill_rows(source: DataFrame, col: str, first_day: date, last_day: date,
@@ -216,8 +196,10 @@ def export_backfill(source: DataFrame, table: str, col: str, first_day: date, la
     """
     if staging is None:
         staging = new_run_dir(source.sparkSession, f"backfill-{table}")
-    backfill_rows(source, col, first_day, last_day, cutoff_hour) \
-        .write.mode("overwrite").partitionBy("day").parquet(staging)
+    rows = backfill_rows(source, col, first_day, last_day, cutoff_hour)
+    # Ranges of day and row hash: a day has few files, and a busy day still splits.
+    (rows.repartitionByRange("day", ex.row_hash(rows))
+     .write.mode("overwrite").partitionBy("day").parquet(staging))
     staged = source.sparkSession.read.parquet(staging)
     days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     columns = source.columns
@@ -235,24 +217,23 @@ def export_backfill(source: DataFrame, table: str, col: str, first_day: date, la
 def export_lag(control: DataFrame, tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per key-exported table: saved watermark, largest key and distinct rows still above it.
 
-    ``tables`` maps a table name to its frame and key column. Each table costs one scan
-    and one shuffle (whole-row distinct with a map-side partial step); only the watermark
-    literal is fetched first, so the comparison is pushed into the aggregate.
+    ``tables`` maps a table name to its frame and key column. The largest key is read from
+    the key column alone; only rows above the watermark, a literal pushed to the scan, are
+    compared whole.
     """
     names = control.sparkSession.createDataFrame([(n,) for n in tables], "table_name string")
     marks = {r["table_name"]: r["last_id"] for r in last_ids(control, names).collect()}
     parts = []
     for name, (df, key) in tables.items():
-        w = int(marks[name])
-        parts.append(ex.dedup(df).agg(
-            F.max(F.col(key)).cast("bigint").alias("max_id"),
-            F.count_if(F.col(key) > F.lit(w)).cast("bigint").alias("pending_rows"))
-            .select(F.lit(name).alias("table_name"), F.lit(w).cast("bigint").alias("last_id"),
-                    "max_id", "pending_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        mark = F.lit(int(marks[name])).cast("bigint")
+        head = [F.lit(name).alias("table_name"), mark.alias("last_id")]
+        parts.append(df.agg(F.max(key).cast("bigint").alias("max_id"))
+                     .select(*head, "max_id", F.lit(0).cast("bigint").alias("pending_rows")))
+        parts.append(ex.id_increment(df, key, int(marks[name])).agg(F.count(F.lit(1)).alias("n"))
+                     .select(*head, F.lit(None).cast("bigint").alias("max_id"),
+                             F.col("n").alias("pending_rows")))
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "last_id")
+            .agg(F.max("max_id").alias("max_id"), F.max("pending_rows").alias("pending_rows")))
 
 
 def weekly_rows(df: DataFrame, ts_col: str) -> DataFrame:
@@ -440,24 +421,24 @@ def export_reconcile(spark: SparkSession, sources: dict[str, DataFrame], specs:
     """
     year = logical_year(run_at, tz)
     as_of = local_time(run_at, tz).replace(tzinfo=None)
-    marks = {s.name: store.last_id(s.name) if s.strategy == ex.KEY else 0 for s in specs}
-    expected = [_unsorted(sources[s.name], s, year, as_of, marks[s.name])
-                .agg(F.count(F.lit(1)).alias("expected_rows"))
+
+    def selected(spec: ex.TableSpec) -> DataFrame:
+        low, high = 0, None
+        if spec.strategy == ex.KEY:
+            day = store.ledger_entry(spec.name, day_prefix(run_at, tz))
+            low, high = (day["low"], day["high"]) if day else (store.last_id(spec.name), None)
+        return ex.extract(sources[spec.name], spec, year, as_of, low, high)
+
+    expected = [selected(s).agg(F.count(F.lit(1)).alias("expected_rows"))
                 .select(F.lit(s.name).alias("table"), "expected_rows") for s in specs]
     results = export_tables(sources, specs, run_at, base, store, tz=tz)
     files = [read_export(spark, r.location).agg(F.count(F.lit(1)).alias("file_rows"))
              .select(F.lit(r.table).alias("table"), "file_rows") for r in results if r.location]
     out = manifest(spark, results).select("table", "mode", F.col("rows").alias("manifest_rows"))
 
-    def union(parts):
-        acc = parts[0]
-        for p in parts[1:]:
-            acc = acc.unionByName(p)
-        return acc
-
-    out = out.join(union(expected), "table", "left")
+    out = out.join(reduce(DataFrame.unionByName, expected), "table", "left")
     if files:
-        out = out.join(union(files), "table", "left")
+        out = out.join(reduce(DataFrame.unionByName, files), "table", "left")
     else:
         out = out.withColumn("file_rows", F.lit(None).cast("bigint"))
     ok = (F.col("expected_rows") == F.col("manifest_rows")) & (F.col("manifest_rows") == F.col("file_rows"))

@@ -32,6 +32,7 @@ SCRIPT_PREAMBLE = (
 )
 BANNER_RULE = "-- " + "=" * 68
 SCRIPT_END = "COMMIT;"
+RANGE_CHARS = 80
 
 TableReader = Callable[[str], DataFrame]
 
@@ -75,7 +76,10 @@ def insert_statements(df: DataFrame, table: str, columns: list[tuple[str, str]],
     Rows go in ascending first-column order, ties broken by the rendered line.
     """
     lines = value_lines(df, table, columns)
-    numbered = number_rows(lines, [F.col("_key").asc_nulls_first(), F.col("line")])
+    key = F.col("_key").asc_nulls_first()
+    # All lines of a table agree up to their values; the start of those splits hot keys.
+    values = F.substring(F.col("line"), F.locate(" VALUES (", F.col("line")), F.lit(RANGE_CHARS))
+    numbered = number_rows(lines, [key, F.col("line")], range_by=[key, values])
     return insert_all(numbered, batch_size).select(
         F.lit(table).alias("table_name"), "batch_no", "statement")
 

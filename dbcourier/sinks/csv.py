@@ -60,7 +60,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite
     ready = csv_ready(df.coalesce(1) if single_file else df, bom)
     if len(ready.columns) == 1:
         name = ready.columns[0]
-        c = F.col(name)
+        c = F.col(name).cast("string")
         quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
         body = ready.select(F.coalesce(F.when(c.rlike('[",\r\n]'), quoted).otherwise(c),
                                        F.lit("")).alias("value"))

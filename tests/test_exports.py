@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,12 +72,49 @@ def test_increment_without_control_row_then_empty_increment(spark):
     assert sorted(r.id for r in rows.collect()) == [1, 2]
     assert store.last_id("t") == 2
     version = store.control.current_version()
-    result, _ = export.export_table(df, spec, RUN, base, store)
+    # The day again: the same rows, and the control table is untouched.
+    result, rows = export.export_table(df, spec, RUN, base, store)
+    assert (result.rows, result.new_last_id) == (2, 2)
+    assert sorted(r.id for r in rows.collect()) == [1, 2]
+    assert b"".join(_csv_bytes(result.location)).count(b"v") == 2 + len(_csv_bytes(result.location))
+    # The next day has nothing new: a header-only file.
+    result, _ = export.export_table(df, spec, RUN + timedelta(days=1), base, store)
     assert (result.rows, result.new_last_id) == (0, 2)
-    assert store.control.current_version() == version  # control untouched
-    # The day's file was replaced by a header-only file.
+    assert store.control.current_version() == version
     files = _csv_bytes(result.location)
-    assert files and all(f == "﻿id,v\n".encode() for f in files)
+    assert files and all(f == "\ufeffid,v\n".encode() for f in files)
+
+
+def test_retry_after_one_table_failed_keeps_the_others(spark):
+    df = spark.createDataFrame([(k, f"v{k}") for k in range(1, 5)], "id bigint, v string")
+    store, base = _store(spark, [("a", 1), ("b", 2)]), _dir()
+    specs = [ex.TableSpec("a", key="id"), ex.TableSpec("b", key="id")]
+    broken = df.withColumn("v", F.raise_error(F.lit("the source is gone")).cast("string"))
+    first = export.export_tables({"a": df, "b": broken}, specs, RUN, base, store)
+    assert [r.rows for r in first] == [3, None] and store.last_id("b") == 2
+    second = export.export_tables({"a": df, "b": df}, specs, RUN, base, store)
+    assert [(r.rows, r.new_last_id) for r in second] == [(3, 4), (2, 4)]
+    assert export.read_export(spark, second[0].location).count() == 3
+
+
+def test_a_pending_day_is_settled_before_the_next(spark):
+    day1 = spark.createDataFrame([(k,) for k in range(1, 6)], "id bigint")
+    day2 = spark.createDataFrame([(k,) for k in range(1, 10)], "id bigint")
+    store, base = _store(spark, []), _dir()
+    run = lambda df, at, **more: export.export_increment_rerunnable(df, "t", "id", at, base, store, **more)
+    run(day1, RUN, stop_before_commit=True)
+    _, rows = run(day2, RUN + timedelta(days=1))
+    assert sorted(r.id for r in rows.collect()) == [6, 7, 8, 9] and store.last_id("t") == 9
+    _, rows = run(day2, RUN)
+    assert sorted(r.id for r in rows.collect()) == [1, 2, 3, 4, 5] and store.last_id("t") == 9
+
+
+def test_wide_text_is_no_range_key(spark):
+    df = spark.createDataFrame([(1, "x")], "id bigint, memo string")
+    ordered = ex.in_file_order(df, ex.TableSpec("t", key="id"))
+    plan = ordered._sc._jvm.PythonSQLUtils.explainString(ordered._jdf.queryExecution(), "simple")
+    (exchange,) = [line for line in plan.split("\n") if "rangepartitioning" in line]
+    assert "rangepartitioning(id#" in exchange and ", memo#" not in exchange.replace("xxhash64(id#", "")
 
 
 def test_failed_write_leaves_watermark(spark):
