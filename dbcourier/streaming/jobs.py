@@ -1,90 +1,70 @@
-"""Structured Streaming forms of the polling jobs.
+"""Streaming forms of the polling jobs.
 
-Each micro-batch result is written to its own folder ``<sink>/batch=<id>`` with overwrite,
+Each micro-batch writes its result to its own folder ``<sink>/batch=<id>`` with overwrite,
 so a batch that Spark replays after a failure rewrites the same folder: together with the
-checkpointed source offsets this gives exactly-once output. ``latest_per_key`` reads such
-a sink back as the newest row per key (the final result in update mode). In append mode
-each group is emitted once, when the watermark closes it; the groups still open when the
-input ends are read from the query's state store (``open_state``).
-
-Telemetry timestamps are UTC wall clocks (TIMESTAMP_NTZ); event-time watermarks need
-TIMESTAMP, so they are converted at the edges with ``ntz_to_instant`` / ``instant_to_ntz``.
+checkpointed source offsets this gives exactly-once output. What must be known across
+batches is read back from the folders of earlier ones, not kept in Spark's state store.
+Hence memory does not grow with the history, and late rows count however late they land.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dbcourier import fs
-from dbcourier.functions.calendar import instant_to_ntz, ntz_to_instant
 from dbcourier.functions.cleanse import normalize_nulls
+from dbcourier.operators.extract import row_digest
 from dbcourier.operators.watermark import ControlStore, VersionedTable, numeric_key
 from dbcourier.plans.monitoring import LOCK_WAITS_METRIC
-from dbcourier.plans.workload import digest_totals
+from dbcourier.plans.workload import summarize_digests
 from dbcourier.session import new_run_dir
-from dbcourier.streaming.event_state import latest_copy_changes
 from dbcourier.sources.tables import read_stream_table, read_table
 
 BATCH_COL = "batch"
+FILES_PER_BATCH = 1000  # a long backlog is read in several micro-batches
+KEY_SPAN = 2 ** 24  # keys in one range of the table of exported rows
 
 
-def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
-                  available_now: bool = True, processing_time: str | None = None):
-    """Run ``stream`` into ``sink`` (one Parquet folder per micro-batch).
+def run_batches(stream: DataFrame, write_batch, checkpoint: str, every: str | None = None):
+    """Pass each micro-batch to ``write_batch(batch, batch_id)``.
 
-    With ``available_now`` the query processes what has landed and stops (a rerun
-    resumes from the checkpoint); otherwise it runs on ``processing_time`` and the
-    started query is returned.
+    By default the query processes what has landed and stops (a rerun resumes from the
+    checkpoint); with ``every``, such as ``1 minute``, it keeps running and is returned.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/{BATCH_COL}={batch_id}")
-
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.trigger(processingTime=processing_time or "1 minute").start()
-
-
-def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema) -> DataFrame:
-    """The newest emitted row of each key in a sink written by :func:`run_to_folder`."""
-    if not fs.exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    emitted = spark.read.parquet(sink)
-    cols = [c for c in emitted.columns if c != BATCH_COL]
-    latest = emitted.groupBy(*keys).agg(
-        F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col(BATCH_COL)).alias("_r"))
-    return latest.select(*keys, "_r.*").select(*schema.fieldNames())
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = (stream.writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    if not every:
+        query.awaitTermination()
+    return query
 
 
-def emitted(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """Every row an append-mode query wrote to ``sink`` (each key once)."""
+def landed(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows of every batch in ``sink``, with their batch id; none before the first."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
     if not fs.exists(spark, sink):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink).select(*schema.fieldNames())
-
-
-def open_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The keys an aggregation still holds in its state store (groups not yet emitted in
-    append mode), as ``key`` and ``value`` structs, read with Spark's state data source."""
-    return spark.read.format("statestore").load(checkpoint)
+    return spark.read.schema(schema).parquet(sink)
 
 
 # ---------------------------------------------------------------------------------------
 # Key-incremental export of newly landed rows.
 
 def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint: str,
-                  store: ControlStore, fmt: str = "parquet"):
+                  store: ControlStore, every: str | None = None):
     """Export newly landed rows of ``table``: rows above the start watermark, each distinct
     raw row once across all micro-batches, cleansed and written batch by batch to its own
     folder; only then is the watermark advanced to the largest key exported so far.
 
     The start watermark is recorded beside the checkpoint on the first run, so a restart
     filters exactly as the first run did while the source's checkpointed offsets make it
-    neither repeat nor skip files.
+    neither repeat nor skip files. Copies of a row may land in different batches: the digest
+    of each exported row is kept in a table split by key range, and a batch is compared with
+    the ranges of its own keys only.
     """
     spark = stream.sparkSession
     start = VersionedTable(spark, f"{checkpoint}/_start_watermark", "last_id bigint")
@@ -92,183 +72,161 @@ def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint
         start.publish(spark.createDataFrame([(store.last_id(table),)], "last_id bigint"))
     low = int(start.read().collect()[0][0])
     columns = stream.columns
-    # Copies of a row may land in different micro-batches. The state store remembers each
-    # exported row by its key and two independent 64- and 32-bit hashes of the whole row,
-    # so state stays small however wide the rows are. The hashes skip nulls, so they also
-    # cover which columns are null.
-    parts = [*columns, *[F.col(c).isNull() for c in columns]]
-    fresh = (stream.filter(F.col(key) > F.lit(low))
-             .withColumn("_h1", F.xxhash64(*parts)).withColumn("_h2", F.hash(*parts))
-             .dropDuplicates([key, "_h1", "_h2"]).drop("_h1", "_h2"))
+    exported = f"{checkpoint}/exported_rows"
+    identity = T.StructType().add("digest", "string").add("key_range", "long")
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = normalize_nulls(batch)
-        obs = Observation()
-        out = rows.observe(obs, F.count(F.lit(1)).alias("rows"),
-                           F.max(numeric_key(F.col(key))).alias("max_key"))
-        out.write.mode("overwrite").format(fmt).save(f"{sink}/{BATCH_COL}={batch_id}")
-        m = obs.get
-        if m["rows"] and m["max_key"] is not None:
-            current = store.last_id(table)
-            if int(m["max_key"]) > current:
-                store.set_last_id(table, int(m["max_key"]))
-
-    q = (fresh.writeStream.foreachBatch(export_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+        key_range = F.floor(numeric_key(F.col(key)) / KEY_SPAN).cast("bigint")
+        rows = batch.select(F.struct(*columns).alias("row"), row_digest(batch).alias("digest"),
+                            key_range.alias("key_range")).dropDuplicates(["key_range", "digest"])
+        ranges = [r[0] for r in batch.select(key_range).distinct().collect()]
+        before = landed(batch.sparkSession, exported, identity).filter(
+            (F.col(BATCH_COL) < batch_id) & F.col("key_range").isin(ranges))
+        fresh = rows.join(before, ["key_range", "digest"], "left_anti").persist()
+        (fresh.select("key_range", "digest").repartitionByRange("key_range", "digest")
+         .write.mode("overwrite").partitionBy("key_range").parquet(f"{exported}/{BATCH_COL}={batch_id}"))
+        (normalize_nulls(fresh.select("row.*")).write.mode("overwrite")
+         .parquet(f"{sink}/{BATCH_COL}={batch_id}"))
+        high = fresh.agg(F.max(numeric_key(F.col("row")[key]))).collect()[0][0]
+        if high is not None:
+            store.raise_last_id(table, high)
+        fresh.unpersist()
+
+    return run_batches(stream.filter(F.col(key) > F.lit(low)), export_batch, checkpoint, every)
 
 
 # ---------------------------------------------------------------------------------------
-# Lock waits per server and tumbling window.
+# Lock waits per server and tumbling window, and per scrape.
 
-def stream_lock_waits(stream: DataFrame, window: str = "1 hour", delay: str = "1 day") -> DataFrame:
-    """Lock waits per server and tumbling ``window`` of ``scraped_at`` (UTC).
+def count_windows(waits: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Lock waits per server and tumbling ``window`` of ``scraped_at``, with the newest
+    scrape seen. Wait ids are unique, so counts of separate batches add up."""
+    return (waits.groupBy("server", F.window("scraped_at", window).alias("w"))
+            .agg(F.count("wait_id").alias("n"), F.max("scraped_at").alias("newest"))
+            .select("server", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "n", "newest"))
+
+
+def count_scrapes(scrapes: DataFrame) -> DataFrame:
+    """Lock waits per server and scrape. Rows without a wait id are the heartbeat of a
+    scrape: they make it known, so a scrape without waits counts 0."""
+    return (scrapes.groupBy("server", "scraped_at")
+            .agg(F.count("wait_id").alias("n"), F.max("scraped_at").alias("newest")))
+
+
+def scrapes_of(lock_waits: DataFrame, status: DataFrame) -> DataFrame:
+    """Lock waits together with the heartbeats that the status rows give every scrape."""
+    return lock_waits.select("server", "scraped_at", F.col("wait_id").cast("bigint")).unionByName(
+        status.select("server", "scraped_at", F.lit(None).cast("bigint").alias("wait_id")))
 
-    ``delay`` is the lateness allowance: rows later than that behind the newest scrape
-    seen may be dropped, and a window is emitted (append mode) once the watermark passes
-    its end. Wait ids are unique, so counting them counts distinct waits.
-    """
-    ev = stream.select("server", ntz_to_instant(F.col("scraped_at")).alias("ts"), "wait_id") \
-        .withWatermark("ts", delay)
-    agg = ev.groupBy(F.window("ts", window).alias("w"), "server") \
-        .agg(F.count("wait_id").cast("bigint").alias("waits"))
-    return agg.select("server", instant_to_ntz(F.col("w.start")).alias("window_start"),
-                      instant_to_ntz(F.col("w.end")).alias("window_end"), "waits")
 
+def total_counts(parts: DataFrame) -> DataFrame:
+    """The sums of the batches' counts, per group."""
+    keys = [c for c in parts.columns if c not in ("n", "newest", BATCH_COL)]
+    return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
-def stream_lock_wait_gauge(lock_waits: DataFrame, status: DataFrame,
-                           delay: str = "40 days") -> DataFrame:
-    """Streaming lock-wait gauge: one sample per scrape, 0 when the scrape has no waits.
 
-    Status rows are the heartbeat of every scrape; they join the waits in one aggregate
-    (``count(wait_id)`` ignores the heartbeats). A scrape is emitted in append mode once
-    the watermark, ``delay`` behind the newest scrape, has passed it.
+def stream_counts(stream: DataFrame, count, closes: str, sink: str, checkpoint: str,
+                  delay: timedelta = timedelta(hours=2), every: str | None = None):
+    """Count landed rows by group, with ``count`` (such as :func:`count_windows`).
+
+    Each batch's counts go to ``<sink>/counts``; :func:`total_counts` over them is the result
+    at any time, late rows included. A group is complete once a scrape ``delay`` after its
+    time ``closes`` has landed; its total is then written once to ``<sink>/complete``. Rows
+    that land later still correct the totals.
     """
-    beats = status.select("server", ntz_to_instant(F.col("scraped_at")).alias("ts"),
-                          F.lit(None).cast("bigint").alias("wait_id"))
-    waits = lock_waits.select("server", ntz_to_instant(F.col("scraped_at")).alias("ts"),
-                              F.col("wait_id").cast("bigint"))
-    agg = (beats.unionByName(waits).withWatermark("ts", delay)
-           .groupBy("server", "ts").agg(F.count("wait_id").cast("bigint").alias("value")))
-    return agg.select("server", instant_to_ntz(F.col("ts")).alias("scraped_at"),
-                      F.lit(LOCK_WAITS_METRIC).alias("metric"), "value")
+    schema = count(stream).schema
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        count(batch).write.mode("overwrite").parquet(f"{sink}/counts/{BATCH_COL}={batch_id}")
+        parts = landed(batch.sparkSession, f"{sink}/counts", schema).filter(F.col(BATCH_COL) <= batch_id)
+        newest, newest_before = parts.agg(
+            F.max("newest"), F.max(F.when(F.col(BATCH_COL) < batch_id, F.col("newest")))).collect()[0]
+        complete = F.lit(False) if newest is None else F.col(closes) <= F.lit(newest - delay)
+        if newest_before is not None:
+            complete &= F.col(closes) > F.lit(newest_before - delay)
+        (total_counts(parts.filter(complete)).write.mode("overwrite")
+         .parquet(f"{sink}/complete/{BATCH_COL}={batch_id}"))
+
+    return run_batches(stream, count_batch, checkpoint, every)
+
 
+def lock_wait_windows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """Waits per server and window so far, from a sink of :func:`stream_counts`."""
+    return total_counts(landed(spark, f"{sink}/counts", schema)).select(
+        "server", "window_start", "window_end", F.col("n").alias("waits"))
+
+
+def lock_wait_samples(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """One gauge sample per scrape so far, from a sink of :func:`stream_counts`."""
+    return total_counts(landed(spark, f"{sink}/counts", schema)).select(
+        "server", "scraped_at", F.lit(LOCK_WAITS_METRIC).alias("metric"), F.col("n").alias("value"))
+
+
+# ---------------------------------------------------------------------------------------
+# Statement digests.
 
 EVENT_KEY = ["server", "thread_id", "event_id"]
-CHANGE_SCHEMA = ("server string, digest string, digest_text string, sign int, "
-                 "timer_wait decimal(38,0), rows_examined bigint")
-EVENT_STATE_SCHEMA = "events binary"
-# Event ids per state group: bounds a group's state and splits busy threads.
-EVENT_SPAN = 65536
-TOTALS_SCHEMA = ("server string, digest string, digest_text string, events bigint, "
-                 "sum_timer_wait decimal(38,0), sum_rows_examined bigint")
-
-
-def stream_digest_changes(statements: DataFrame, span: int = EVENT_SPAN) -> DataFrame:
-    """Signed per-event changes of the digest totals as completed events land.
-
-    Each event ``(server, thread_id, event_id)`` keeps its latest captured copy in the
-    state store, grouped by ranges of ``span`` event ids of one thread. The first copy of
-    an event emits ``+1``; a later copy emits ``-1`` for the copy counted before and
-    ``+1`` for itself, so totals always reflect each event's latest copy, however late it
-    lands, and a replayed batch changes nothing.
-    """
-    done = statements.filter(F.col("end_event_id").isNotNull()).select(
-        "server", "thread_id", F.floor(F.col("event_id") / span).cast("bigint").alias("event_range"),
-        "event_id", F.unix_micros(ntz_to_instant(F.col("captured_at"))).alias("captured_us"),
-        "digest", "digest_text", "timer_wait", "rows_examined")
-    return done.groupBy("server", "thread_id", "event_range").applyInPandasWithState(
-        latest_copy_changes, CHANGE_SCHEMA, EVENT_STATE_SCHEMA, "append", "NoTimeout")
-
-
-def merge_digest_changes(totals: VersionedTable, changes: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of signed changes to the totals table, as version
-    ``batch_id + 1``; a batch already merged (a replay) is skipped."""
-    if totals.current_version() >= batch_id + 1:
-        return
-    keys = ["server", "digest", "digest_text"]
-    delta = changes.select(*keys, F.col("sign").cast("bigint").alias("events"),
-                           F.col("timer_wait").cast("decimal(38,0)").alias("sum_timer_wait"),
-                           F.col("rows_examined").cast("bigint").alias("sum_rows_examined"))
-    merged = (totals.read().unionByName(delta).groupBy(*keys)
-              .agg(F.sum("events").cast("bigint").alias("events"),
-                   F.sum("sum_timer_wait").cast("decimal(38,0)").alias("sum_timer_wait"),
-                   F.sum("sum_rows_examined").cast("bigint").alias("sum_rows_examined"))
-              .filter(F.col("events") != 0))
-    totals.publish(merged, version=batch_id + 1)
-
-
-def digest_summary_from_totals(totals: DataFrame) -> DataFrame:
-    """Per server and digest: calls, total and mean time, rows examined, and the smallest
-    text among the digest's counted events."""
-    agg = totals.groupBy("server", "digest").agg(
-        F.min(F.when(F.col("events") > 0, F.col("digest_text"))).alias("digest_text"),
-        F.sum("events").cast("bigint").alias("calls"),
-        F.sum("sum_timer_wait").cast("decimal(38,0)").alias("sum_timer_wait"),
-        F.sum("sum_rows_examined").cast("bigint").alias("sum_rows_examined"))
-    return digest_totals(agg.filter(F.col("calls") > 0))
-
-
-def stream_digest_summary(statements: DataFrame, totals_path: str, checkpoint: str):
-    """Keep per-digest totals up to date in ``totals_path`` while statement events land.
-
-    Progress and per-event state live in ``checkpoint``; totals are versioned by batch,
-    so a restart counts no event twice. Read the result with
-    :func:`digest_summary_from_totals`.
+EVENT_VALUES = ["end_event_id", "captured_at", "digest", "digest_text", "timer_wait", "rows_examined"]
+
+
+def latest_copies(statements: DataFrame) -> DataFrame:
+    """The latest captured copy of each completed event."""
+    return (statements.filter(F.col("end_event_id").isNotNull()).groupBy(*EVENT_KEY)
+            .agg(F.max_by(F.struct(*EVENT_VALUES), F.col("captured_at")).alias("e"))
+            .select(*EVENT_KEY, "e.*"))
+
+
+def stream_digest_summary(statements: DataFrame, sink: str, checkpoint: str, every: str | None = None):
+    """Keep the latest copy of each event of every batch in ``sink`` while events land.
+
+    :func:`digest_summary` totals the newest copy of each event over all batches, so a copy
+    that lands late or again changes nothing that it should not.
     """
-    totals = VersionedTable(statements.sparkSession, totals_path, TOTALS_SCHEMA)
-    q = (stream_digest_changes(statements).writeStream
-         .foreachBatch(lambda df, batch_id: merge_digest_changes(totals, df, batch_id))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return totals
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        latest_copies(batch).write.mode("overwrite").parquet(f"{sink}/{BATCH_COL}={batch_id}")
+
+    return run_batches(statements, write_batch, checkpoint, every)
+
+
+def digest_summary(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """Per server and digest: calls, total and mean time and rows examined so far."""
+    return summarize_digests(landed(spark, sink, schema))
 
 
 # ---------------------------------------------------------------------------------------
 # Registered jobs: each streams a table of a folder to completion into a new run folder
 # below the shared folder and returns the final result read back from the sink.
 
+def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return read_stream_table(spark, tables_dir, table, FILES_PER_BATCH)
+
+
 def stream_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-export")
     store = ControlStore(spark, f"{run}/state")
     store.seed(read_table(spark, tables_dir, "export_control"))
-    stream = read_stream_table(spark, tables_dir, "sales_contract")
+    stream = _stream(spark, tables_dir, "sales_contract")
     stream_export(stream, "sales_contract", "id", f"{run}/out", f"{run}/checkpoint", store)
-    schema = read_table(spark, tables_dir, "sales_contract").schema
-    if not fs.exists(spark, f"{run}/out"):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{run}/out").select(*schema.fieldNames())
+    return landed(spark, f"{run}/out", stream.schema).drop(BATCH_COL)
 
 
 def stream_lock_waits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append mode emits each window once, when the watermark closes it; the windows still
-    open when the input ends are read from the state store, so the result has them all."""
     run = new_run_dir(spark, "stream-lock-waits")
-    result = stream_lock_waits(read_stream_table(spark, tables_dir, "lock_waits"))
-    run_to_folder(result, f"{run}/out", f"{run}/checkpoint", output_mode="append")
-    still_open = open_state(spark, f"{run}/checkpoint").select(
-        F.col("key.server").alias("server"),
-        instant_to_ntz(F.col("key.window.start")).alias("window_start"),
-        instant_to_ntz(F.col("key.window.end")).alias("window_end"),
-        F.col("value.count").cast("bigint").alias("waits"))
-    return emitted(spark, f"{run}/out", result.schema).unionByName(still_open)
+    stream = _stream(spark, tables_dir, "lock_waits")
+    stream_counts(stream, count_windows, "window_end", f"{run}/out", f"{run}/checkpoint")
+    return lock_wait_windows(spark, f"{run}/out", count_windows(stream).schema)
 
 
 def stream_lock_wait_gauge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append mode emits each scrape once; scrapes still open at the end come from state."""
     run = new_run_dir(spark, "stream-lock-gauge")
-    result = stream_lock_wait_gauge(read_stream_table(spark, tables_dir, "lock_waits"),
-                                    read_stream_table(spark, tables_dir, "global_status"))
-    run_to_folder(result, f"{run}/out", f"{run}/checkpoint", output_mode="append")
-    still_open = open_state(spark, f"{run}/checkpoint").select(
-        F.col("key.server").alias("server"), instant_to_ntz(F.col("key.ts")).alias("scraped_at"),
-        F.lit(LOCK_WAITS_METRIC).alias("metric"), F.col("value.count").cast("bigint").alias("value"))
-    return emitted(spark, f"{run}/out", result.schema).unionByName(still_open)
+    stream = scrapes_of(_stream(spark, tables_dir, "lock_waits"), _stream(spark, tables_dir, "global_status"))
+    stream_counts(stream, count_scrapes, "scraped_at", f"{run}/out", f"{run}/checkpoint")
+    return lock_wait_samples(spark, f"{run}/out", count_scrapes(stream).schema)
 
 
 def stream_digest_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-digests")
-    totals = stream_digest_summary(read_stream_table(spark, tables_dir, "statements"),
-                                   f"{run}/totals", f"{run}/checkpoint")
-    return digest_summary_from_totals(totals.read())
+    stream = _stream(spark, tables_dir, "statements")
+    stream_digest_summary(stream, f"{run}/events", f"{run}/checkpoint")
+    return digest_summary(spark, f"{run}/events", latest_copies(stream).schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import tempfile
 from datetime import date, datetime, timedelta, timezone
 
@@ -114,7 +115,7 @@ def test_wide_text_is_no_range_key(spark):
     ordered = ex.in_file_order(df, ex.TableSpec("t", key="id"))
     plan = ordered._sc._jvm.PythonSQLUtils.explainString(ordered._jdf.queryExecution(), "simple")
     (exchange,) = [line for line in plan.split("\n") if "rangepartitioning" in line]
-    assert "rangepartitioning(id#" in exchange and ", memo#" not in exchange.replace("xxhash64(id#", "")
+    assert "rangepartitioning(id#" in exchange and not re.search(r"memo#\d+ ASC", exchange)
 
 
 def test_failed_write_leaves_watermark(spark):
