@@ -34,19 +34,3 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isFile())
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_and_path(spark, path)
-    fs.mkdirs(hpath)
-
-
-def move_new(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst`` (whose parent exists) when ``dst`` does not exist yet;
-    return whether it moved. Renaming is a metadata operation on HDFS and a copy on
-    object stores."""
-    fs, source = _fs_and_path(spark, src)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
-    if fs.exists(target):
-        return False
-    return bool(fs.rename(source, target))

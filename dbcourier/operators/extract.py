@@ -13,7 +13,7 @@ samples stay small however wide the rows are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,7 @@ class TableSpec:
     year_rule: tuple[str, str] | None = None  # (rule, column)
     recent_col: str | None = None
     full: bool = False
+    collated: bool = False  # remove duplicates as a case-insensitive source database does
 
     @property
     def strategy(self) -> str:
@@ -72,6 +73,15 @@ def dedup(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def dedup_collated(df: DataFrame) -> DataFrame:
+    """One row of each group that a case-insensitive, space-padding collation calls equal:
+    text compares in lower case and without trailing spaces, other columns as they are."""
+    folded = {f"_folded_{i}": F.rtrim(F.lower(df[f.name])) for i, f in enumerate(df.schema.fields)
+              if isinstance(f.dataType, T.StringType)}
+    others = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.StringType)]
+    return df.withColumns(folded).dropDuplicates([*folded, *others]).select(*df.columns)
+
+
 def row_hash(df: DataFrame) -> Column:
     """A 64-bit hash of a row, to spread and order rows that tie on a sort key."""
     return F.xxhash64(*[df[f.name] for f in df.schema.fields
@@ -128,6 +138,8 @@ def extract(df: DataFrame, spec: TableSpec, run_year: int | None = None,
             as_of: datetime | None = None, last_id: int = 0,
             high: int | None = None) -> DataFrame:
     """The distinct raw rows ``spec`` exports (before cleansing), in no order."""
+    if spec.collated:
+        return dedup_collated(extract(df, replace(spec, collated=False), run_year, as_of, last_id, high))
     s = spec.strategy
     if s == FULL:
         return dedup(df)

@@ -13,6 +13,7 @@ import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dbcourier import fs
 
@@ -23,13 +24,13 @@ COMMITTED = "committed"
 
 
 class VersionedTable:
-    """A small table stored as numbered Parquet versions ``v000001``, ``v000002``, ...
+    """A table stored as numbered Parquet versions ``v000001``, ``v000002``, ...
 
     Each write publishes a whole new version; nothing is updated in place, so a failed
     write leaves the previous version current.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -64,16 +65,15 @@ class VersionedTable:
             self._rows[version] = self.read().collect()
         return self._rows[version]
 
-    def publish(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as the next version (or as ``version``) and return its number."""
-        if version is None:
-            version = max([self.current_version()] + [
-                int(n[1:]) for n in fs.list_dirs(self.spark, self.root)
-                if n.startswith("v") and n[1:].isdigit()]) + 1
-        # Control data is small by construction (one row per table or per day); one
-        # partition keeps each version a single file.
-        df.select(*self.columns) \
-            .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/v{version:06d}")
+    def publish(self, df: DataFrame, single_file: bool = True) -> int:
+        """Write ``df`` as the next version and return its number. Control data has one row
+        per table or day and fits a single file; larger tables keep their partitions."""
+        version = max([self.current_version()] + [
+            int(n[1:]) for n in fs.list_dirs(self.spark, self.root)
+            if n.startswith("v") and n[1:].isdigit()]) + 1
+        rows = df.select(*self.columns)
+        (rows.coalesce(1) if single_file else rows).write.mode("overwrite") \
+            .parquet(f"{self.root}/v{version:06d}")
         return version
 
 

@@ -15,16 +15,17 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from dbcourier.functions.calendar import (SEOUL, day_prefix, day_window, iso_week_label,
                                           local_time, logical_year)
-from dbcourier.functions.cleanse import normalize_nulls
+from dbcourier.functions.cleanse import clean_text, normalize_nulls, strip_whitespace
 from dbcourier.operators import extract as ex
 from dbcourier.operators.types import narrow_types
-from dbcourier.operators.watermark import (COMMITTED, PENDING, ControlStore, last_ids,
-                                           numeric_key, upsert_watermarks)
+from dbcourier.operators.watermark import (COMMITTED, PENDING, ControlStore, VersionedTable,
+                                           last_ids, numeric_key, upsert_watermarks)
 from dbcourier.sinks.csv import daily_path, write_csv, write_weekly
 from dbcourier.sources.tables import read_table
 from dbcourier.session import new_run_dir
@@ -246,7 +247,55 @@ def weekly_export(df: DataFrame, base: str, name: str, ts_col: str,
     """Write ``df`` as one CSV export per ISO week of ``ts_col``, named ``<name>_<YYYY_WW>``."""
     if staging is None:
         staging = new_run_dir(df.sparkSession, f"weekly-{name}")
-    return write_weekly(df, base, name, ts_col, staging)
+    return {week: path for week, path, _ in write_weekly(df, base, name, ts_col, staging)}
+
+
+def weekly_datasets(datasets: dict[str, tuple[DataFrame, str]], base: str) -> tuple[list[tuple], dict[str, str]]:
+    """Write several datasets (name: frame and time column) as weekly CSV exports.
+
+    Returns ``(dataset, iso_week, export_name, rows)`` for every export written, and the
+    error of each dataset that failed; a failure does not stop the others.
+    """
+    written, failed = [], {}
+    for name, (df, ts_col) in datasets.items():
+        try:
+            weeks = write_weekly(df, base, name, ts_col, new_run_dir(df.sparkSession, f"weekly-{name}"))
+            written += [(name, week, f"{name}_{week}", rows) for week, _, rows in weeks]
+        except Exception as exc:  # reported, not propagated
+            log.exception("weekly export of %s failed", name)
+            failed[name] = str(exc)
+    return written, failed
+
+
+def merge_exports(state: VersionedTable, rows: DataFrame, key: str, updated: str, created: str) -> DataFrame:
+    """Merge exported ``rows`` into ``state``, which holds one cleansed row per key, and
+    return the new state. Readers see the old one until the new one is complete.
+
+    The row with the latest ``updated`` time wins, or ``created`` where that is null; among
+    equal times the greatest row, columns compared in order. Merging again changes nothing.
+    """
+    known = state.read().unionByName(normalize_nulls(rows))
+    newest = F.max(F.struct(F.coalesce(updated, created).alias("_version"), *known.columns))
+    state.publish(known.groupBy(F.col(key).alias("_key")).agg(newest.alias("_row")).select("_row.*").drop("_version"), single_file=False)
+    return state.read()
+
+
+def cleanse_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Text values that cleansing turns into null, per table and column, with the number of
+    distinct rows that hold each and their share of the column's non-null values."""
+    def lost_values(name: str, df: DataFrame) -> DataFrame:
+        texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        cells = ex.dedup(df).select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in texts])).alias("c"))
+        cells = cells.select("c.*").filter("raw is not null")
+        lost = F.when(clean_text(F.col("raw")).isNull(), strip_whitespace(F.col("raw")))
+        # Few spellings count as missing, so a column has few groups.
+        counts = cells.groupBy("column_name", lost.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        total = F.sum("rows").over(Window.partitionBy("column_name"))
+        return counts.select(F.lit(name).alias("table_name"), "column_name", "value", "rows",
+                             (F.col("rows") / total).alias("share")).filter("value is not null")
+
+    return reduce(DataFrame.unionByName, [lost_values(n, df) for n, df in tables.items()])
 
 
 # ---------------------------------------------------------------------------------------
@@ -263,6 +312,7 @@ SALES_YEAR_RANGE = ex.TableSpec("sales_contract", key="id",
                                 year_rule=(ex.YYYYMMDD_YEAR_RANGE, "issue_date"))
 SALES_RECENT = ex.TableSpec("sales_contract", key="id", recent_col="created_at")
 SALES_FULL = ex.TableSpec("sales_contract", full=True)
+SALES_COLLATED = ex.TableSpec("sales_contract", full=True, collated=True)
 # The daily run's configuration: precedence makes sales_contract a year snapshot.
 DAILY_SPECS = [SALES_YEAR_RANGE, ex.TableSpec("all_types", key="id")]
 
@@ -351,6 +401,33 @@ def weekly_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_rows(source, "created_at")
 
 
+def export_collated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full export without the duplicates that the source's own collation sees."""
+    return _single(spark, tables_dir, SALES_COLLATED, "export-collated")
+
+
+def weekly_datasets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week's exports of contracts, statements and lock waits, one row per file set."""
+    times = {"sales_contract": "created_at", "statements": "captured_at", "lock_waits": "scraped_at"}
+    datasets = {name: (read_table(spark, tables_dir, name), ts) for name, ts in times.items()}
+    written, failed = weekly_datasets(datasets, f"{new_run_dir(spark, 'weekly-datasets')}/out")
+    if failed:
+        raise RuntimeError(f"weekly exports failed: {failed}")
+    return spark.createDataFrame(written, "dataset string, iso_week string, export_name string, rows bigint")
+
+
+def merge_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state of the sales contracts after merging every exported row."""
+    source = read_table(spark, tables_dir, "sales_contract")
+    state = VersionedTable(spark, f"{new_run_dir(spark, 'merged-exports')}/state", source.schema)
+    return merge_exports(state, source, "id", "updated_at", "created_at")
+
+
+def cleanse_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cleansing nulls in the exported tables, to find columns where it hurts."""
+    return cleanse_audit({t: read_table(spark, tables_dir, t) for t in KEY_TABLES})
+
+
 def narrow_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opt-in type narrowing applied to the type-coverage table."""
     return narrow_types(read_table(spark, tables_dir, "all_types"))

@@ -188,3 +188,29 @@ def replication_lag(status: DataFrame) -> DataFrame:
 def replication_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replication lag and its trend at every scrape, for both directions of each pair."""
     return replication_lag(read_table(spark, tables_dir, "replica_status"))
+
+
+def replication_outages(status: DataFrame) -> DataFrame:
+    """Each longest run of scrapes at which a replica's replication was not running, with
+    the scrape at which it ran again and the lag left then (null while it is still down).
+
+    A stopped scrape's position in its series less its position among the stopped ones is
+    the same all through a run, so runs are found without a window over a whole series.
+    """
+    series = ["server", "source_server"]
+    rows = series_positions(status.distinct(), series, "scraped_at")
+    runs = (F.lower("io_state") == "yes") & (F.lower("sql_state") == "yes")
+    down = rows.filter(~F.coalesce(runs, F.lit(False))).select(*series, "scraped_at", "pos")
+    outages = (series_positions(down, series, "scraped_at", name="nth")
+               .groupBy(*series, (F.col("pos") - F.col("nth")).alias("run"))
+               .agg(F.min("scraped_at").alias("down_from"), F.count(F.lit(1)).alias("scrapes"),
+                    (F.max("pos") + 1).alias("pos")))
+    recovery = rows.select(*series, "pos", F.col("scraped_at").alias("recovered_at"),
+                           F.col("seconds_behind_source").cast("bigint").alias("seconds_behind"))
+    return outages.join(recovery, [*series, "pos"], "left").select(
+        *series, "down_from", "scrapes", "recovered_at", "seconds_behind")
+
+
+def replication_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of stopped replication, for every replica and source."""
+    return replication_outages(read_table(spark, tables_dir, "replica_status"))

@@ -157,7 +157,14 @@ def digest_increments(snapshots: DataFrame, start: datetime | None = None,
         pairs = pairs.filter(F.col("scraped_at") < F.lit(end))
         cur = cur.filter(F.col("scraped_at") < F.lit(end))
     cur = cur.join(pairs, ["server", "scraped_at"], "inner")
-    prev = snapshots.select(
+    earlier = snapshots
+    if start is not None:
+        # One time for all servers, so the scan of predecessors skips older history.
+        first = pairs.agg(F.min("prev_scraped_at")).collect()[0][0]
+        earlier = earlier.filter(F.col("scraped_at") >= F.lit(first if first is not None else start))
+    if end is not None:
+        earlier = earlier.filter(F.col("scraped_at") < F.lit(end))
+    prev = earlier.select(
         F.col("server").alias("p_server"), F.col("scraped_at").alias("p_scraped_at"),
         F.col("schema_name").alias("p_schema"), F.col("digest").alias("p_digest"),
         F.col("count_star").alias("p_count"), F.col("sum_timer_wait").alias("p_time"),

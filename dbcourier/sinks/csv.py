@@ -7,6 +7,7 @@ each a complete CSV with its own header, so no single task ever holds a whole ex
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -75,43 +76,27 @@ def daily_path(base: str, table: str, run_at: datetime, tz: str = SEOUL) -> str:
     return f"{base.rstrip('/')}/{day_prefix(run_at, tz)}/{table}"
 
 
-def write_daily(df: DataFrame, base: str, table: str, run_at: datetime, tz: str = SEOUL) -> str:
-    """Write one day's export; a rerun of the day replaces that day's folder only."""
-    path = daily_path(base, table, run_at, tz)
-    write_csv(df, path)
-    return path
-
-
 def write_weekly(df: DataFrame, base: str, name: str, ts_col: str, staging: str,
-                 max_parallel: int = 8) -> dict[str, str]:
-    """Write one CSV export per ISO week of ``ts_col``, each in ``<base>/<name>_<YYYY_WW>``.
-
-    One pass writes every week at once, partitioned by week, into ``staging`` (a new
-    folder this run creates in the shared area); rows are range-partitioned on week and
-    time first, so each week has few files while a busy week still splits. Each week's
-    folder is then moved to its final name. A week whose export already exists (a rerun)
-    is rewritten in place with an overwrite instead. Returns each week's folder.
+                 max_parallel: int = 8) -> list[tuple[str, str, int]]:
+    """Write one CSV export per ISO week of ``ts_col``, each in ``<base>/<name>_<YYYY_WW>``,
+    and return the week, folder and number of rows of each. Rows without a time go to the
+    week ``undated``.
+
+    One pass over ``df`` stages its rows by week in ``staging``, a new folder in the shared
+    area; rows are range-partitioned on week and time, so a busy week splits. Each week is
+    then written from its own part. A rerun replaces the exports of the weeks it holds.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from dbcourier import fs
-
     spark = df.sparkSession
-    labelled = df.withColumn("_week", iso_week_label(F.col(ts_col)))
-    # A fixed partition count keeps adaptive execution from merging the week ranges into a
-    # few tasks that would then write hundreds of week folders one after another.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (csv_ready(labelled.repartitionByRange(parts, "_week", ts_col)).write.mode("errorifexists")
-     .partitionBy("_week").options(**CSV_OPTIONS).csv(staging))
-    weeks = [f[len("_week="):] for f in fs.list_dirs(spark, staging) if f.startswith("_week=")]
-    out = {w: f"{base.rstrip('/')}/{name}_{w}" for w in weeks}
-    fs.mkdirs(spark, base)
-
-    def place(week: str) -> None:
-        if not fs.move_new(spark, f"{staging}/_week={week}", out[week]):
-            # An export of this week exists already: rewrite it in place.
-            write_csv(labelled.filter(F.col("_week") == F.lit(week)).drop("_week"), out[week])
+    labelled = df.withColumn("_week", F.coalesce(iso_week_label(F.col(ts_col)), F.lit("undated")))
+    (labelled.repartitionByRange("_week", ts_col).write.mode("errorifexists")
+     .partitionBy("_week").parquet(staging))
+    staged = spark.read.schema(labelled.schema).parquet(staging)
+
+    def write(week: str, rows: int) -> tuple[str, str, int]:
+        path = f"{base.rstrip('/')}/{name}_{week}"
+        write_csv(staged.filter(F.col("_week") == F.lit(week)).select(*df.columns), path)
+        return week, path, rows
 
+    weeks = staged.groupBy("_week").count().orderBy("_week").collect()
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        list(pool.map(place, weeks))
-    return out
+        return list(pool.map(lambda r: write(*r), weeks))
