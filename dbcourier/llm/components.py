@@ -15,12 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its least neighbour, then every node's smaller neighbours are. Each step is an aggregate
     and a join, so a hub with very many neighbours is never gathered in one place, and the
     number of steps grows with the logarithm of the graph, not with its diameter. Every step
-    is a written table, so a lost executor repeats one step at most.
+    is a written table, so a lost executor repeats one step at most. It ends when every node
+    is either a root or linked to one root only.
     """
     links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select("b", "a")).toDF("node", "next")
         least = both.groupBy("node").agg(F.min("next").alias("least")) \
             .select("node", F.least("node", "least").alias("least"))
@@ -30,9 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         small = small.select("a", F.col("least").alias("b")).union(small.select(F.col("b").alias("a"), F.col("least").alias("b")))
         links = stored(small.where("a != b").distinct(), "links")
-        after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
-            break
-        before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")) \
         .union(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node of ``links`` (a, b) has two smaller neighbours, or both a smaller and a larger one."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")) \
+        .union(links.select("b", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return ends.agg(F.max(F.col("smaller") + F.col("larger") * F.col("smaller"))).first()[0] in (None, 0, 1)

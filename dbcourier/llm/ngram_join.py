@@ -173,18 +173,21 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
     links = _verified(pairs.toDF("a", "b"), sets, percent)
 
     # Classes that their least neighbour did not connect try the first and last class of each key.
-    labelled = _open_members(members, connected_components(links))
+    labelled = _open_members(members, _followed(links))
     ends = leaders.select("key", F.explode(F.array("leader", "last")).alias("end"))
     ends = ends.join(labelled.select("key", F.col("class").alias("end"), F.col("root").alias("end_root")), ["key", "end"])
     pairs = labelled.join(ends, "key").where("root != end_root").select(F.col("class").alias("a"), F.col("end").alias("b"))
     links = links.union(_verified(pairs.distinct(), sets, percent))
 
-    open_members = _open_members(members, connected_components(links)).join(classes.select("class", "n"), "class")
+    roots = stored(connected_components(links), "roots")
+    open_members = _open_members(members, roots).join(classes.select("class", "n"), "class")
     more = stored(_tile_links(open_members, sets, percent).distinct(), "tile-links")
-    final = connected_components(links.union(more))
 
-    named = classes.join(final, classes["class"] == final["node"], "left") \
+    named = classes.join(roots, classes["class"] == roots["node"], "left") \
         .select("class", "id", F.coalesce("root", "class").alias("root"))
+    if not more.isEmpty():  # these link roots, so only roots need new names
+        merged = connected_components(more).toDF("root", "merged")
+        named = named.join(merged, "root", "left").select("class", "id", F.coalesce("merged", "root").alias("root"))
     least = named.groupBy("root").agg(F.min("id").alias("component_id"))
     named = named.join(least, "root").select("class", "component_id")
     out = sketches.join(named, "class", "left")
@@ -192,6 +195,17 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
                       F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _followed(links: DataFrame) -> DataFrame:
+    """(node, root) for links (a, b) with one row per a, followed up to four steps.
+
+    That connects most groups. Where it ends early, a few more pairs are compared later.
+    """
+    for _ in range(2):
+        onward = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
+        links = links.join(onward, "b", "left").select("a", F.coalesce("c", "b").alias("b"))
+    return links.toDF("node", "root")
+
+
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     """(key, class, root) of the keys whose classes are in several components."""
     labelled = members.join(roots, members["class"] == roots["node"], "left") \
