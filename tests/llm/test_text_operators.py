@@ -164,6 +164,37 @@ def test_personal_data_spans(spark):
                    2: [("card", 0, 19), ("phone", 20, 37)], 3: [], 4: [("email", 0, 40003)], 5: [], 6: []}
 
 
+def added_spans(spark, texts):
+    return {r.doc_id: [(KINDS[s.kind], texts[r.doc_id][s.start:s.end]) for s in r.spans if s not in r.base]
+            for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect() if r.spans != r.base}
+
+
+def card_number(i):
+    """A made-up card number with a right check digit."""
+    body = f"4{i * 7919 % 10 ** 14:014d}"
+    total = sum(d if at % 2 else sum(divmod(2 * d, 10)) for at, d in enumerate(map(int, body)))
+    digits = body + str(-total % 10)
+    return " ".join(digits[at:at + 4] for at in range(0, 16, 4))
+
+
+def test_disguised_and_adjoining_personal_data_is_added(spark):
+    # Made-up addresses and numbers; as many disguised as plain ones.
+    plain = [f"write to user{i}@host{i % 7}.com or pay with {card_number(i)}, not {card_number(i)[:-1]}{(int(card_number(i)[-1]) + 1) % 10}"
+             for i in range(1, 121)]
+    disguised = [f"write to user{i} (at) host{i % 7} (dot) com. Thanks" for i in range(120)]
+    adjoining = [f"card {card_number(i)} 12345 in stock" for i in range(200, 260)]
+    other = ["open (at) 9.30 today", "we met (at) noon. Then we left"]
+    texts = plain + disguised + adjoining + other
+    want = {len(plain) + i: [("email", f"user{i} (at) host{i % 7} (dot) com")] for i in range(120)}
+    want |= {len(plain) + 120 + i: [("card", card_number(200 + i))] for i in range(60)}
+    assert added_spans(spark, texts) == want
+
+
+def test_personal_data_is_added_without_examples(spark):
+    texts = ["ask bob (at) example (dot) org", "ask nobody"]  # made up
+    assert added_spans(spark, texts) == {0: [("email", "bob (at) example (dot) org")]}
+
+
 def test_weak_credentials_need_company(spark):
     alone, together = "pwd=abc12", "user=bob pwd=abc12 https://db.example.com/x"
     far = "user=bob" + " filler" * 60 + " pwd=abc12"
