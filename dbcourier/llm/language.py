@@ -109,13 +109,13 @@ class ContextTrees:
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str = "lang") -> ContextTrees:
-    """Context trees from about ``sample`` texts per language, chosen by a hash of the text.
+    """Context trees from about ``sample`` different texts per language, chosen by a hash of the text.
 
-    Null labels and null texts teach nothing. What reaches the driver are counts of the sample.
+    Copies of a text count once, so they neither crowd out other texts nor weigh more. Null labels and null texts teach nothing. What reaches the driver are counts of the sample.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()) \
         .select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    texts = sample_by(known, F.col("lang"), F.col("text"), sample)
+    texts = sample_by(known, F.col("lang"), F.col("text"), sample, copies=True).distinct()
     languages = sorted(row[0] for row in texts.select("lang").distinct().toLocalIterator())
     counts = texts.mapInArrow(functools.partial(_grams, languages=languages), "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()

@@ -27,13 +27,15 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def sample_by(rows: DataFrame, group: Column, key: Column, size: int) -> DataFrame:
+def sample_by(rows: DataFrame, group: Column, key: Column, size: int, copies: bool = False) -> DataFrame:
     """About ``size`` rows of each group (all, if fewer), chosen by a hash of ``key``.
 
     The groups are counted first and a share of the hash range is kept, so no task ever
-    gathers or sorts a group. There must be few groups.
+    gathers or sorts a group. There must be few groups. With ``copies``, rows may share a key:
+    ``size`` then counts different keys, and all rows of a chosen key are returned.
     """
-    counts = rows.groupBy(group.alias("g")).count().where("g is not null").collect()
+    counted = rows.select(group.alias("g"), F.xxhash64(key).alias("k")).distinct() if copies else rows.select(group.alias("g"))
+    counts = counted.groupBy("g").count().where("g is not null").collect()
     share = F.lit(0.0)
     for row in counts:
         share = F.when(group == F.lit(row["g"]), min(1.0, size / row["count"])).otherwise(share)

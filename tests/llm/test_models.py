@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from dbcourier.llm.language import language_job
+from dbcourier.llm.language import language_job, learn_languages
 from dbcourier.llm.quality import quality_job
 from dbcourier.llm.topk import top_k
 from dbcourier.llm.toxicity import build_lexicon, fold, toxicity_job
@@ -42,6 +42,15 @@ def test_lexicon_folds_disguises_and_keeps_exceptions():
     assert build_lexicon([], []).score("zorkish") < 0.5
 
 
+def test_languages_of_many_copies_are_learned_once_each(spark):
+    # Made-up texts: 20 languages of one text each, copied more often than the sample is large.
+    texts = {f"l{i:02}": f"text {chr(97 + i) * 5} of its own" for i in range(20)}
+    rows = [(lang, text) for lang, text in texts.items() for _ in range(50)]
+    trees = learn_languages(spark.createDataFrame(rows, "lang string, text string"), sample=10)
+    assert trees.languages == sorted(texts)
+    assert trees.counts.sum() == sum(map(len, texts.values()))
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
