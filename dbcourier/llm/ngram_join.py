@@ -1,8 +1,8 @@
 """Near duplicates: documents whose word shingle sets have a Jaccard similarity of 80 % or more.
 
 1. Texts with the same shingle set become one class, so copies cost one row each.
-2. MinHash band keys bring similar classes together. Two classes at exactly the threshold
-   share none of the 40 keys with probability 7e-10, more similar ones with less.
+2. MinHash band keys bring similar classes together, more keys for a lower threshold. Two classes
+   at exactly the threshold share no key with probability 1e-9 at most, more similar ones with less.
 3. Every class is first compared with the least class it shares a key with, then, if still
    needed, with the first and last class of each of its keys. In most groups of copies these few
    comparisons already connect everything.
@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,15 +30,20 @@ from dbcourier.llm.staging import free_name, stored
 from dbcourier.sources.tables import read_table
 
 PERCENT = 80
-BANDS, ROWS = 40, 4
+ROWS, MISSED = 4, 1e-9  # MinHash values per band key, and the chance that a pair at the threshold shares no key
 BITS = 2048
 TILE_SHINGLES, TILE_SETS = 2_000_000, 4096  # bounds on one side of a tile
 BROADCAST_ROWS = 1_000_000  # of 24 bytes
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _bands(percent: int) -> int:
+    """Band keys needed at a threshold; above 80 % as many as at 80 %."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 80) / 100) ** ROWS))
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], width: int, bands: int) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, n_shingles, set digest, band keys); the last two null without words."""
-    hasher = sh.MinHasher(BANDS, ROWS)
+    hasher = sh.MinHasher(bands, ROWS)
     for batch in batches:
         sets = [sh.shingle_set(text.as_py(), width) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([
@@ -151,7 +157,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = s
     rows are copies; null ids are kept and name a component only if it has no other id.
     """
     docs = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    sketches = stored(docs.mapInArrow(functools.partial(_sketch, width=width), sketch_schema(docs)), "sketches")
+    sketch = functools.partial(_sketch, width=width, bands=_bands(percent))
+    sketches = stored(docs.mapInArrow(sketch, sketch_schema(docs)), "sketches")
     worded = sketches.where("class is not null")
     classes = stored(worded.groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"),
                                                  F.first("keys").alias("keys")), "classes")

@@ -94,6 +94,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, tile):
     assert as_rows(ngram_join.near_duplicates(spark.createDataFrame(rows, DOCS))) == groups_by_hand(rows)
 
 
+def test_near_duplicates_at_a_low_threshold(spark):
+    # Pairs that share 20 of 40 words, exactly the threshold.
+    text = lambda pair, words: " ".join(f"p{pair}w{i}" for i in words)
+    rows = [row for p in range(150) for row in ((2 * p, text(p, range(30))), (2 * p + 1, text(p, range(10, 40))))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, DOCS), percent=50, width=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(300)}
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
