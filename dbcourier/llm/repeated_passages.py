@@ -108,17 +108,23 @@ def _suspects(words: np.ndarray, cells: np.ndarray, width: int) -> tuple[np.ndar
     return starts, *(run_hashes(words, width, factor)[starts].view(np.int64) for factor in _FACTORS)
 
 
-def _first_places(marked: DataFrame, width: int) -> DataFrame:
-    """(place, firsts): per document, the suspected windows that no earlier document holds."""
+def _first_places(marked: DataFrame, columns: list[str], width: int) -> DataFrame:
+    """(place, firsts): per document, the suspected windows that no earlier document holds.
+
+    ``columns`` names the place, the text and the repeated cells. ``marked`` is read with all its
+    columns, so its shuffle also serves the final step.
+    """
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, text, cells in zip(*(batch.column(c) for c in ("place", "text", "cells"))):
+            for place, text, cells in zip(*(batch.column(c) for c in columns)):
+                if not cells.is_valid:
+                    continue
                 _, a, b = _suspects(word_hashes(text.as_py()), cells.values.to_numpy(), width)
                 _, once = np.unique(a, return_index=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a[once]), pa.array(b[once]), pa.array(np.full(len(once), place.as_py(), np.int64))], ["a", "b", "place"])
 
-    windows = marked.where("cells is not null").select("place", "text", "cells").mapInArrow(list_windows, "a long, b long, place long")
+    windows = marked.mapInArrow(list_windows, "a long, b long, place long")
     return windows.groupBy("a", "b").agg(F.min("place").alias("place")).groupBy("place").agg(F.collect_list("a").alias("firsts"))
 
 
@@ -167,11 +173,10 @@ def drop_repeated_passages(documents: DataFrame, width: int = WIDTH, doc_id: str
     place, extra = free_name(documents, "place"), [free_name(documents, c) for c in ("cells", "firsts")]
     last = F.lit(2 ** 62) + F.pmod(F.xxhash64(text), F.lit(2 ** 62))
     placed = documents.withColumn(place, F.coalesce(F.col(doc_id).cast("long"), last))
-    texts = placed.select(F.col(place).alias("place"), F.col(text).alias("text")).where("text is not null")
-    cells = _repeated_cells(texts, width)
-    firsts = _first_places(texts.join(cells, "place"), width)
-    joined = placed.join(cells.withColumnsRenamed({"place": place, "cells": extra[0]}), place, "left") \
-        .join(firsts.withColumnsRenamed({"place": place, "firsts": extra[1]}), place, "left")
+    cells = _repeated_cells(placed.select(F.col(place).alias("place"), F.col(text).alias("text")), width)
+    marked = placed.join(cells.withColumnsRenamed({"place": place, "cells": extra[0]}), place, "left")
+    firsts = _first_places(marked, [place, text, extra[0]], width)
+    joined = marked.join(firsts.withColumnsRenamed({"place": place, "firsts": extra[1]}), place, "left")
     done = joined.withColumn(detail, _kept(F.col(text), *map(F.col, extra), width))
     return done.select(*[F.col(detail)["text"].alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns],
                        F.struct(f"{detail}.n_words", f"{detail}.n_removed").alias(detail))
