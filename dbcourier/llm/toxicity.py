@@ -28,6 +28,7 @@ PLACES = 5  # different preceding words that a term must follow in toxic texts
 STEMS = range(4, 9)  # lengths of the word beginnings that can become terms
 COUNTERS = 1 << 22
 MIN_SHARE = 0.01  # share of the toxic texts that hold a term, at least
+UNMATCHED = 0.25  # a text without any term scores no higher
 MAX_CLEAN = 0.05  # clean texts with a term for each toxic text with it, at most
 
 # Look-alike letters of other scripts, and digits and signs used as letters.
@@ -81,7 +82,8 @@ class Lexicon:
     def score(self, text: str | None) -> float:
         x, y = self.measure(text)
         a, b, c = self.curve
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * x + c * y))))
+        score = 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * x + c * y))))
+        return score if x else min(score, UNMATCHED)
 
 
 def _terms(words: list[str]):
@@ -99,7 +101,8 @@ def build_lexicon(toxic: list[str], clean: list[str]) -> Lexicon:
     """Learn terms, exceptions and the score curve from texts of both classes.
 
     A term counts by the different words it follows, so copies of one text do not make its
-    words toxic. Without texts of either class no term is learned.
+    words toxic. Without texts of either class, or without a term that tells them apart, the
+    lexicon is empty and every text gets the same low score.
     """
     toxic_folded, clean_folded = ([fold(t) for t in texts] for texts in (toxic, clean))
     # A table of counters by hash finds the few terms that are frequent enough to look at.
@@ -147,7 +150,7 @@ def build_lexicon(toxic: list[str], clean: list[str]) -> Lexicon:
             word = phrase.split()[0]
             weights[phrase] = -sum(weights.get(t, 0) for t in {f" {word} ", *(f" {word[:n]}" for n in STEMS if n <= len(word))})
     lexicon = Lexicon(weights)
-    return Lexicon(weights, _fit([lexicon.measure(t) for t in toxic], [lexicon.measure(t) for t in clean]))
+    return lexicon if not weights else Lexicon(weights, _fit([lexicon.measure(t) for t in toxic], [lexicon.measure(t) for t in clean]))
 
 
 def _fit(toxic: list[tuple[float, float]], clean: list[tuple[float, float]]) -> tuple[float, float, float]:

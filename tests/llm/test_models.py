@@ -40,6 +40,9 @@ def test_lexicon_folds_disguises_and_keeps_exceptions():
     assert all(lexicon.score(t) > 0.5 for t in ("you z0rkish man", "ZОRKISH", "a zorkish day"))  # with a Cyrillic letter
     assert all(lexicon.score(t) < 0.5 for t in ("", None, "a fine day", "the zorkish lamp is on"))
     assert build_lexicon([], []).score("zorkish") < 0.5
+    # Without a term that tells the classes apart, and with one that nearly all clean texts lack.
+    for labelled in (([f"bad {n}" for n in names[:9]], ["fine day"] * 9), (names, names), (toxic, toxic[:1])):
+        assert all(build_lexicon(*labelled).score(t) <= 0.25 for t in ("", None, "a fine day", "word " * 500))
 
 
 def test_languages_of_many_copies_are_learned_once_each(spark):
