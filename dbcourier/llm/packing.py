@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import struct
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,20 +28,23 @@ MIN_CUT = 8  # a smaller gap is padded rather than filled with so short a piece
 MERGE = 32  # partitions whose open windows are merged at the next level
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 192 << 20
+CACHED_CHARS = 64  # longer pieces hardly ever repeat
+ENTRY_BYTES = 100  # what the table needs for an entry besides its text and ids
 
 
 class WordIds(dict):
     """The token ids of space-free pieces of text, as little-endian 32-bit bytes.
 
     The tokenizer never joins tokens over white space, so a text can be encoded piece by piece,
-    and pieces that repeat are looked up. Letters followed by one mark are encoded apart, as the
-    tokenizer splits them too. The table starts anew when it is full.
+    and short pieces are looked up when they repeat. ASCII letters followed by one mark are encoded
+    apart, as the tokenizer splits them too; other letters may change where a word ends. The
+    table is bounded in bytes and starts anew when it is full.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.bytes = vocabulary, 0
 
     def __reduce__(self):
         return WordIds, (self.vocabulary,)
@@ -52,14 +56,17 @@ class WordIds(dict):
         return Tokenizer.from_str(self.vocabulary)
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha():
+        if piece[-1:] in (".", ",") and piece[:-1].isalpha() and piece.isascii():
             ids = self[piece[:-1]] + self[piece[-1]]
         else:
             found = self.tokenizer.encode(piece, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(found)}I", *found)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[piece] = ids
+        if len(piece) <= CACHED_CHARS:
+            self.bytes += sys.getsizeof(piece) + sys.getsizeof(ids) + ENTRY_BYTES
+            if self.bytes > CACHED_BYTES:
+                self.clear()
+                self.bytes = 0
+            self[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:

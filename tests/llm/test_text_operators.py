@@ -135,6 +135,16 @@ def test_benchmark_windows_match_a_plain_search(spark):
 
 # --- packing ---------------------------------------------------------------------------------------
 
+def test_ids_of_all_letters_before_marks_are_the_tokenizers_own():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    letters = [c for c in map(chr, range(0x30000)) if c.isalpha() and not "\u4e10" < c < "\u9ff0" and c < "\U00020010"]
+    pieces = [f"a{c}{mark}" for c in letters for mark in ".,"]
+    want = [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in words.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    assert [p for p, ids in zip(pieces, want) if words[p] != ids] == []
+    assert words["x" * 100] and "x" * 100 not in words
+
+
 def test_every_token_is_packed_once(spark):
     from tokenizers import Tokenizer
 
