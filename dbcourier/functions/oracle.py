@@ -6,6 +6,8 @@ so the literals of a row can be joined without shifting columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,24 @@ NON_TEXT_TYPES = ("tinyint", "smallint", "mediumint", "int", "bigint", "decimal"
 
 NULL_TEXT = "NULL"
 
+# Oracle's reserved words: names like these need double quotes.
+RESERVED_WORDS = frozenset("""
+    ACCESS ADD ALL ALTER AND ANY AS ASC AUDIT BETWEEN BY CHAR CHECK CLUSTER COLUMN COLUMN_VALUE COMMENT COMPRESS
+    CONNECT CREATE CURRENT DATE DECIMAL DEFAULT DELETE DESC DISTINCT DROP ELSE EXCLUSIVE EXISTS FILE FLOAT FOR FROM
+    GRANT GROUP HAVING IDENTIFIED IMMEDIATE IN INCREMENT INDEX INITIAL INSERT INTEGER INTERSECT INTO IS LEVEL LIKE
+    LOCK LONG MAXEXTENTS MINUS MLSLABEL MODE MODIFY NESTED_TABLE_ID NOAUDIT NOCOMPRESS NOT NOWAIT NULL NUMBER OF
+    OFFLINE ON ONLINE OPTION OR ORDER PCTFREE PRIOR PUBLIC RAW RENAME RESOURCE REVOKE ROW ROWID ROWNUM ROWS SELECT
+    SESSION SET SHARE SIZE SMALLINT START SUCCESSFUL SYNONYM SYSDATE TABLE THEN TO TRIGGER UID UNION UNIQUE UPDATE
+    USER VALIDATE VALUES VARCHAR VARCHAR2 VIEW WHENEVER WHERE WITH
+""".split())
+
+
+def identifier(name: str) -> str:
+    """A table or column name as a script writes it: quoted only where Oracle requires it."""
+    if re.fullmatch("[A-Za-z][A-Za-z0-9_$#]*", name) and name.upper() not in RESERVED_WORDS:
+        return name
+    return f'"{name}"'
+
 
 def is_text_type(data_type: str) -> bool:
     return data_type.lower() not in NON_TEXT_TYPES
@@ -115,7 +135,7 @@ def literal(c: Column, data_type: str, spark_type: T.DataType) -> Column:
 
 def into_row(table: str, columns: list[str], literals: list[Column]) -> Column:
     """``  INTO t (a,b) VALUES (x,y)``: one value line of an ``INSERT ALL`` statement."""
-    head = f"  INTO {table} ({','.join(columns)}) VALUES ("
+    head = f"  INTO {identifier(table)} ({','.join(map(identifier, columns))}) VALUES ("
     return F.concat(F.lit(head), F.concat_ws(",", *literals), F.lit(")"))
 
 

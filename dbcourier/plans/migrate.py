@@ -128,7 +128,8 @@ def read_script(spark: SparkSession, path: str) -> DataFrame:
 def script_value_lines(script: DataFrame) -> DataFrame:
     """``(table_name, value_lines)``: value lines per table in a script's text lines."""
     lines = script.filter(F.col("value").startswith("  INTO "))
-    return (lines.select(F.regexp_extract("value", r"^  INTO (\S+) \(", 1).alias("table_name"))
+    name = r'^  INTO (?:"([^"]+)"|(\S+)) \('
+    return (lines.select(F.concat(F.regexp_extract("value", name, 1), F.regexp_extract("value", name, 2)).alias("table_name"))
             .groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("value_lines")))
 
 

@@ -8,6 +8,8 @@ scrapes: its rows enter the same aggregate as heartbeats with no wait id, and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,32 @@ def spikes(gauge: DataFrame, min_value: int = 5, factor: float = 3.0, n: int = 1
         .select(*SCRAPE, "value", F.col("mean").alias("baseline"))
 
 
+def daily_health(status: DataFrame, lock_waits: DataFrame, replicas: DataFrame) -> DataFrame:
+    """Per server and day found in any input: statements and slow queries, the most lock waits
+    at one scrape, the longest replication lag, and scrapes with stopped replication.
+
+    A day without counter increments has null counts; an increment across midnight belongs
+    to the later day.
+    """
+    key = ["server", F.to_date("scraped_at").alias("day")]
+    deltas = counter_deltas(status, ("Questions", "Slow_queries"))
+    counted = lambda name: F.sum(F.when(F.col("variable_name") == name, F.col("delta")))
+    down = ~(F.coalesce(F.lower("io_state") == "yes", F.lit(False))
+             & F.coalesce(F.lower("sql_state") == "yes", F.lit(False)))
+    parts = [
+        status.select(*key).distinct(),
+        deltas.groupBy(*key).agg(counted("Questions").alias("questions"), counted("Slow_queries").alias("slow_queries")),
+        lock_waits.groupBy(*SCRAPE).agg(F.count_distinct("wait_id").alias("n"))
+        .groupBy(*key).agg(F.max("n").alias("peak_lock_waits")),
+        replicas.groupBy(*key).agg(F.max("seconds_behind_source").alias("max_seconds_behind"),
+                                   F.count_distinct(F.when(down, F.col("scraped_at"))).alias("replica_down")),
+    ]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    report = days.groupBy("server", "day").agg(*[F.max(c).alias(c) for c in (
+        "questions", "slow_queries", "peak_lock_waits", "max_seconds_behind", "replica_down")])
+    return report.fillna(0, ["peak_lock_waits", "replica_down"])
+
+
 # ---------------------------------------------------------------------------------------
 # Registered jobs over a folder of tables.
 
@@ -214,3 +242,7 @@ def replication_outages(status: DataFrame) -> DataFrame:
 def replication_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods of stopped replication, for every replica and source."""
     return replication_outages(read_table(spark, tables_dir, "replica_status"))
+
+
+def daily_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_health(*(read_table(spark, tables_dir, t) for t in ("global_status", "lock_waits", "replica_status")))

@@ -1,3 +1,4 @@
+-- Per scrape, the roots of lock-wait chains with the threads they hold up.
 WITH RECURSIVE waits AS (
   SELECT DISTINCT server, scraped_at, requesting_thread_id AS thread, blocking_thread_id AS blocker FROM lock_waits
 ), chain AS (

@@ -1,3 +1,4 @@
+-- Correlation of each digest's calls with lock waits in the same and the next intervals.
 WITH times AS (
   SELECT server, scraped_at, lag(scraped_at) OVER (PARTITION BY server ORDER BY scraped_at) AS start_at,
          row_number() OVER (PARTITION BY server ORDER BY scraped_at) AS i

@@ -1,3 +1,4 @@
+-- Each lock wait with the statement that waited and the last one its blocker had started.
 WITH events AS (
   SELECT * FROM statements
   QUALIFY row_number() OVER (PARTITION BY server, thread_id, event_id ORDER BY captured_at DESC) = 1

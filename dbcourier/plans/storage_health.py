@@ -125,8 +125,8 @@ def optimize_candidates(stats: DataFrame, schema: str = "app") -> DataFrame:
     wanted = scope(schema) & (F.col("engine") == CANDIDATE_ENGINE) & (size >= CANDIDATE_MIN_SIZE) \
         & (free >= CANDIDATE_MIN_FREE) & ratio_at_least(free, size, CANDIDATE_MIN_RATIO_PCT)
     cand = latest_measurement(stats.filter(wanted), stats)
-    sql = F.concat(F.lit("OPTIMIZE TABLE `"), F.col("table_schema"), F.lit("`.`"),
-                   F.col("table_name"), F.lit("`;"))
+    name = lambda c: F.replace(F.col(c), F.lit("`"), F.lit("``"))  # a backquote in a name is doubled
+    sql = F.concat(F.lit("OPTIMIZE TABLE `"), name("table_schema"), F.lit("`.`"), name("table_name"), F.lit("`;"))
     return (_metrics(cand)
             .select("server", "table_name", "total_mb", "free_mb", "free_pct",
                     sql.alias("optimize_sql"))
