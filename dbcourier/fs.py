@@ -34,3 +34,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isFile())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to ``target``, which must not exist yet."""
+    fs, hsource = _fs_and_path(spark, source)
+    _, htarget = _fs_and_path(spark, target)
+    fs.mkdirs(htarget.getParent())
+    if fs.exists(htarget) or not fs.rename(hsource, htarget):
+        raise OSError(f"cannot move {source} to {target}")

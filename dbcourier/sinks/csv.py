@@ -7,7 +7,6 @@ each a complete CSV with its own header, so no single task ever holds a whole ex
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dbcourier.functions.calendar import SEOUL, day_prefix, iso_week_label
+from dbcourier.fs import exists, move
 
 BOM = "﻿"
 
@@ -50,25 +50,20 @@ def csv_ready(df: DataFrame, bom: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
+def csv_options(df: DataFrame) -> dict[str, str]:
+    """The CSV options for ``df``. A lone empty field is quoted, as a blank line is no row."""
+    return {**CSV_OPTIONS, "nullValue": '""', "emptyValue": '""'} if len(df.columns) == 1 else CSV_OPTIONS
+
+
 def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite",
               single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder at ``path``; an empty frame gives a header-only file.
 
     ``single_file`` writes one part file through one task: only for outputs known to be
-    small. A one-column frame is written as text, because the CSV writer drops rows whose
-    only field is null.
+    small.
     """
     ready = csv_ready(df.coalesce(1) if single_file else df, bom)
-    if len(ready.columns) == 1:
-        name = ready.columns[0]
-        c = F.col(name).cast("string")
-        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-        body = ready.select(F.coalesce(F.when(c.rlike('[",\r\n]'), quoted).otherwise(c),
-                                       F.lit("")).alias("value"))
-        header = ready.sparkSession.range(1).select(F.lit(name).alias("value"))
-        header.union(body).write.mode(mode).option("lineSep", "\n").text(path)
-        return
-    ready.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    ready.write.mode(mode).options(**csv_options(df)).csv(path)
 
 
 def daily_path(base: str, table: str, run_at: datetime, tz: str = SEOUL) -> str:
@@ -76,27 +71,26 @@ def daily_path(base: str, table: str, run_at: datetime, tz: str = SEOUL) -> str:
     return f"{base.rstrip('/')}/{day_prefix(run_at, tz)}/{table}"
 
 
-def write_weekly(df: DataFrame, base: str, name: str, ts_col: str, staging: str,
-                 max_parallel: int = 8) -> list[tuple[str, str, int]]:
+def write_weekly(df: DataFrame, base: str, name: str, ts_col: str, staging: str) -> list[tuple[str, str, int]]:
     """Write one CSV export per ISO week of ``ts_col``, each in ``<base>/<name>_<YYYY_WW>``,
     and return the week, folder and number of rows of each. Rows without a time go to the
     week ``undated``.
 
-    One pass over ``df`` stages its rows by week in ``staging``, a new folder in the shared
-    area; rows are range-partitioned on week and time, so a busy week splits. Each week is
-    then written from its own part. A rerun replaces the exports of the weeks it holds.
+    One job writes all weeks to ``staging``, a new folder on the file system of ``base``; busy
+    weeks are split over several files. Each week is then moved to its place. An older export
+    of the same week moves to ``<staging>/replaced``.
     """
     spark = df.sparkSession
-    labelled = df.withColumn("_week", F.coalesce(iso_week_label(F.col(ts_col)), F.lit("undated")))
-    (labelled.repartitionByRange("_week", ts_col).write.mode("errorifexists")
-     .partitionBy("_week").parquet(staging))
-    staged = spark.read.schema(labelled.schema).parquet(staging)
-
-    def write(week: str, rows: int) -> tuple[str, str, int]:
-        path = f"{base.rstrip('/')}/{name}_{week}"
-        write_csv(staged.filter(F.col("_week") == F.lit(week)).select(*df.columns), path)
-        return week, path, rows
-
-    weeks = staged.groupBy("_week").count().orderBy("_week").collect()
-    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        return list(pool.map(lambda r: write(*r), weeks))
+    week = F.coalesce(iso_week_label(F.col(ts_col)), F.lit("undated")).alias("_week")
+    weeks = df.groupBy(week).count().orderBy("_week").collect()
+    ready = csv_ready(df.select("*", week))
+    (ready.hint("rebalance", "_week").write.mode("errorifexists").partitionBy("_week")
+     .options(**csv_options(df)).csv(f"{staging}/weeks"))
+    out = []
+    for label, rows in weeks:
+        path = f"{base.rstrip('/')}/{name}_{label}"
+        if exists(spark, path):
+            move(spark, path, f"{staging}/replaced/{name}_{label}")
+        move(spark, f"{staging}/weeks/_week={label}", path)
+        out.append((label, path, rows))
+    return out

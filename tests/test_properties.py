@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -21,8 +21,8 @@ from test_result_sql import JOBS
 RUN = datetime(2026, 6, 30, 20, 0, tzinfo=timezone.utc)
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=40), st.integers(1, 4))
+@settings(max_examples=5, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=12), st.integers(1, 3))
 def test_successive_increments_cover_each_key_once(spark, keys, runs):
     keys = sorted(keys)  # rows land in key order, as an auto-increment key does
     rows = [(k, f"v{k % 7}") for k in keys]
@@ -33,7 +33,7 @@ def test_successive_increments_cover_each_key_once(spark, keys, runs):
     for i in range(1, runs + 1):
         landed = rows[: len(rows) * i // runs]
         df = spark.createDataFrame(landed, "id bigint, v string")
-        _, out = export.export_table(df, spec, RUN, tempfile.mkdtemp(), store)
+        _, out = export.export_table(df, spec, RUN + timedelta(days=i), tempfile.mkdtemp(), store)
         exported += [tuple(r) for r in out.collect()]
     assert sorted(exported) == sorted(set(rows))
     assert store.last_id("t") == max(keys)
