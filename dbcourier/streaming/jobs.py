@@ -3,8 +3,8 @@
 Each micro-batch writes its result to its own folder ``<sink>/batch=<id>`` with overwrite,
 so a batch that Spark replays after a failure rewrites the same folder: together with the
 checkpointed source offsets this gives exactly-once output. What must be known across
-batches is read back from the folders of earlier ones, not kept in Spark's state store.
-Hence memory does not grow with the history, and late rows count however late they land.
+batches is kept in a :class:`BatchLog`, not in Spark's state store. Hence neither memory nor
+the folders that a batch reads grow with the history, and late rows count however late they land.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from dbcourier.plans.monitoring import LOCK_WAITS_METRIC
 from dbcourier.plans.workload import summarize_digests
 from dbcourier.session import new_run_dir
 from dbcourier.sources.tables import read_stream_table, read_table
+from dbcourier.streaming.batch_log import BatchLog
 
 BATCH_COL = "batch"
 FILES_PER_BATCH = 1000  # a long backlog is read in several micro-batches
-KEY_SPAN = 2 ** 24  # keys in one range of the table of exported rows
 
 
 def run_batches(stream: DataFrame, write_batch, checkpoint: str, every: str | None = None):
@@ -62,9 +62,9 @@ def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint
 
     The start watermark is recorded beside the checkpoint on the first run, so a restart
     filters exactly as the first run did while the source's checkpointed offsets make it
-    neither repeat nor skip files. Copies of a row may land in different batches: the digest
-    of each exported row is kept in a table split by key range, and a batch is compared with
-    the ranges of its own keys only.
+    neither repeat nor skip files. Copies of a row may land in different batches: the digests
+    of exported rows are kept in key order, and a batch is compared with the range of its own
+    keys only.
     """
     spark = stream.sparkSession
     start = VersionedTable(spark, f"{checkpoint}/_start_watermark", "last_id bigint")
@@ -72,19 +72,18 @@ def stream_export(stream: DataFrame, table: str, key: str, sink: str, checkpoint
         start.publish(spark.createDataFrame([(store.last_id(table),)], "last_id bigint"))
     low = int(start.read().collect()[0][0])
     columns = stream.columns
-    exported = f"{checkpoint}/exported_rows"
-    identity = T.StructType().add("digest", "string").add("key_range", "long")
+    identity = T.StructType().add("key", "long").add("digest", "string")
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
-        key_range = F.floor(numeric_key(F.col(key)) / KEY_SPAN).cast("bigint")
-        rows = batch.select(F.struct(*columns).alias("row"), row_digest(batch).alias("digest"),
-                            key_range.alias("key_range")).dropDuplicates(["key_range", "digest"])
-        ranges = [r[0] for r in batch.select(key_range).distinct().collect()]
-        before = landed(batch.sparkSession, exported, identity).filter(
-            (F.col(BATCH_COL) < batch_id) & F.col("key_range").isin(ranges))
-        fresh = rows.join(before, ["key_range", "digest"], "left_anti").persist()
-        (fresh.select("key_range", "digest").repartitionByRange("key_range", "digest")
-         .write.mode("overwrite").partitionBy("key_range").parquet(f"{exported}/{BATCH_COL}={batch_id}"))
+        exported = BatchLog(batch.sparkSession, f"{checkpoint}/exported_rows", identity, "key")
+        exported.merge(before=batch_id)
+        number = numeric_key(F.col(key)).cast("bigint")
+        rows = batch.select(F.struct(*columns).alias("row"), number.alias("key"),
+                            row_digest(batch).alias("digest")).dropDuplicates(["key", "digest"])
+        first, last = batch.agg(F.min(number), F.max(number)).first()
+        before = exported.read(before=batch_id).filter(F.col("key").between(first, last))
+        fresh = rows.join(before, ["key", "digest"], "left_anti").persist()
+        exported.write(fresh.select("key", "digest"), batch_id)
         (normalize_nulls(fresh.select("row.*")).write.mode("overwrite")
          .parquet(f"{sink}/{BATCH_COL}={batch_id}"))
         high = fresh.agg(F.max(numeric_key(F.col("row")[key]))).collect()[0][0]
@@ -121,9 +120,15 @@ def scrapes_of(lock_waits: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def total_counts(parts: DataFrame) -> DataFrame:
-    """The sums of the batches' counts, per group."""
-    keys = [c for c in parts.columns if c not in ("n", "newest", BATCH_COL)]
-    return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    """The sums of the batches' counts, per group, with the newest scrape of each."""
+    keys = [c for c in parts.columns if c not in ("n", "newest")]
+    return parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("newest").alias("newest"))
+
+
+def counts_log(spark: SparkSession, sink: str, schema: T.StructType) -> BatchLog:
+    """The counts in a sink of :func:`stream_counts`, in the order of their time."""
+    time = next(f.name for f in schema if f.name in ("window_end", "scraped_at"))
+    return BatchLog(spark, f"{sink}/counts", schema, time, total_counts)
 
 
 def stream_counts(stream: DataFrame, count, closes: str, sink: str, checkpoint: str,
@@ -133,19 +138,26 @@ def stream_counts(stream: DataFrame, count, closes: str, sink: str, checkpoint:
     Each batch's counts go to ``<sink>/counts``; :func:`total_counts` over them is the result
     at any time, late rows included. A group is complete once a scrape ``delay`` after its
     time ``closes`` has landed; its total is then written once to ``<sink>/complete``. Rows
-    that land later still correct the totals.
+    that land later still correct the totals. A batch reads only the groups that it completes.
     """
     schema = count(stream).schema
+    newest_only = T.StructType([schema["newest"]])
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        count(batch).write.mode("overwrite").parquet(f"{sink}/counts/{BATCH_COL}={batch_id}")
-        parts = landed(batch.sparkSession, f"{sink}/counts", schema).filter(F.col(BATCH_COL) <= batch_id)
-        newest, newest_before = parts.agg(
-            F.max("newest"), F.max(F.when(F.col(BATCH_COL) < batch_id, F.col("newest")))).collect()[0]
+        spark = batch.sparkSession
+        counts = counts_log(spark, sink, schema)
+        progress = BatchLog(spark, f"{sink}/progress", newest_only, "newest", lambda rows: rows.agg(F.max("newest").alias("newest")))
+        for log in (counts, progress):
+            log.merge(before=batch_id)
+        counts.write(count(batch), batch_id)
+        newest_before = progress.read(before=batch_id).agg(F.max("newest")).first()[0]
+        newest = max(filter(None, (newest_before, batch.agg(F.max("scraped_at")).first()[0])), default=None)
+        progress.write(spark.createDataFrame([(newest,)], newest_only), batch_id)
+        parts = counts.read(before=batch_id + 1)
         complete = F.lit(False) if newest is None else F.col(closes) <= F.lit(newest - delay)
         if newest_before is not None:
             complete &= F.col(closes) > F.lit(newest_before - delay)
-        (total_counts(parts.filter(complete)).write.mode("overwrite")
+        (total_counts(parts.filter(complete)).drop("newest").write.mode("overwrite")
          .parquet(f"{sink}/complete/{BATCH_COL}={batch_id}"))
 
     return run_batches(stream, count_batch, checkpoint, every)
@@ -153,13 +165,13 @@ def stream_counts(stream: DataFrame, count, closes: str, sink: str, checkpoint:
 
 def lock_wait_windows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """Waits per server and window so far, from a sink of :func:`stream_counts`."""
-    return total_counts(landed(spark, f"{sink}/counts", schema)).select(
+    return total_counts(counts_log(spark, sink, schema).read()).select(
         "server", "window_start", "window_end", F.col("n").alias("waits"))
 
 
 def lock_wait_samples(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """One gauge sample per scrape so far, from a sink of :func:`stream_counts`."""
-    return total_counts(landed(spark, f"{sink}/counts", schema)).select(
+    return total_counts(counts_log(spark, sink, schema).read()).select(
         "server", "scraped_at", F.lit(LOCK_WAITS_METRIC).alias("metric"), F.col("n").alias("value"))
 
 

@@ -3,16 +3,19 @@ batch jobs."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dbcourier.functions.cleanse import normalize_nulls
 from dbcourier.operators.watermark import ControlStore
 from dbcourier.plans import monitoring, workload
 from dbcourier.sources.tables import read_stream_table, read_table
 from dbcourier.streaming import jobs
+from dbcourier.streaming.batch_log import BatchLog
 
 
 def _land(df, folder, name, parts=1):
@@ -20,6 +23,30 @@ def _land(df, folder, name, parts=1):
     df.repartition(parts).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
 
+def test_many_batches_are_read_from_few_folders(spark):
+    schema = T.StructType().add("k", "long").add("n", "long")
+    add_up = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    log = BatchLog(spark, tempfile.mkdtemp(), schema, "k", add_up, fan_in=4)
+    for batch in range(45):
+        log.merge(before=batch)
+        assert len(log.runs()) <= 10 and log.read(before=batch).agg(F.sum("n")).first()[0] == (batch or None)
+        for _ in range(1 + batch % 2):  # some batches run twice
+            log.write(spark.createDataFrame([(batch % 3, 1)], schema).coalesce(1), batch)
+    assert {tuple(r) for r in add_up(log.read()).collect()} == {(0, 15), (1, 15), (2, 15)}
+    # A merge that was cut short does not count.
+    os.remove(f"{log.folder}/2-0-15/_SUCCESS")
+    assert log.read().agg(F.sum("n")).first()[0] == 45
+
+
+def test_sparse_keys_make_no_more_folders(spark):
+    land, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    df = spark.range(500).select((F.col("id") * 2 ** 53 + 1).alias("id"), F.lit("v").alias("v"))
+    _land(df, land, "sales")
+    _land(df, land, "sales")
+    assert _export(spark, land, run, ControlStore(spark, f"{run}/state")).count() == 500
+    assert len(os.listdir(f"{run}/cp/exported_rows")) == 2
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
