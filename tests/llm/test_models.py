@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from dbcourier.llm.language import language_job, learn_languages
-from dbcourier.llm.quality import quality_job
+from dbcourier.llm.quality import learn_quality, quality_job, score_quality, sure_from
 from dbcourier.llm.topk import top_k
 from dbcourier.llm.toxicity import build_lexicon, fold, toxicity_job
 
@@ -54,6 +54,33 @@ def test_languages_of_many_copies_are_learned_once_each(spark):
     assert trees.counts.sum() == sum(map(len, texts.values()))
 
 
+def test_one_view_teaches_the_other(spark):
+    # Made-up corpus: the source tells good from bad documents, and so does the length of words. Labelled ones
+    # have words of 3 or 4 letters only; what 5 to 8 letters mean can only be learned from the other view.
+    rows = [(i, " ".join(["abcdefgh"[:3 + i % 6]] * (20 + i % 7)), "en", "good" if i % 2 == 0 else "bad", 100, "x") for i in range(1800)]
+    rows += [(i, rows[i % 6][1], None, None, None, None) for i in range(5000, 5060)] + [(None, None, None, None, None, None), (9000, "", "", "", 0, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, label string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(1800) if i % 6 < 2] + [(3, None), (None, 1)], "doc_id long, quality int")
+
+    def right(rounds):
+        model = spark.sparkContext.broadcast(learn_quality(documents, labels, rounds=rounds))
+        scores = {r.doc_id: r.score for r in score_quality(documents, model).collect()}
+        assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores.values())
+        return sum((scores[i] >= 0.5) == (rows[i % 6][0] % 2 == 0) for i in range(5000, 5060))
+
+    assert right(rounds=3) == 60 > right(rounds=0)
+    model = spark.sparkContext.broadcast(learn_quality(documents, labels.limit(0)))
+    assert {r.score for r in score_quality(documents, model).collect()} == {0.5}
+
+
+def test_a_view_that_knows_only_the_share_of_classes_teaches_nothing():
+    pick = np.random.RandomState(1)
+    y = (pick.rand(3000) < 0.86).astype(int)
+    assert np.isinf(sure_from(pick.rand(3000), y)).all()
+    low, high = sure_from(y + pick.rand(3000) * 0.9, y)
+    assert 0.7 < low < 1.1 and 0.7 < high < 1.1
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
