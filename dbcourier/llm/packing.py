@@ -12,6 +12,7 @@ import functools
 import os
 import struct
 import sys
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,12 +34,18 @@ CACHED_CHARS = 64  # longer pieces hardly ever repeat
 ENTRY_BYTES = 100  # what the table needs for an entry besides its text and ids
 
 
+def _keeps_letters(piece: str) -> bool:
+    """Whether composing and lower-casing leave every letter a letter. Of composed letters, only
+    the dotted capital I gets a mark of its own in lower case."""
+    return piece.isascii() or (unicodedata.is_normalized("NFC", piece) and "İ" not in piece)
+
+
 class WordIds(dict):
     """The token ids of space-free pieces of text, as little-endian 32-bit bytes.
 
     The tokenizer never joins tokens over white space, so a text can be encoded piece by piece,
-    and short pieces are looked up when they repeat. ASCII letters followed by one mark are encoded
-    apart, as the tokenizer splits them too; other letters may change where a word ends. The
+    and short pieces are looked up when they repeat. Letters followed by one mark are encoded apart,
+    as the tokenizer splits them too, unless it would turn a letter into several characters. The
     table is bounded in bytes and starts anew when it is full.
     """
 
@@ -56,7 +63,7 @@ class WordIds(dict):
         return Tokenizer.from_str(self.vocabulary)
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha() and piece.isascii():
+        if piece[-1:] in (".", ",") and piece[:-1].isalpha() and _keeps_letters(piece):
             ids = self[piece[:-1]] + self[piece[-1]]
         else:
             found = self.tokenizer.encode(piece, add_special_tokens=False).ids
