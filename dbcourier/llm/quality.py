@@ -126,8 +126,8 @@ def _cells(columns: list[pa.Array]) -> list[np.ndarray]:
 def _featured(batches):
     for batch in batches:
         if batch.num_rows:
-            cells = [pa.array(list(c), pa.list_(pa.int64())) for c in _cells(batch.columns[2:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *cells], ["doc_id", "y", "texts", "metadata"])
+            cells = [pa.array(list(c.astype(np.int32)), pa.list_(pa.int32())) for c in _cells(batch.columns[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *cells], ["doc_id", "texts", "metadata"])
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -162,9 +162,10 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     often as they occur. Null ids and labels teach nothing.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("y"))
-    rows = stored(documents.select("doc_id", "text", *METADATA).join(known, "doc_id", "left").select("doc_id", "y", "text", *METADATA)
-                  .withColumn("doc_id", F.xxhash64("doc_id"))
-                  .mapInArrow(_featured, "doc_id long, y int, texts array<long>, metadata array<long>"), "quality-features")
+    # The labels meet the features, not the texts, and by a shuffle at every size, as both grow.
+    featured = documents.select("doc_id", "text", *METADATA).mapInArrow(
+        _featured, documents.select("doc_id").schema.simpleString()[7:-1].replace(":", " ") + ", texts array<int>, metadata array<int>")
+    rows = stored(featured.join(known.hint("merge"), "doc_id", "left").withColumn("doc_id", F.xxhash64("doc_id")), "quality-features")
     held_out = F.pmod(F.col("doc_id"), F.lit(3)) == 0
     labelled = _count(rows.where(F.col("y").isNotNull() & ~held_out), lambda y, cells: [y.to_numpy(), y.to_numpy()])
     check = sample_by(rows.where(F.col("y").isNotNull() & held_out), F.col("y"), F.col("doc_id"), sample).orderBy("doc_id").toArrow()
