@@ -75,11 +75,12 @@ def recent_statements(statements: DataFrame, n: int = 10) -> DataFrame:
                          "timer_wait")
 
 
-def latest_completed_events(statements: DataFrame) -> DataFrame:
+def latest_completed_events(statements: DataFrame, columns: tuple[str, ...] = (
+        "digest", "digest_text", "timer_wait", "rows_examined")) -> DataFrame:
     """One row per completed event ``(server, thread_id, event_id)``: its copy with the
     latest capture. ``max_by`` is a partial aggregate, so copies merge map-side."""
     done = statements.filter(F.col("end_event_id").isNotNull())
-    payload = F.struct("digest", "digest_text", "timer_wait", "rows_examined")
+    payload = F.struct(*columns)
     return (done.groupBy("server", "thread_id", "event_id")
             .agg(F.max_by(payload, F.col("captured_at")).alias("e"))
             .select("server", "thread_id", "event_id", "e.*"))
@@ -111,6 +112,46 @@ def summarize_digests(statements: DataFrame) -> DataFrame:
     return summarize_events(latest_completed_events(statements))
 
 
+_NAME = "`((?:[^`]|``)+)`"
+_USE = r"(^\s*UPDATE|\b(?:DELETE\s+FROM|FROM|JOIN|INTO))\s*" + _NAME + r"(?:\s*\.\s*" + _NAME + ")?"
+
+
+def tables_used(text: Column, schema: Column) -> Column:
+    """The tables that a normalised statement names after FROM, JOIN, INTO or a leading UPDATE,
+    as an array of ``(table_schema, table_name, written)``, each table once.
+
+    Other quoted names are matched as well and then left out, so that a keyword inside one is
+    not taken for a clause. Names without a schema belong to ``schema``.
+    """
+    part = lambda m, group: F.lower(F.replace(F.regexp_extract(m, "(?i)" + _USE, group), F.lit("``"), F.lit("`")))
+    uses = F.filter(F.regexp_extract_all(text, F.lit(f"(?i){_USE}|{_NAME}"), F.lit(0)), lambda m: ~m.startswith("`"))
+    named = F.transform(uses, lambda m: F.struct(
+        F.when(part(m, 3) != "", part(m, 2)).otherwise(F.lower(schema)).alias("table_schema"),
+        F.when(part(m, 3) != "", part(m, 3)).otherwise(part(m, 2)).alias("table_name"),
+        m.rlike(r"(?i)^\s*(?:UPDATE|DELETE|INTO)").alias("written")))
+    same = lambda a, b: a["table_schema"].eqNullSafe(b["table_schema"]) & (a["table_name"] == b["table_name"])
+    return F.transform(F.array(F.array_distinct(named)), lambda all_: F.filter(
+        all_, lambda a: a["written"] | ~F.exists(all_, lambda b: b["written"] & same(a, b))))[0]
+
+
+def table_load(statements: DataFrame) -> DataFrame:
+    """Per server and table, the completed statements that read and write it and their time.
+
+    Statements are summed up by text first, so each text is searched for tables only once per
+    server, and a busy table's statements never meet in one task.
+    """
+    time = F.coalesce(F.col("timer_wait"), F.lit(0)).cast("decimal(38,0)")
+    texts = (latest_completed_events(statements, ("digest_text", "current_schema", "timer_wait"))
+             .groupBy("server", "digest_text", "current_schema")
+             .agg(F.count(F.lit(1)).alias("calls"), F.sum(time).cast("decimal(38,0)").alias("picos")))
+    used = texts.select("server", "calls", "picos", F.explode(tables_used(F.col("digest_text"), F.col("current_schema"))).alias("t"))
+    calls = lambda written: F.sum(F.when(F.col("t.written") == written, F.col("calls")).otherwise(0)).cast("bigint")
+    return (used.groupBy("server", F.col("t.table_schema").alias("table_schema"), F.col("t.table_name").alias("table_name"))
+            .agg(calls(False).alias("reads"), calls(True).alias("writes"), F.sum("picos").cast("decimal(38,0)").alias("picos"))
+            .select("server", "table_schema", "table_name", "reads", "writes",
+                    picos_to_seconds(F.col("picos"), 3, 38).alias("total_sec")))
+
+
 def latest_snapshot(df: DataFrame, ts: str = "scraped_at") -> DataFrame:
     """Rows of each server's latest snapshot (a per-server maximum joined back)."""
     latest = df.groupBy("server").agg(F.max(ts).alias(ts))
@@ -430,3 +471,7 @@ def digest_regressions(snapshots: DataFrame, min_calls: int = 10, factor: int =
 
 def digest_regressions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digest_regressions(_t(spark, tables_dir, "digest_snapshots"))
+
+
+def table_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_load(read_table(spark, tables_dir, "statements"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dbcourier.plans import (catalog, export, locking, migrate, monitoring, result_sql, storage_health,
+from dbcourier.plans import (catalog, export, incidents, locking, migrate, monitoring, result_sql, storage_health,
                              target_schema, workload)
 from dbcourier.streaming import jobs as streaming
 
@@ -18,7 +18,7 @@ JOBS = {
     "frag_summary": storage_health.frag_summary_job,
     "frag_trend": storage_health.frag_trend_job,
 }
-for _module in (catalog, export, locking, migrate, monitoring, storage_health, target_schema, workload, streaming):
+for _module in (catalog, export, incidents, locking, migrate, monitoring, storage_health, target_schema, workload, streaming):
     for _name in dir(_module):
         if _name.endswith("_job"):
             JOBS.setdefault(_name[:-4], getattr(_module, _name))
