@@ -9,10 +9,9 @@ code wins.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,105 +19,138 @@ from dbcourier.llm.staging import sample_by
 from dbcourier.sources.tables import read_table
 
 SAMPLE = 1000  # labelled texts per language that the trees are built from
-MIN_SEEN = 8  # a three-byte context seen less often is left to its shorter contexts
+ORDERS = 4  # contexts of zero to three bytes
+MIN_SEEN = 8  # a three-byte context that a language has less often is left to its shorter contexts
 START = b"\n\n\n"
 UNKNOWN = "und"
-CHUNK = 1 << 20
+CELLS = 1 << 20  # (byte, language) pairs scored at a time
 
 
-def _grams(batches, languages: list[str]):
+def _grams(batches):
     """Counts of (three bytes of context, next byte) per language."""
     for batch in batches:
-        for lang in languages:
-            texts = batch.column(1).filter(pa.array([v == lang for v in batch.column(0).to_pylist()], pa.bool_()))
-            codes = [_codes(text.as_py()) for text in texts if text.as_py()]
-            if codes:
-                found, counts = np.unique(np.concatenate(codes), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(counts)],
-                    ["lang", "gram", "n"])
-
-
-def _codes(text: str) -> np.ndarray:
-    b = np.frombuffer(START + text.encode("utf-8", "replace"), np.uint8).astype(np.uint32)
+        for lang in pc.unique(batch.column(0)):
+            texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
+            codes = [_codes(START + text.as_py().encode("utf-8", "replace")) for text in texts]
+            found, counts = np.unique(np.concatenate(codes), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang.as_py()] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(counts)],
+                ["lang", "gram", "n"])
+
+
+def _codes(data: bytes) -> np.ndarray:
+    """Each byte after the third, with the three before it, as one number."""
+    b = np.frombuffer(data, np.uint8).astype(np.uint32)
     return (b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:]
 
 
+class _Costs:
+    """Bits by (code, language), for the pairs that occur; entries are sorted by code."""
+
+    def __init__(self, codes: np.ndarray, lang: np.ndarray, bits: np.ndarray):
+        self.codes, first = np.unique(codes, return_index=True)
+        self.first = np.append(first, len(codes))
+        self.lang, self.bits = lang.astype(np.int32), bits.astype(np.float32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(position in ``wanted``, language, bits) of all entries of the wanted codes."""
+        at = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
+        known = np.flatnonzero(self.codes[at] == wanted)
+        first, end = self.first[at[known]], self.first[at[known] + 1]
+        n = end - first
+        entries = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        return np.repeat(known, n), self.lang[entries], self.bits[entries]
+
+
 class ContextTrees:
     """Code lengths of every language's context tree.
 
     ``grams``, ``lang`` and ``counts`` list how often each four-byte sequence occurs in each
-    language; the counts of shorter contexts are sums of these.
+    language; the counts of shorter contexts are sums of these. Memory grows with the sequences
+    that languages have, not with all combinations.
     """
 
     def __init__(self, languages: list[str], grams: np.ndarray, lang: np.ndarray, counts: np.ndarray):
-        self.languages, self.grams, self.lang, self.counts = languages, grams, lang, counts
-
-    def __reduce__(self):
-        return ContextTrees, (self.languages, self.grams, self.lang, self.counts)
-
-    @functools.cached_property
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbol of each byte, the longest known context of three symbols, and bits per
-        (context, next symbol, language)."""
-        parts = [(self.grams >> s & 255).astype(np.int64) for s in (24, 16, 8, 0)]
-        seen = np.unique(np.concatenate(parts))
-        size = len(seen) + 1  # the last symbol stands for every byte not seen
-        symbol = np.full(256, size - 1, np.int32)
-        symbol[seen] = np.arange(len(seen))
-        a, b, c, d = (symbol[p].astype(np.int64) for p in parts)
-        contexts = [np.zeros(len(d), np.int64), c, b * size + c, (a * size + b) * size + c]
-        longest = np.zeros(size ** 3, np.int32)
-        rows, first = [np.full((1, size, len(self.languages)), 1 / 256)], 0
-        everything = np.arange(size ** 3)
-        for order, context in enumerate(contexts):
-            names, at = np.unique(context, return_inverse=True)
-            total = np.bincount(at, self.counts)
-            often = total >= (MIN_SEEN if order == 3 else 1)
-            place = np.cumsum(often) - 1
-            table = np.zeros((often.sum(), size, len(self.languages)))
-            use = often[at]
-            np.add.at(table, (place[at[use]], d[use], self.lang[use]), self.counts[use])
-            kinds = (table > 0).sum(axis=1, keepdims=True)
-            whole = table.sum(axis=1, keepdims=True) + kinds
+        self.languages, self.counts, self.seen, self.escapes = languages, counts, [], []
+        if not languages:
+            return
+        for order in range(ORDERS):
+            code = grams.astype(np.int64) & (1 << 8 * (order + 1)) - 1
+            pairs, at = np.unique(code * len(languages) + lang, return_inverse=True)
+            n = np.bincount(at, counts)
+            code, language = pairs // len(languages), pairs % len(languages)
+            contexts, at = np.unique((code >> 8) * len(languages) + language, return_inverse=True)
+            total, kinds = np.bincount(at, n), np.bincount(at)
+            often = total >= (MIN_SEEN if order == ORDERS - 1 else 1)
             # Method C: the escape weighs as much as the number of different next bytes.
-            shorter = np.concatenate(rows)[longest[names[often]]]
-            own = np.where(table > 0, table / np.maximum(whole, 1), kinds / np.maximum(whole, 1) * shorter)
-            first += len(rows[-1])
-            rows.append(np.where(kinds > 0, own, shorter))
-            lookup = np.full(size ** order, -1, np.int64)
-            lookup[names[often]] = np.arange(often.sum()) + first
-            better = lookup[everything % size ** order]
-            longest = np.where(better >= 0, better, longest).astype(np.int32)
-        return symbol, longest, (-np.log2(np.concatenate(rows))).astype(np.float32)
-
-    def score(self, text: str | None) -> tuple[str, float]:
-        """The language of a text and its share of the probability over all languages."""
-        if not self.languages or not any(map(str.isalpha, text or "")):
-            return UNKNOWN, 0.0
-        symbol, longest, bits = self.tables
-        size, length = bits.shape[1], np.zeros(len(self.languages))
-        data = symbol[np.frombuffer(START + text.encode("utf-8", "replace"), np.uint8)]
-        for i in range(0, len(data) - 3, CHUNK):
-            s = data[i:i + CHUNK + 3]
-            context = longest[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            length += bits[context, s[3:]].sum(axis=0, dtype=np.float64)
-        share = np.exp2(np.maximum(length.min() - length, -1000))
-        best = int(length.argmin())
-        return self.languages[best], float(1 / share.sum())
+            bits, use = -np.log2(n / (total + kinds)[at]), often[at]
+            self.seen.append(_Costs(code[use], language[use], bits[use]))
+            escape = -np.log2(kinds / (total + kinds))
+            self.escapes.append(_Costs(contexts[often] // len(languages), contexts[often] % len(languages), escape[often]))
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """The cost of each code's last byte after its first three, per language."""
+        out = np.full((len(codes), len(self.languages)), 8, np.float32)
+        codes = codes.astype(np.int64)
+        for order, (seen, escapes) in enumerate(zip(self.seen, self.escapes)):
+            code = codes & (1 << 8 * (order + 1)) - 1
+            if len(seen.codes):
+                row, lang, bits = escapes.find(code >> 8)
+                out[row, lang] += bits
+                row, lang, bits = seen.find(code)
+                out[row, lang] = bits
+        return out
+
+    def _pieces(self, texts: list[str | None]):
+        """(places of texts, lengths, codes) of pieces that are scored together."""
+        size = max(1024, CELLS // len(self.languages))
+        places, codes, total = [], [], 0
+        for i, text in enumerate(texts):
+            data = START + (text or "").encode("utf-8", "replace")
+            for at in range(0, len(data) - 3, size):
+                places.append(i)
+                codes.append(_codes(data[at:at + size + 3]))
+                total += len(codes[-1])
+                if total >= size:
+                    yield places, [len(c) for c in codes], np.concatenate(codes)
+                    places, codes, total = [], [], 0
+        if codes:
+            yield places, [len(c) for c in codes], np.concatenate(codes)
+
+    def code_lengths(self, texts: list[str | None]) -> np.ndarray:
+        """The bits that each language's tree needs for each text."""
+        out = np.zeros((len(texts), len(self.languages)))
+        for places, lengths, codes in self._pieces(texts) if self.languages else ():
+            different, at = np.unique(codes, return_inverse=True)
+            cost = self.bits(different)[at]
+            np.add.at(out, places, np.add.reduceat(cost, np.cumsum([0, *lengths[:-1]]), axis=0, dtype=np.float64))
+        return out
+
+    def score(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Each text's language and its share of the probability over all languages."""
+        out = []
+        for text, length in zip(texts, self.code_lengths(texts)):
+            if self.languages and any(map(str.isalpha, text or "")):
+                share = np.exp2(np.maximum(length.min() - length, -1000))
+                out.append((self.languages[int(length.argmin())], float(1 / share.sum())))
+            else:
+                out.append((UNKNOWN, 0.0))
+        return out
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE, text: str = "text", lang: str = "lang") -> ContextTrees:
     """Context trees from about ``sample`` different texts per language, chosen by a hash of the text.
 
-    Copies of a text count once, so they neither crowd out other texts nor weigh more. Null labels and null texts teach nothing. What reaches the driver are counts of the sample.
+    Copies of a text count once, so they neither crowd out other texts nor weigh more. Null labels
+    and null or empty texts teach nothing; a language without other texts is not learned. What
+    reaches the driver are counts of the sample.
     """
-    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()) \
+    known = labelled.where(F.col(lang).isNotNull() & (F.col(text) != "")) \
         .select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     texts = sample_by(known, F.col("lang"), F.col("text"), sample, copies=True).distinct()
-    languages = sorted(row[0] for row in texts.select("lang").distinct().toLocalIterator())
-    counts = texts.mapInArrow(functools.partial(_grams, languages=languages), "lang string, gram long, n long") \
+    counts = texts.mapInArrow(_grams, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(pc.unique(counts["lang"]).to_pylist())
     place = {name: i for i, name in enumerate(languages)}
     return ContextTrees(languages, counts["gram"].to_numpy(), np.array([place[x] for x in counts["lang"].to_pylist()], np.int64),
                         counts["n"].to_numpy().astype(np.float64))
@@ -127,11 +159,12 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE, text: str = "text
 def predict_language(text: Column, trees) -> Column:
     """struct<lang, score> of a text column; ``trees`` is a broadcast of ContextTrees.
 
-    Text that is null or has no letter gets the language ``und`` and score 0.
+    Text that is null or has no letter gets the language ``und`` and score 0. Of languages with
+    equal code lengths, the first in alphabetical order wins. Repeated rows are scored alike.
     """
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [trees.value.score(t.as_py()) for t in texts]
+        found = trees.value.score(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 

@@ -54,6 +54,47 @@ def test_languages_of_many_copies_are_learned_once_each(spark):
     assert trees.counts.sum() == sum(map(len, texts.values()))
 
 
+def test_code_lengths_equal_a_plain_context_tree(spark):
+    # Made-up texts. "zz" has only texts that teach nothing.
+    taught = {"aa": ["abra cadabra " * 9, "abc"], "bb": ["барабан и абрикос " * 5], "cc": ["x"]}
+    rows = [(lang, text) for lang, texts in taught.items() for text in texts] + [("zz", ""), ("zz", None), (None, "abra")]
+    trees = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert trees.languages == ["aa", "bb", "cc"]
+
+    def plain(lang, text):
+        after = [{} for _ in range(4)]  # per order: context -> next byte -> count
+        for known in taught[lang]:
+            data = b"\n\n\n" + known.encode()
+            for i in range(3, len(data)):
+                for order in range(4):
+                    nexts = after[order].setdefault(data[i - order:i], {})
+                    nexts[data[i]] = nexts.get(data[i], 0) + 1
+        bits, data = 0.0, b"\n\n\n" + text.encode()
+        for i in range(3, len(data)):
+            p = 1.0
+            for order in (3, 2, 1, 0):
+                nexts = after[order].get(data[i - order:i], {})
+                total = sum(nexts.values())
+                if total < (8 if order == 3 else 1):
+                    continue
+                if data[i] in nexts:
+                    p *= nexts[data[i]] / (total + len(nexts))
+                    break
+                p *= len(nexts) / (total + len(nexts))
+            else:
+                p /= 256
+            bits -= np.log2(p)
+        return bits
+
+    texts = ["abracadabra", "", None, "барабан", "новый текст 42", "x" * 50]
+    want = [[plain(lang, text or "") for lang in taught] for text in texts]
+    assert np.allclose(trees.code_lengths(texts), want, rtol=1e-5)
+    whole = "abra барабан " * 40_000  # scored in several pieces
+    assert np.allclose(trees.code_lengths([whole, "abc"])[1], trees.code_lengths(["abc"])[0])
+    assert trees.score([whole, "барабан", "1 2", None])[1:] == [("bb", trees.score(["барабан"])[0][1]), ("und", 0.0), ("und", 0.0)]
+    assert learn_languages(spark.createDataFrame([("zz", "")], "lang string, text string")).score(["abc"]) == [("und", 0.0)]
+
+
 def test_one_view_teaches_the_other(spark):
     # Made-up corpus: the source tells good from bad documents, and so does the length of words. Labelled ones
     # have words of 3 or 4 letters only; what 5 to 8 letters mean can only be learned from the other view.
