@@ -208,6 +208,19 @@ def test_disguised_and_adjoining_personal_data_is_added(spark):
     assert added_spans(spark, texts) == want
 
 
+def test_order_numbers_that_pass_the_check_by_chance_are_left_out(spark):
+    # Made-up numbers. Order numbers look like cards, and nine of ten fail the check; those before a further number pass it.
+    def order_number(i):
+        return card_number(i)[:-1] + str(i * 7 % 10)
+
+    plain = [f"please charge card {card_number(i)} and ship order number {order_number(i)} today" for i in range(1, 301)]
+    orders = [f"ship order number {card_number(i)} 12345 today" for i in range(400, 440)]
+    cards = [f"please charge card {card_number(i)} 12345 today" for i in range(500, 540)]
+    texts = plain + orders + cards
+    first = len(plain) + len(orders)
+    assert added_spans(spark, texts) == {first + i: [("card", card_number(500 + i))] for i in range(40)}
+
+
 def test_personal_data_is_added_without_examples(spark):
     texts = ["ask bob (at) example (dot) org", "ask nobody"]  # made up
     assert added_spans(spark, texts) == {0: [("email", "bob (at) example (dot) org")]}
