@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbcourier.llm.staging import free_name
+from dbcourier.llm.staging import free_name, stored
 from dbcourier.sources.tables import read_table
 
 WINDOW = 13
@@ -120,17 +120,17 @@ def _search(patterns) -> Column:
 
 
 def pattern_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
-                   max_bytes: int = MAX_PATTERN_BYTES) -> list[list[tuple[str | None, str | None]]]:
-    """The benchmark as lists of (id, text) of about ``max_bytes`` of text each.
+                   max_bytes: int = MAX_PATTERN_BYTES) -> list[DataFrame]:
+    """The benchmark's different (id, text) rows in parts of about ``max_bytes`` of text each.
 
-    The size is measured first, so what the driver and each broadcast hold stays bounded; a
-    larger benchmark becomes more blocks.
+    The size is measured first; a larger benchmark becomes more parts, of which the driver and
+    the executors hold one at a time.
     """
     size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(1, -(-size // max_bytes))
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text")).distinct()
     part = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
-    return [[tuple(row) for row in items.where(part == i).toLocalIterator()] for i in range(blocks)]
+    return [items.where(part == i) for i in range(blocks)]
 
 
 def mark_contamination(documents: DataFrame, benchmark: DataFrame, found: str = "found", text: str = "text",
@@ -143,18 +143,29 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, found: str =
     only. All rows and columns of ``documents`` are kept.
     """
     spark = documents.sparkSession
-    searches = [_search(spark.sparkContext.broadcast(Patterns(block)))
-                for block in pattern_blocks(benchmark, max_bytes=max_bytes)]
-    if len(searches) == 1:
-        return documents.withColumn(found, searches[0](F.col(text)))
-    # One pass per block; the hits of a document are united by a hash of the row.
-    row = free_name(documents, "row_hash")
-    keyed = documents.withColumn(row, F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns]))
-    hits = functools.reduce(DataFrame.union, [
-        keyed.select(F.col(row), search(F.col(text)).alias("f")).select(row, "f.*") for search in searches])
-    united = lambda name: F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    hits = hits.groupBy(row).agg(F.max("n_words").alias("n_words"), united("hits"), united("items"))
-    return keyed.join(hits.select(row, F.struct("n_words", "hits", "items").alias(found)), row, "left").drop(row)
+
+    def patterns(block: DataFrame):
+        return spark.sparkContext.broadcast(Patterns([tuple(row) for row in block.toLocalIterator()]))
+
+    blocks = pattern_blocks(benchmark, max_bytes=max_bytes)
+    if len(blocks) == 1:
+        return documents.withColumn(found, _search(patterns(blocks[0]))(F.col(text)))
+    # One pass per block, written before the next block is fetched. Two hashes name a row; equal
+    # rows have equal hits, and after the first pass only rows with hits are written.
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    first, second = free_name(documents, "row_hash"), free_name(documents, "row_check")
+    keyed = documents.withColumns({first: F.xxhash64(*columns), second: F.hash(*columns)})
+    written = []
+    for block in blocks:
+        table = patterns(block)
+        hits = keyed.select(first, second, _search(table)(F.col(text)).alias("f")).select(first, second, "f.*")
+        written.append(stored(hits.where(F.size("hits") > 0) if written else hits, "contamination"))
+        table.destroy()
+    united = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+    hits = functools.reduce(DataFrame.union, written).groupBy(first, second) \
+        .agg(F.max("n_words").alias("n_words"), united("hits"), united("items"))
+    return keyed.join(hits.select(first, second, F.struct("n_words", "hits", "items").alias(found)), [first, second], "left") \
+        .select(*columns, found)
 
 
 def contaminated(found: str = "found", min_share: int = MIN_SHARE) -> Column:
