@@ -43,3 +43,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     fs.mkdirs(htarget.getParent())
     if fs.exists(htarget) or not fs.rename(hsource, htarget):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def delete(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that the caller made, with its content; False if there is none."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.delete(p, True))

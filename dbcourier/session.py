@@ -12,7 +12,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from dbcourier import fs
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_run_dirs: list[str] = []  # made by this process and not removed yet
 
 # Settings every job of this package is written for: adaptive execution (runtime
 # coalescing, skew splitting and broadcast conversion behind a measured size), and UTC
@@ -80,4 +83,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _run_dirs.append(path)
+    return path
+
+
+def remove_run_dirs(spark: SparkSession) -> int:
+    """Remove the folders that this process got from :func:`new_run_dir`; returns how many existed.
+
+    Results are read from these folders, so call this once they are written elsewhere. Folders of
+    other processes in the same shared folder stay.
+    """
+    removed = 0
+    while _run_dirs:
+        removed += fs.delete(spark, _run_dirs.pop())
+    return removed

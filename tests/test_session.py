@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dbcourier.session import CHECKPOINT_CONF, cluster_conf, new_run_dir, shared_dir
+from dbcourier import fs
+from dbcourier.session import CHECKPOINT_CONF, cluster_conf, new_run_dir, remove_run_dirs, shared_dir
 
 
 def test_cluster_conf_sizes_shuffles_to_the_input():
@@ -18,3 +19,13 @@ def test_shared_dir_reads_the_session_setting(spark):
     assert folder == spark.conf.get(CHECKPOINT_CONF).rstrip("/")
     a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
     assert a != b and a.startswith(folder + "/x-")
+
+
+def test_only_folders_of_this_process_are_removed(spark, monkeypatch):
+    monkeypatch.setattr("dbcourier.session._run_dirs", [])
+    mine, unused, other = new_run_dir(spark, "mine"), new_run_dir(spark, "unused"), f"{shared_dir(spark)}/mine-of-another-process"
+    for path in (mine, other):
+        spark.range(3).write.mode("overwrite").parquet(path)
+    assert remove_run_dirs(spark) == 1 and remove_run_dirs(spark) == 0
+    assert not fs.exists(spark, mine) and not fs.exists(spark, unused)
+    assert spark.read.parquet(other).count() == 3
