@@ -4,8 +4,8 @@ Generators with high recall propose spans, which may overlap. Strict rules (numb
 Luhn check, digit counts) settle the plain cases. Others pass the same checks in a disguise or in
 a longer run, such as "name (at) host (dot) com" or a card number that runs into the next number.
 Order numbers and the like can pass a check by chance, so boosted trees judge the format and
-context of these spans. The trees learn from a bounded sample of candidates that a check confirmed
-or refuted, without seeing what the checks compute. A threshold per kind, set on held-out
+context of these spans. The trees learn from all candidates that a check confirmed or refuted,
+without seeing what the checks compute. A threshold per kind, set on held-out
 candidates, selects the spans to add. All steps are DataFrame functions and Spark ML.
 """
 
@@ -19,11 +19,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dbcourier.llm.staging import sample_by, stored
+from dbcourier.llm.staging import stored
 from dbcourier.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-SAMPLE = 20_000  # candidates that the trees learn from
 # Other numbers that pass a kind's check by chance, for each one that fails: one in nine for the
 # Luhn check; for the other checks as many pass as fail.
 BY_CHANCE = {"card": 1 / 9}
@@ -130,40 +129,40 @@ def _thresholds(judged: list[Row]) -> dict[int, int]:
     return best
 
 
-def _accepted(spans: DataFrame, sample: int) -> DataFrame:
+def _accepted(spans: DataFrame) -> DataFrame:
     """Valid spans beside the confirmed ones that the trees accept.
 
     A third of the examples tells how often each preceding word goes with a confirmed span, a
     third grows the trees and a third sets the thresholds; copies of a span stay together. A kind
     that lacks confirmed or refuted examples in a third has nothing to learn from, so its check
-    alone decides.
+    alone decides. Examples that look alike are counted and weigh as many.
     """
     open_spans = spans.where("valid and not base")
     examples = spans.where("base or refuted").withColumn("label", F.col("base").cast("double")) \
         .withColumn("part", F.pmod("value", F.lit(3)))
-    examples = stored(sample_by(examples, F.lit(True), F.struct("row", "start", "generator"), sample), "examples")
+    examples = stored(examples.select("kind", "word", "label", "part", *FEATURES[1:-1]), "examples")
     seen = examples.groupBy("kind").agg(F.count_distinct("label", "part").alias("n")).where("n = 6").collect()
     taught = F.col("kind").isin([row["kind"] for row in seen])
     if not seen:
         return open_spans
     examples = examples.where(taught)
-    # No larger than the sample, so it can be broadcast.
-    words = F.broadcast(examples.where("part = 0").groupBy("kind", "word").agg(
-        ((F.sum("label") + PRIOR / 2) / (F.count(F.lit(1)) + PRIOR)).alias("word_share")))
+    words = stored(examples.where("part = 0").groupBy("kind", "word").agg(
+        ((F.sum("label") + PRIOR / 2) / (F.count(F.lit(1)) + PRIOR)).alias("word_share")), "words")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    features = lambda rows: assembler.transform(rows.join(words, ["kind", "word"], "left").fillna(0.5, ["word_share"]))
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(features(examples.where("part = 1")))
+    shares = lambda rows: rows.join(words, ["kind", "word"], "left").fillna(0.5, ["word_share"])
+    alike = lambda part: assembler.transform(shares(examples.where(F.col("part") == part)).groupBy(*FEATURES, "label").agg(
+        F.count(F.lit(1)).cast("double").alias("n")))
+    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1, weightCol="n").fit(alike(1))
     score = F.floor(vector_to_array("probability")[1] * 100)
-    judged = model.transform(features(examples.where("part = 2"))).groupBy("kind", score.alias("score")) \
-        .agg(F.sum("label").alias("right"), F.sum(1 - F.col("label")).alias("wrong")).collect()
+    judged = model.transform(alike(2)).groupBy("kind", score.alias("score")) \
+        .agg(F.sum(F.col("n") * F.col("label")).alias("right"), F.sum(F.col("n") * (1 - F.col("label"))).alias("wrong")).collect()
     enough = F.lit(False)
     for kind, threshold in _thresholds(judged).items():
         enough = enough | ((F.col("kind") == kind) & (score >= threshold))
-    return model.transform(features(open_spans)).where(~taught | enough)
+    return model.transform(assembler.transform(shares(open_spans))).where(~taught | enough)
 
 
-def find_personal_data(documents: DataFrame, sample: int = SAMPLE, doc_id: str = "doc_id",
-                       text: str = "text") -> DataFrame:
+def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, base, spans) for every row; a span is (kind, start, end) in characters.
 
     ``base`` holds the spans that the strict rules confirm, ``spans`` those and the added ones,
@@ -175,7 +174,7 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE, doc_id: str =
     place = F.struct(F.col("kind").cast("int").alias("kind"), F.col("start").cast("long").alias("start"),
                      F.col("end").cast("long").alias("end"))
     base = spans.where("base").groupBy("row").agg(F.sort_array(F.collect_set(place)).alias("base"))
-    more = _accepted(spans, sample).groupBy("row").agg(F.collect_set(place).alias("more"))
+    more = _accepted(spans).groupBy("row").agg(F.collect_set(place).alias("more"))
     none = F.array().cast("array<struct<kind: int, start: long, end: long>>")
     out = rows.join(base, "row", "left").join(more, "row", "left") \
         .select("doc_id", F.coalesce("base", none).alias("base"), F.coalesce("more", none).alias("more"))

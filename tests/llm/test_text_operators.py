@@ -221,6 +221,17 @@ def test_order_numbers_that_pass_the_check_by_chance_are_left_out(spark):
     assert added_spans(spark, texts) == {first + i: [("card", card_number(500 + i))] for i in range(40)}
 
 
+def test_few_numbers_teach_among_many_others(spark):
+    # Made-up numbers: 60 cards and order numbers, and 400,000 candidates for addresses that are none.
+    plain = [f"please charge card {card_number(i)} and ship order number {card_number(i)[:-1]}{(int(card_number(i)[-1]) + 1) % 10} today"
+             for i in range(1, 61)]
+    orders = [f"ship order number {card_number(i)} 12345 today" for i in range(400, 410)]
+    cards = [f"please charge card {card_number(i)} 12345 today" for i in range(500, 510)]
+    texts = plain + orders + cards + [" ".join(f"{300 + i}.{j}.1.1" for j in range(2000)) for i in range(200)]
+    first = len(plain) + len(orders)
+    assert added_spans(spark, texts) == {first + i: [("card", card_number(500 + i))] for i in range(10)}
+
+
 def test_personal_data_is_added_without_examples(spark):
     texts = ["ask bob (at) example (dot) org", "ask nobody"]  # made up
     assert added_spans(spark, texts) == {0: [("email", "bob (at) example (dot) org")]}
