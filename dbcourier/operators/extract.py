@@ -5,10 +5,11 @@ the strategy's column (``in_file_order``). Cleansing comes last, so rows that on
 equal after cleansing are all kept, and filters see raw values.
 
 Scale notes: the filter is a literal comparison, so it reaches the Parquet or JDBC scan.
-``DISTINCT`` is a hash aggregate with a map-side partial step, so copies of one row are
-merged before the shuffle. The sort range-partitions on the strategy column and a 64-bit
-hash of the row: a hot key value still spreads over partitions, and the bounds that Spark
-samples stay small however wide the rows are.
+``DISTINCT`` alone is a hash aggregate with a map-side partial step, so copies of one row are
+merged before the shuffle. Sorted files range-partition on the strategy column and a 64-bit
+hash of the row: copies meet in one range, so the same shuffle serves ``DISTINCT`` too, a hot
+key value still spreads over partitions, and the bounds that Spark samples stay small however
+wide the rows are.
 """
 
 from __future__ import annotations
@@ -125,13 +126,18 @@ def window_rows(df: DataFrame, col: str, start: datetime, end: datetime) -> Data
     return dedup(df.filter((F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))))
 
 
-def id_increment(df: DataFrame, key: str, last_id: int, high: int | None = None) -> DataFrame:
-    """Distinct rows whose key is strictly above ``last_id`` (and at most ``high``)."""
+def key_range(df: DataFrame, key: str, last_id: int, high: int | None = None) -> DataFrame:
+    """Rows whose key is strictly above ``last_id`` (and at most ``high``), copies included."""
     cond = F.col(key) > F.lit(last_id)
     if high is not None:
         whole = isinstance(df.schema[key].dataType, T.IntegralType)
         cond = cond & ((F.col(key) if whole else numeric_key(F.col(key))) <= F.lit(high))
-    return dedup(df.filter(cond))
+    return df.filter(cond)
+
+
+def id_increment(df: DataFrame, key: str, last_id: int, high: int | None = None) -> DataFrame:
+    """Distinct rows whose key is strictly above ``last_id`` (and at most ``high``)."""
+    return dedup(key_range(df, key, last_id, high))
 
 
 def extract(df: DataFrame, spec: TableSpec, run_year: int | None = None,
@@ -152,10 +158,14 @@ def extract(df: DataFrame, spec: TableSpec, run_year: int | None = None,
 
 
 def in_file_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """``rows`` ascending on the strategy's column. A full snapshot has no order, and the
-    rows of an integer year are all equal in it."""
+    """The distinct ``rows``, ascending on the strategy's column, with one shuffle. A full
+    snapshot has no order, and the rows of an integer year are all equal in it."""
     s = spec.strategy
     if s == FULL or (s == YEAR and spec.year_rule[0] == YEAR_EQ):
         return rows
     col = {YEAR: spec.year_rule and spec.year_rule[1], RECENT: spec.recent_col, KEY: spec.key}[s]
-    return rows.orderBy(F.col(col), row_hash(rows))
+    spread = "_row_hash"
+    while spread in rows.columns:
+        spread += "_"
+    return (rows.withColumn(spread, row_hash(rows)).repartitionByRange(col, spread).distinct()
+            .sortWithinPartitions(col, spread).drop(spread))

@@ -58,6 +58,19 @@ def _write_rows(raw: DataFrame, spec: ex.TableSpec, path: str) -> DataFrame:
     return normalize_nulls(staged)
 
 
+def _write_increment(selected: DataFrame, spec: ex.TableSpec, path: str) -> DataFrame:
+    """As :func:`_write_rows`, for selected rows that may hold copies. The distinct rows are
+    shuffled once, in file order, and kept until both copies are written."""
+    folder = new_run_dir(selected.sparkSession, f"export-{spec.name}")
+    rows = ex.in_file_order(selected, spec).persist()
+    try:
+        rows.write.parquet(folder)
+        write_csv(normalize_nulls(rows), path)
+    finally:
+        rows.unpersist()
+    return normalize_nulls(selected.sparkSession.read.schema(selected.schema).parquet(folder))
+
+
 def export_table(source: DataFrame, spec: ex.TableSpec, run_at: datetime, base: str,
                  store: ControlStore | None = None, as_of: datetime | None = None,
                  tz: str = SEOUL) -> tuple[ExportResult, DataFrame]:
@@ -137,8 +150,8 @@ def export_increment_rerunnable(source: DataFrame, table: str, key: str, run_at:
     def write(entry: dict) -> DataFrame:
         low, high = entry["low"], entry["high"]
         # Without a high mark nothing is above the watermark: a header-only file.
-        raw = source.limit(0) if high is None else ex.id_increment(source, key, low, high)
-        return _write_rows(raw, spec, f"{base.rstrip('/')}/{entry['day']}/{table}")
+        raw = source.limit(0) if high is None else ex.key_range(source, key, low, high)
+        return _write_increment(raw, spec, f"{base.rstrip('/')}/{entry['day']}/{table}")
 
     def commit(entry: dict) -> None:
         if entry["high"] is not None:

@@ -118,6 +118,16 @@ def test_wide_text_is_no_range_key(spark):
     assert "rangepartitioning(id#" in exchange and not re.search(r"memo#\d+ ASC", exchange)
 
 
+def test_one_shuffle_sorts_rows_and_drops_copies(spark):
+    df = spark.createDataFrame([(k % 50, f"v{k % 100}") for k in range(400)], "id bigint, v string")
+    ordered = ex.in_file_order(ex.key_range(df, "id", 9, 40), ex.TableSpec("t", key="id"))
+    rows = [tuple(r) for r in ordered.collect()]
+    assert [k for k, _ in rows] == [k for k in range(10, 41) for _ in range(2)]
+    assert sorted(rows) == sorted({(k % 50, f"v{k}") for k in range(100) if 9 < k % 50 <= 40})
+    plan = ordered._sc._jvm.PythonSQLUtils.explainString(ordered._jdf.queryExecution(), "simple")
+    assert len(re.findall("Exchange ", plan.split("Initial Plan")[-1])) == 1
+
+
 def test_failed_write_leaves_watermark(spark):
     df = spark.createDataFrame([(5, "x")], "id bigint, v string")
     store = _store(spark, [("t", 1)])
