@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import struct
 import sys
 import unicodedata
@@ -44,9 +45,10 @@ class WordIds(dict):
     """The token ids of space-free pieces of text, as little-endian 32-bit bytes.
 
     The tokenizer never joins tokens over white space, so a text can be encoded piece by piece,
-    and short pieces are looked up when they repeat. Letters followed by one mark are encoded apart,
-    as the tokenizer splits them too, unless it would turn a letter into several characters. The
-    table is bounded in bytes and starts anew when it is full.
+    and short pieces are looked up when they repeat. Letters and the marks after them are encoded apart,
+    as the tokenizer splits them too, unless it would turn a letter into several characters. It ignores
+    case, so plain letters are looked up in lower case. The table is bounded in bytes and starts anew
+    when it is full.
     """
 
     def __init__(self, vocabulary: str):
@@ -62,9 +64,18 @@ class WordIds(dict):
 
         return Tokenizer.from_str(self.vocabulary)
 
+    @functools.cached_property
+    def model(self):
+        return self.tokenizer.model
+
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha() and _keeps_letters(piece):
-            ids = self[piece[:-1]] + self[piece[-1]]
+        word = piece.rstrip(string.punctuation)
+        if word != piece and word.isalpha() and _keeps_letters(word):
+            ids = self[word] + self[piece[len(word):]]
+        elif word.isascii() and word.isalpha():
+            # The tokenizer only lower-cases such a word before its model cuts it.
+            ids = self[word.lower()] if not word.islower() else b"".join(
+                struct.pack("<I", token.id) for token in self.model.tokenize(word))
         else:
             found = self.tokenizer.encode(piece, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(found)}I", *found)

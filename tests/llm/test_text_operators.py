@@ -145,6 +145,15 @@ def test_ids_of_all_letters_before_marks_are_the_tokenizers_own():
     assert words["x" * 100] and "x" * 100 not in words
 
 
+def test_words_share_ids_whatever_their_case_and_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    pieces = ["WORDS!?", "Words'", "it's.", "IT'S", "a<|endoftext|>", "<|EndOfText|>", "Éa$$$", "ΟΔΟΣ--", "x≠", "...", "zqxjk%"]
+    want = [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in words.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    assert [words[p] for p in pieces] == want
+    assert "words" in words and "zqxjk" in words
+
+
 def test_every_token_is_packed_once(spark):
     from tokenizers import Tokenizer
 
